@@ -144,3 +144,408 @@ SELECT DATE '2015-07-12' AS date, count(*) AS n_prev,
        CAST(count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.gid IS NOT DISTINCT FROM p.gid)) AS DOUBLE)
          / NULLIF(count(*), 0) AS offshelf_ratio
 FROM prev p"""
+
+
+_ORDER_DEALS = "newsales DESC NULLS LAST, gid ASC NULLS LAST, price ASC NULLS LAST, newlikes ASC NULLS LAST"
+
+
+def _top_with_names(where: str) -> str:
+    return SKU_DELTA_CTES + f""",
+top AS (SELECT * FROM delta {where} ORDER BY {_ORDER_DEALS} LIMIT 10)
+SELECT t.date, t.gid, t.newsales, t.price, t.newlikes, t.status, c.gname, c.type2, c.type3, c.sname
+FROM top t LEFT JOIN cur c ON t.gid IS NOT DISTINCT FROM c.gid"""
+
+
+SKU_TOP_DEALS = _top_with_names("")
+SKU_TOP_CLASSICAL = _top_with_names("WHERE status = 'classical'")
+SKU_TOP_NEW = _top_with_names("WHERE status = 'new'")
+
+SKU_TOP_DEALS_PER_STATUS = SKU_DELTA_CTES + f""",
+ranked AS (SELECT *, row_number() OVER (PARTITION BY status ORDER BY {_ORDER_DEALS}) AS rank FROM delta)
+SELECT status, CAST(rank AS INTEGER) AS rank, date, gid, newsales, price, newlikes FROM ranked WHERE rank <= 10"""
+
+CATEGORY_TOP_DEALS = SKU_DELTA_CTES + f""",
+ranked AS (SELECT *, row_number() OVER (PARTITION BY tid2 ORDER BY {_ORDER_DEALS}) AS rank FROM delta)
+SELECT tid2, CAST(rank AS INTEGER) AS rank, gid, newsales, price, newlikes, status FROM ranked WHERE rank <= 10"""
+
+SKU_BY_LARGE_CATEGORY = SKU_DELTA_CTES + "," + CLEAN_CATEGORY + f""",
+tree AS (SELECT DISTINCT tid3, tid1 FROM category WHERE date = DATE '2015-07-19' AND tid3 IS NOT NULL),
+labelled AS (SELECT d.*, t.tid1 FROM delta d LEFT JOIN tree t ON d.tid3 = t.tid3),
+groups AS (
+  SELECT tid1 AS k, FALSE AS is_total, {_PRODUCT_MEASURES} FROM labelled GROUP BY tid1
+  UNION ALL
+  SELECT NULL AS k, TRUE AS is_total, {_PRODUCT_MEASURES} FROM delta HAVING count(*) > 0),
+whole AS (SELECT ngoods AS w_n, newdeals AS w_d, gmv AS w_g FROM groups WHERE is_total)
+SELECT k AS tid1, DATE '2015-07-19' AS date, ngoods,
+       CAST(ngoods AS DOUBLE) / NULLIF(w_n, 0) AS goodsratio,
+       totdeals, newdeals, CAST(newdeals AS DOUBLE) / NULLIF(w_d, 0) AS dealratio,
+       mprice, gmv, gmv / NULLIF(w_g, 0) AS gmvratio, totlikes, newlikes, nstore, is_total
+FROM groups, whole"""
+
+# -- stores --------------------------------------------------------------------
+
+_STORE_SETS = """,
+cur_s AS (SELECT DISTINCT sid FROM cur),
+prev_s AS (SELECT DISTINCT sid FROM prev),
+store_lc AS (
+  SELECT 'current' AS side, sid,
+         CASE WHEN EXISTS (SELECT 1 FROM prev_s p WHERE p.sid IS NOT DISTINCT FROM c.sid)
+              THEN 'classical' ELSE 'new' END AS status FROM cur_s c
+  UNION ALL
+  SELECT 'previous' AS side, sid,
+         CASE WHEN EXISTS (SELECT 1 FROM cur_s c WHERE c.sid IS NOT DISTINCT FROM p.sid)
+              THEN 'classical' ELSE 'offshelf' END AS status FROM prev_s p)"""
+
+STORE_LIFECYCLE = SKU_DELTA_CTES + _STORE_SETS + "\nSELECT side, sid, status FROM store_lc"
+
+_STORE_METRICS_CTE = f""",
+per_store AS (
+  SELECT sid, count(*) AS ngoods, {_strict('sales')} AS totdeals, {_strict('newsales')} AS newdeals,
+         CAST(sum(price) AS DOUBLE) / NULLIF(count(price), 0) / 100.0 AS mprice,
+         {_strict('newsales * price')} AS gmv_cents,
+         {_strict('likes')} AS totlikes, {_strict('newlikes')} AS newlikes
+  FROM delta GROUP BY sid),
+tot AS (SELECT count(*) AS w_n, {_strict('newsales')} AS w_d, {_strict('newsales * price')} AS w_g FROM delta),
+store_metrics AS (
+  SELECT sid, DATE '2015-07-19' AS date, ngoods, CAST(ngoods AS DOUBLE) / NULLIF(w_n, 0) AS goodsratio,
+         totdeals, newdeals, CAST(newdeals AS DOUBLE) / NULLIF(ngoods, 0) AS meannewdeals,
+         CAST(newdeals AS DOUBLE) / NULLIF(w_d, 0) AS dealratio, mprice,
+         CAST(gmv_cents AS DOUBLE) / 100.0 AS gmv,
+         (CAST(gmv_cents AS DOUBLE) / 100.0) / NULLIF(ngoods, 0) AS meangmv,
+         (CAST(gmv_cents AS DOUBLE) / 100.0) / NULLIF(CAST(w_g AS DOUBLE) / 100.0, 0) AS gmvratio,
+         totlikes, newlikes, CAST(newlikes AS DOUBLE) / NULLIF(ngoods, 0) AS meannewlikes, gmv_cents
+  FROM per_store, tot)"""
+
+STORE_METRICS = SKU_DELTA_CTES + _STORE_METRICS_CTE + """
+SELECT sid, date, ngoods, goodsratio, totdeals, newdeals, meannewdeals, dealratio, mprice, gmv, meangmv,
+       gmvratio, totlikes, newlikes, meannewlikes FROM store_metrics"""
+
+STORE_TOP_GMV = STORE_METRICS + "\nORDER BY gmv DESC NULLS LAST, sid ASC NULLS LAST LIMIT 10"
+
+_STORE_STATUS_MEASURES = f"""count(*) AS nstore, sum(ngoods) AS ngoods, {_strict('totdeals')} AS totdeals,
+         {_strict('newdeals')} AS newdeals, {_strict('gmv_cents')} AS gmv_cents,
+         {_strict('totlikes')} AS totlikes, {_strict('newlikes')} AS newlikes"""
+
+STORE_BY_STATUS = SKU_DELTA_CTES + _STORE_SETS + _STORE_METRICS_CTE + f""",
+rows AS (SELECT m.*, l.status FROM store_metrics m
+         LEFT JOIN (SELECT * FROM store_lc WHERE side = 'current') l ON m.sid IS NOT DISTINCT FROM l.sid),
+groups AS (
+  SELECT status AS k, FALSE AS is_total, {_STORE_STATUS_MEASURES},
+         CAST({_strict('newdeals')} AS DOUBLE) / NULLIF(count(*), 0) AS m_d,
+         CAST({_strict('gmv_cents')} AS DOUBLE) / NULLIF(count(*), 0) / 100.0 AS m_g,
+         CAST({_strict('newlikes')} AS DOUBLE) / NULLIF(count(*), 0) AS m_l
+  FROM rows GROUP BY status
+  UNION ALL
+  SELECT NULL, TRUE, {_STORE_STATUS_MEASURES},
+         CAST(sum(newdeals) AS DOUBLE) / NULLIF(count(newdeals), 0),
+         CAST(sum(gmv_cents) AS DOUBLE) / NULLIF(count(gmv_cents), 0) / 100.0,
+         CAST(sum(newlikes) AS DOUBLE) / NULLIF(count(newlikes), 0)
+  FROM rows HAVING count(*) > 0),
+whole AS (SELECT nstore AS w_s, ngoods AS w_n, newdeals AS w_d, gmv_cents AS w_g FROM groups WHERE is_total)
+SELECT k AS status, DATE '2015-07-19' AS date, nstore, CAST(nstore AS DOUBLE) / NULLIF(w_s, 0) AS storeratio,
+       CAST(ngoods AS BIGINT) AS ngoods, CAST(ngoods AS DOUBLE) / NULLIF(w_n, 0) AS goodsratio, totdeals, newdeals,
+       m_d AS meanndpstore, CAST(newdeals AS DOUBLE) / NULLIF(w_d, 0) AS dealratio,
+       CAST(gmv_cents AS DOUBLE) / 100.0 AS gmv, m_g AS meangmv,
+       (CAST(gmv_cents AS DOUBLE) / 100.0) / NULLIF(CAST(w_g AS DOUBLE) / 100.0, 0) AS gmvratio,
+       totlikes, newlikes, m_l AS meannewlikes, is_total
+FROM groups, whole"""
+
+
+def _levels(side_filter: str, source: str, count: str = "count(*)") -> str:
+    return f""",
+levels AS (SELECT * FROM (VALUES ('classical'), ('new'), ('offshelf')) AS t(status)),
+counts AS (SELECT status, {count} AS freq FROM {source} {side_filter} GROUP BY status)
+SELECT l.status, CAST(coalesce(c.freq, 0) AS BIGINT) AS freq FROM levels l LEFT JOIN counts c ON l.status = c.status"""
+
+
+STORE_NEW_DISTRIBUTION = SKU_DELTA_CTES + _STORE_SETS + _levels("WHERE side = 'current'", "store_lc")
+STORE_ABANDONED_DISTRIBUTION = SKU_DELTA_CTES + _STORE_SETS + _levels("WHERE side = 'previous'", "store_lc")
+
+CATEGORY_BREADTH = SKU_DELTA_CTES + f"""
+SELECT sid, {_uniq('tid2')} AS nmtype, {_uniq('tid3')} AS nstype FROM delta GROUP BY sid"""
+
+STATUS_CROSSTAB = SKU_DELTA_CTES + _STORE_SETS + """,
+grid AS (SELECT * FROM (VALUES ('classical', 'classical'), ('classical', 'new'), ('new', 'classical'), ('new', 'new'))
+         AS t(product_status, store_status)),
+counts AS (SELECT d.status AS product_status, l.status AS store_status, count(*) AS n
+           FROM delta d LEFT JOIN (SELECT * FROM store_lc WHERE side = 'current') l ON d.sid IS NOT DISTINCT FROM l.sid
+           GROUP BY ALL)
+SELECT g.product_status, g.store_status, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM grid g LEFT JOIN counts c USING (product_status, store_status)"""
+
+# -- shops ---------------------------------------------------------------------
+
+SHOP_DELTA = SHOP_DELTA_CTES + "\nSELECT * FROM delta"
+
+SHOP_LIFECYCLE = "WITH" + CLEAN_SHOP + """,
+cur AS (SELECT * FROM shop WHERE date = DATE '2015-07-19'),
+prev AS (SELECT * FROM shop WHERE date = DATE '2015-07-12')
+SELECT 'current' AS side, kid, sid,
+       CASE WHEN EXISTS (SELECT 1 FROM prev p WHERE p.sid IS NOT DISTINCT FROM c.sid) THEN 'classical' ELSE 'new' END AS status
+FROM cur c
+UNION ALL
+SELECT 'previous' AS side, kid, sid,
+       CASE WHEN EXISTS (SELECT 1 FROM cur c WHERE c.sid IS NOT DISTINCT FROM p.sid) THEN 'classical' ELSE 'offshelf' END
+FROM prev p"""
+
+_SHOP_MEASURES = f"""count(*) AS n, {_strict('ngoods')} AS totgoods, {_strict('newgoods')} AS newgoods,
+    {_strict('sales')} AS totdeals, {_strict('newsales')} AS newdeals,
+    {_strict('likes')} AS totlikes, {_strict('newlikes')} AS newlikes"""
+
+
+def _shop_summary(key: str, source: str = "delta") -> str:
+    return f""",
+groups AS (
+  SELECT {key} AS k, FALSE AS is_total, {_SHOP_MEASURES},
+         CAST({_strict('ngoods')} AS DOUBLE) / count(*) AS m1, CAST({_strict('newgoods')} AS DOUBLE) / count(*) AS m2,
+         CAST({_strict('newsales')} AS DOUBLE) / count(*) AS m3, CAST({_strict('newlikes')} AS DOUBLE) / count(*) AS m4
+  FROM {source} GROUP BY {key}
+  UNION ALL
+  SELECT NULL, TRUE, {_SHOP_MEASURES},
+         CAST(sum(ngoods) AS DOUBLE) / NULLIF(count(ngoods), 0), CAST(sum(newgoods) AS DOUBLE) / NULLIF(count(newgoods), 0),
+         CAST(sum(newsales) AS DOUBLE) / NULLIF(count(newsales), 0), CAST(sum(newlikes) AS DOUBLE) / NULLIF(count(newlikes), 0)
+  FROM {source} HAVING count(*) > 0),
+whole AS (SELECT n AS w_n, totgoods AS w_tg, newgoods AS w_ng, newdeals AS w_nd, newlikes AS w_nl FROM groups WHERE is_total)
+SELECT k AS {key}, DATE '2015-07-19' AS date, n AS nstore, CAST(n AS DOUBLE) / NULLIF(w_n, 0) AS nstoreratio,
+       totgoods, m1 AS mtotgoods, CAST(totgoods AS DOUBLE) / NULLIF(w_tg, 0) AS totgoodsratio,
+       newgoods, m2 AS mnewgoods, CAST(newgoods AS DOUBLE) / NULLIF(w_ng, 0) AS newgoodsratio,
+       totdeals, newdeals, m3 AS meandeals, CAST(newdeals AS DOUBLE) / NULLIF(w_nd, 0) AS dealratio,
+       totlikes, newlikes, m4 AS meanlikes, CAST(newlikes AS DOUBLE) / NULLIF(w_nl, 0) AS likeratio, is_total
+FROM groups, whole"""
+
+
+_BAND_CASE = """CASE WHEN grade > -1 AND grade <= 1 THEN '(-1,1]' WHEN grade > 1 AND grade <= 400 THEN '(1,400]'
+     WHEN grade > 400 AND grade <= 450 THEN '(400,450]' WHEN grade > 450 AND grade <= 460 THEN '(450,460]'
+     WHEN grade > 460 AND grade <= 470 THEN '(460,470]' WHEN grade > 470 AND grade <= 480 THEN '(470,480]'
+     WHEN grade > 480 AND grade <= 490 THEN '(480,490]' WHEN grade > 490 AND grade <= 500 THEN '(490,500]' END"""
+
+_BANDS = """(VALUES (0, '(-1,1]'), (1, '(1,400]'), (2, '(400,450]'), (3, '(450,460]'), (4, '(460,470]'),
+         (5, '(470,480]'), (6, '(480,490]'), (7, '(490,500]')) AS b(pos, band)"""
+
+SHOP_BY_STATUS = SHOP_DELTA_CTES + _shop_summary("status")
+SHOP_BY_GRADE = SHOP_DELTA_CTES + _shop_summary("grade")
+SHOP_BY_GRADE_BAND = SHOP_DELTA_CTES + f""",
+banded AS (SELECT *, {_BAND_CASE} AS band FROM delta)""" + _shop_summary("band", "banded")
+
+_SHOP_ORDER_SALES = ("newsales DESC NULLS LAST, sid ASC NULLS LAST, kid ASC NULLS LAST, ngoods_prev ASC NULLS LAST, "
+                     "likes_prev ASC NULLS LAST, sales_prev ASC NULLS LAST")
+_SHOP_ORDER_GRADE = ("grade DESC NULLS LAST, sid ASC NULLS LAST, kid ASC NULLS LAST, ngoods_prev ASC NULLS LAST, "
+                     "sales_prev ASC NULLS LAST, likes_prev ASC NULLS LAST")
+
+SHOP_TOP_CLASSICAL = SHOP_DELTA_CTES + f"\nSELECT * FROM delta WHERE status = 'classical' ORDER BY {_SHOP_ORDER_SALES} LIMIT 10"
+SHOP_TOP_NEW = SHOP_DELTA_CTES + f"\nSELECT * FROM delta WHERE status = 'new' ORDER BY {_SHOP_ORDER_SALES} LIMIT 10"
+SHOP_TOP_GRADE = SHOP_DELTA_CTES + f"\nSELECT * FROM delta ORDER BY {_SHOP_ORDER_GRADE} LIMIT 10"
+
+SHOP_NEW_DISTRIBUTION = SHOP_DELTA_CTES + _levels("", "delta")
+SHOP_ABANDONED_DISTRIBUTION = "WITH" + CLEAN_SHOP + """,
+cur AS (SELECT * FROM shop WHERE date = DATE '2015-07-19'),
+prev AS (SELECT * FROM shop WHERE date = DATE '2015-07-12'),
+prev_lc AS (SELECT CASE WHEN EXISTS (SELECT 1 FROM cur c WHERE c.sid IS NOT DISTINCT FROM p.sid)
+                        THEN 'classical' ELSE 'offshelf' END AS status FROM prev p)""" + _levels("", "prev_lc")
+
+GRADE_PROFILE = SHOP_DELTA_CTES + """
+SELECT grade, count(*) AS n, (SELECT min(grade) FROM delta) AS min_grade, (SELECT max(grade) FROM delta) AS max_grade
+FROM delta GROUP BY grade"""
+
+GRADE_HISTOGRAM = SHOP_DELTA_CTES + f""",
+counts AS (SELECT {_BAND_CASE} AS band, count(*) AS n FROM delta GROUP BY 1)
+SELECT b.band, CAST(coalesce(c.n, 0) AS BIGINT) AS n FROM {_BANDS} LEFT JOIN counts c ON b.band = c.band"""
+
+SHOP_GRADE_TRANSITIONS = "WITH" + CLEAN_SHOP + """,
+cur AS (SELECT * FROM shop WHERE date = DATE '2015-07-19'),
+prev AS (SELECT * FROM shop WHERE date = DATE '2015-07-12')
+SELECT p.grade AS prev_grade, c.grade, count(*) AS n
+FROM cur c JOIN prev p ON c.sid IS NOT DISTINCT FROM p.sid GROUP BY p.grade, c.grade"""
+
+# -- categories ----------------------------------------------------------------
+
+CATEGORY_LIST = SKU_DELTA_CTES + """
+SELECT tid2, arg_min({'t2': type2, 't3': type3}, kid).t2 AS type2, tid3,
+       arg_min({'t2': type2, 't3': type3}, kid).t3 AS type3
+FROM cur GROUP BY tid2, tid3"""
+
+CATEGORY_LIFECYCLE = "WITH" + CLEAN_CATEGORY + """,
+p AS (SELECT DISTINCT tid3, tid1, tid2, type2, type3 FROM category WHERE date = DATE '2015-07-12'),
+c AS (SELECT DISTINCT tid3, tid1, tid2, type2, type3 FROM category WHERE date = DATE '2015-07-19'),
+ids AS (SELECT DISTINCT tid3, (SELECT count(*) FROM p WHERE p.tid3 IS NOT DISTINCT FROM x.tid3) > 0 AS on_p,
+               (SELECT count(*) FROM c WHERE c.tid3 IS NOT DISTINCT FROM x.tid3) > 0 AS on_c
+        FROM (SELECT tid3 FROM p UNION ALL SELECT tid3 FROM c) x),
+diff AS (SELECT tid3, count(*) AS n FROM ((SELECT * FROM p EXCEPT SELECT * FROM c) UNION ALL
+                                          (SELECT * FROM c EXCEPT SELECT * FROM p)) GROUP BY tid3)
+SELECT i.tid3, CASE WHEN on_p AND on_c THEN 'classical' WHEN on_c THEN 'new' ELSE 'offshelf' END AS status,
+       (on_p AND on_c AND EXISTS (SELECT 1 FROM diff d WHERE d.tid3 IS NOT DISTINCT FROM i.tid3)) AS relabelled
+FROM ids i"""
+
+CATEGORY_LABEL_CONFLICTS = SKU_DELTA_CTES + f"""
+SELECT tid2, {_uniq('type2')} AS n_labels,
+       list_sort(coalesce(list(DISTINCT type2) FILTER (WHERE type2 IS NOT NULL), [])) AS labels,
+       bool_or(type2 IS NULL) AS has_null
+FROM cur WHERE tid2 IS NOT NULL GROUP BY tid2 HAVING {_uniq('type2')} >= 2"""
+
+NEGATIVE_DELTA_AUDIT = SKU_DELTA_CTES + """
+SELECT tid2, count(*) AS n_rows, count(*) FILTER (WHERE newsales < 0) AS n_neg_sales,
+       count(*) FILTER (WHERE newlikes < 0) AS n_neg_likes
+FROM delta WHERE status = 'classical' GROUP BY tid2"""
+
+PRICE_CHANGE_BY_CATEGORY = SKU_DELTA_CTES + """
+SELECT tid2, count(*) FILTER (WHERE price > price_prev) AS n_up, count(*) FILTER (WHERE price < price_prev) AS n_down,
+       count(*) FILTER (WHERE price = price_prev) AS n_same
+FROM delta WHERE status = 'classical' AND price IS NOT NULL AND price_prev IS NOT NULL GROUP BY tid2"""
+
+# -- history and reconciliation ------------------------------------------------
+
+RELISTED_PRODUCTS = "WITH" + CLEAN_SKU + """,
+per AS (SELECT gid, bool_or(date = DATE '2015-07-19') AS on_c, bool_or(date = DATE '2015-07-12') AS on_p,
+               max(date) FILTER (WHERE date < DATE '2015-07-12') AS last_seen,
+               count(DISTINCT date) FILTER (WHERE date < DATE '2015-07-12') AS n_prior_dates
+        FROM sku WHERE gid IS NOT NULL AND date IS NOT NULL GROUP BY gid)
+SELECT gid, last_seen, n_prior_dates FROM per WHERE on_c AND NOT on_p AND last_seen IS NOT NULL"""
+
+PRODUCT_STORE_MOVES = "WITH" + CLEAN_SKU + """,
+sets AS (SELECT gid, date, coalesce(list_sort(list(DISTINCT sid) FILTER (WHERE sid IS NOT NULL)), []::BIGINT[]) ||
+                CASE WHEN bool_or(sid IS NULL) THEN [NULL::BIGINT] ELSE []::BIGINT[] END AS sids
+         FROM sku WHERE gid IS NOT NULL AND date IN (DATE '2015-07-12', DATE '2015-07-19') GROUP BY gid, date)
+SELECT p.gid, p.sids AS prev_sids, c.sids AS cur_sids
+FROM sets p JOIN sets c ON p.gid = c.gid AND p.date = DATE '2015-07-12' AND c.date = DATE '2015-07-19'
+WHERE p.sids IS DISTINCT FROM c.sids"""
+
+STORE_COVERAGE = "WITH" + CLEAN_SKU + f"""
+SELECT (SELECT {_uniq('sid')} FROM shop_snapshot) AS n_shops_all,
+       (SELECT {_uniq('sid')} FROM sku WHERE date = DATE '2015-07-19') AS n_stores_current"""
+
+SHOP_STORE_RECONCILIATION = SKU_DELTA_CTES + "," + CLEAN_SHOP + f""",
+prod AS (SELECT sid, count(*) AS n_products FROM cur WHERE sid IS NOT NULL GROUP BY sid),
+deals AS (SELECT sid, {_strict('newsales')} AS newsales_sum FROM delta WHERE sid IS NOT NULL GROUP BY sid),
+shops AS (SELECT sid, max(grade) AS grade FROM shop WHERE date = DATE '2015-07-19' AND sid IS NOT NULL GROUP BY sid),
+ids AS (SELECT sid FROM prod UNION SELECT sid FROM shops)
+SELECT i.sid, p.sid IS NOT NULL AS in_products, s.sid IS NOT NULL AS in_shops,
+       CAST(coalesce(p.n_products, 0) AS BIGINT) AS n_products, s.grade,
+       CASE WHEN p.sid IS NULL THEN 0 ELSE d.newsales_sum END AS newsales_sum
+FROM ids i LEFT JOIN prod p ON i.sid = p.sid LEFT JOIN shops s ON i.sid = s.sid LEFT JOIN deals d ON i.sid = d.sid"""
+
+GMV_BY_SHOP_GRADE = SKU_DELTA_CTES + "," + CLEAN_SHOP + f""",
+grades AS (SELECT sid, max(grade) AS grade FROM shop WHERE date = DATE '2015-07-19' AND sid IS NOT NULL GROUP BY sid),
+banded AS (SELECT d.*, {_BAND_CASE.replace('grade', 'g.grade')} AS band FROM delta d LEFT JOIN grades g ON d.sid = g.sid)
+SELECT band, count(*) AS ngoods, {_uniq('sid')} AS nstore, {_strict('newsales')} AS newdeals,
+       CAST({_strict('newsales * price')} AS DOUBLE) / 100.0 AS gmv
+FROM banded GROUP BY band"""
+
+# -- weekly series -------------------------------------------------------------
+
+_WEEKS = "WITH" + CLEAN_SKU + """,
+weeks AS (SELECT DISTINCT date FROM sku WHERE date IS NOT NULL AND isodow(date) = 7),
+pairs AS (SELECT date - 7 AS previous, date FROM weeks WHERE date > (SELECT min(date) FROM weeks)),
+wdelta AS (
+  SELECT pr.previous, pr.date AS pair, c.gid, c.sales, c.likes, c.price, c.tid2, c.tid3, c.sid,
+         CASE WHEN p.hit THEN 'classical' ELSE 'new' END AS status,
+         c.sales - CASE WHEN p.hit THEN p.sales ELSE 0 END AS newsales,
+         c.likes - CASE WHEN p.hit THEN p.likes ELSE 0 END AS newlikes
+  FROM pairs pr JOIN sku c ON c.date = pr.date
+  LEFT JOIN (SELECT date, gid, sales, likes, TRUE AS hit FROM sku) p
+    ON p.date = pr.previous AND c.gid IS NOT DISTINCT FROM p.gid)"""
+
+WEEKLY_TREND_SERIES = _WEEKS + f""",
+gone AS (SELECT pr.date AS pair, count(*) AS offshelf FROM pairs pr JOIN sku p ON p.date = pr.previous
+         WHERE NOT EXISTS (SELECT 1 FROM sku c WHERE c.date = pr.date AND c.gid IS NOT DISTINCT FROM p.gid)
+         GROUP BY pr.date),
+per AS (SELECT pair, count(*) AS ngoods, {_strict('sales')} AS totdeals, {_strict('newsales')} AS newdeals,
+               CAST(sum(price) AS DOUBLE) / NULLIF(count(price), 0) / 100.0 AS mprice,
+               CAST({_strict('newsales * price')} AS DOUBLE) / 100.0 AS gmv,
+               {_strict('likes')} AS totlikes, {_strict('newlikes')} AS newlikes,
+               {_uniq('tid2')} AS nmtype, {_uniq('tid3')} AS nstype, {_uniq('sid')} AS nstore,
+               count(*) FILTER (WHERE status = 'classical') AS classical,
+               count(*) FILTER (WHERE status = 'new') AS newgoods
+        FROM wdelta GROUP BY pair)
+SELECT pr.previous, pr.date, per.ngoods, totdeals, newdeals, mprice, gmv, totlikes, newlikes, nmtype, nstype, nstore,
+       classical, newgoods, CAST(coalesce(g.offshelf, 0) AS BIGINT) AS offshelf
+FROM pairs pr JOIN per ON per.pair = pr.date LEFT JOIN gone g ON g.pair = pr.date"""
+
+STORE_WEEKLY_CHURN = _WEEKS + """,
+cs AS (SELECT DISTINCT pr.date AS pair, c.sid FROM pairs pr JOIN sku c ON c.date = pr.date),
+ps AS (SELECT DISTINCT pr.date AS pair, p.sid FROM pairs pr JOIN sku p ON p.date = pr.previous),
+counts AS (
+  SELECT pr.previous, pr.date,
+         (SELECT count(*) FROM cs WHERE cs.pair = pr.date AND EXISTS
+            (SELECT 1 FROM ps WHERE ps.pair = cs.pair AND ps.sid IS NOT DISTINCT FROM cs.sid)) AS classical,
+         (SELECT count(*) FROM cs WHERE cs.pair = pr.date AND NOT EXISTS
+            (SELECT 1 FROM ps WHERE ps.pair = cs.pair AND ps.sid IS NOT DISTINCT FROM cs.sid)) AS new,
+         (SELECT count(*) FROM ps WHERE ps.pair = pr.date AND NOT EXISTS
+            (SELECT 1 FROM cs WHERE cs.pair = ps.pair AND cs.sid IS NOT DISTINCT FROM ps.sid)) AS offshelf
+  FROM pairs pr)
+SELECT previous, date, classical, new, offshelf FROM counts"""
+
+CATEGORY_WEEKLY_GMV = _WEEKS + f"""
+SELECT pair AS date, tid2, count(*) AS ngoods, {_strict('newsales')} AS newdeals,
+       CAST({_strict('newsales * price')} AS DOUBLE) / 100.0 AS gmv
+FROM wdelta GROUP BY pair, tid2"""
+
+LISTING_SURVIVAL_COHORTS = "WITH" + CLEAN_SKU + """,
+weeks AS (SELECT DISTINCT date FROM sku WHERE date IS NOT NULL AND isodow(date) = 7),
+listed AS (SELECT DISTINCT s.gid, s.date FROM sku s JOIN weeks w ON s.date = w.date WHERE s.gid IS NOT NULL),
+cohort AS (SELECT gid, min(date) AS cohort FROM listed GROUP BY gid),
+sizes AS (SELECT cohort, count(*) AS n_cohort FROM cohort GROUP BY cohort)
+SELECT s.cohort, w.date AS week, s.n_cohort,
+       (SELECT count(*) FROM cohort c JOIN listed l ON c.gid = l.gid WHERE c.cohort = s.cohort AND l.date = w.date) AS n_listed
+FROM sizes s JOIN weeks w ON w.date >= s.cohort"""
+
+# -- load checks ---------------------------------------------------------------
+
+CLEANED_SKU = "WITH" + CLEAN_SKU + """
+SELECT kid, date, gid, gname, sales, likes, price, tid2, tid3, type2, type3, sid, sname FROM sku"""
+CLEANED_SHOP = "WITH" + CLEAN_SHOP + "\nSELECT kid, date, sid, sname, grade, ngoods, sales, likes FROM shop"
+CLEANED_CATEGORY = "WITH" + CLEAN_CATEGORY + "\nSELECT kid, date, tid1, tid2, tid3, type2, type3 FROM category"
+
+DATE_RANGE_SCAN = "SELECT * FROM sku_snapshot WHERE date BETWEEN 20150712 AND 20150725"
+DEDUPE_SNAPSHOT_ROWS = "SELECT DISTINCT * FROM sku_snapshot"
+
+SNAPSHOT_COUNTS = "WITH" + CLEAN_SKU + "," + CLEAN_SHOP + """
+SELECT 'sku' AS "table", date, count(*) AS n_rows FROM sku GROUP BY date
+UNION ALL SELECT 'shop', date, count(*) FROM shop GROUP BY date"""
+
+KEY_AUDIT = "WITH" + CLEAN_SKU + "," + CLEAN_SHOP + f"""
+SELECT 'sku' AS "table", date, count(*) AS n_rows, {_uniq('gid')} AS n_keys, count(*) - {_uniq('gid')} AS n_extra
+FROM sku GROUP BY date
+UNION ALL
+SELECT 'shop', date, count(*), {_uniq('sid')}, count(*) - {_uniq('sid')} FROM shop GROUP BY date"""
+
+_RAW_SKU_COLUMNS = ["kid", "type2", "gid", "gname", "likes", "sales", "promotion", "price", "sid", "sname",
+                    "type3", "tid2", "tid3"]
+
+SNAPSHOT_NULL_PROFILE = "WITH" + CLEAN_SKU.replace("date AS raw_date", "date AS raw_date, promotion") + "\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT date, '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null "
+        f"FROM sku GROUP BY date" for c in _RAW_SKU_COLUMNS)
+
+OUT_OF_WINDOW_ROWS = """
+SELECT date AS date_code, count(*) AS n_rows FROM sku_snapshot
+WHERE date BETWEEN 20150712 AND 20150725 AND date NOT IN (20150712, 20150719) GROUP BY date"""
+
+SNAPSHOT_QUALITY_CHECKS = "WITH" + CLEAN_SKU + "," + CLEAN_SHOP + f""",
+grid AS (SELECT * FROM (VALUES (0, 'sku', DATE '2015-07-12'), (1, 'sku', DATE '2015-07-19'),
+                               (2, 'shop', DATE '2015-07-12'), (3, 'shop', DATE '2015-07-19')) AS t(pos, tbl, d)),
+m AS (
+  SELECT 'sku' AS tbl, date AS d, count(*) AS n_rows, {_uniq('gid')} AS n_keys,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM sku_snapshot x
+                                           WHERE x.date = CAST(strftime(s.date, '%Y%m%d') AS INTEGER))) AS n_repeats,
+         count(*) FILTER (WHERE gid IS NULL) AS n_null_key, count(*) FILTER (WHERE sales IS NULL) AS n_null_sales,
+         count(*) FILTER (WHERE likes IS NULL) AS n_null_likes
+  FROM sku s WHERE date IN (DATE '2015-07-12', DATE '2015-07-19') GROUP BY date
+  UNION ALL
+  SELECT 'shop', date, count(*), {_uniq('sid')},
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_snapshot x
+                                           WHERE x.date = CAST(strftime(s.date, '%Y%m%d') AS INTEGER))),
+         count(*) FILTER (WHERE sid IS NULL), count(*) FILTER (WHERE sales IS NULL), count(*) FILTER (WHERE likes IS NULL)
+  FROM shop s WHERE date IN (DATE '2015-07-12', DATE '2015-07-19') GROUP BY date)
+SELECT g.tbl AS "table", g.d AS date, coalesce(n_rows, 0) AS n_rows, coalesce(n_keys, 0) AS n_keys,
+       CAST(coalesce(n_repeats, 0) AS BIGINT) AS n_repeats, coalesce(n_null_key, 0) AS n_null_key,
+       coalesce(n_null_sales, 0) AS n_null_sales, coalesce(n_null_likes, 0) AS n_null_likes
+FROM grid g LEFT JOIN m ON g.tbl = m.tbl AND g.d = m.d"""
+
+
+def by_query() -> dict[str, str]:
+    """Reference SQL keyed by query name (the lower-case constant name)."""
+    renamed = {"cleaned_sku": "clean_sku", "cleaned_shop": "clean_shop",
+               "cleaned_category": "clean_category"}
+    return {renamed.get(name.lower(), name.lower()): sql for name, sql in globals().items()
+            if name.isupper() and isinstance(sql, str) and not name.startswith(("CLEAN_", "_"))
+            and not name.endswith("_CTES")}

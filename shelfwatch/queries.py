@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.plans import products
+from shelfwatch.plans import approx, categories, history, products, quality, reconcile, series, shops, stores
 from shelfwatch.schemas import Period
+from shelfwatch.sources import clean
+from shelfwatch.sources.raw import read_raw
 from shelfwatch.sources.tables import crawl_tables
 
 PREVIOUS = "2015-07-12"
@@ -71,3 +73,214 @@ def sku_top_deals_per_status(spark: SparkSession, root: str, previous=PREVIOUS,
 
 def category_top_deals(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT, k=10) -> DataFrame:
     return products.category_top_deals(crawl_tables(spark, root).sku, _period(previous, current), k)
+
+
+# -- stores --------------------------------------------------------------------
+
+def store_lifecycle(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return stores.store_lifecycle(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def store_metrics(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return stores.store_metrics(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def store_by_status(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return stores.store_by_status(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def store_new_distribution(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return stores.store_new_distribution(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def store_abandoned_distribution(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return stores.store_abandoned_distribution(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def store_top_gmv(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT, k=10) -> DataFrame:
+    return stores.store_top_gmv(crawl_tables(spark, root).sku, _period(previous, current), k)
+
+
+def category_breadth(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return stores.category_breadth(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def status_crosstab(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return stores.status_crosstab(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+# -- shops ---------------------------------------------------------------------
+
+def shop_lifecycle(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return shops.shop_lifecycle(crawl_tables(spark, root).shop, _period(previous, current))
+
+
+def shop_delta(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return shops.shop_delta(crawl_tables(spark, root).shop, _period(previous, current))
+
+
+def shop_by_status(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return shops.shop_by_status(crawl_tables(spark, root).shop, _period(previous, current))
+
+
+def shop_by_grade(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return shops.shop_by_grade(crawl_tables(spark, root).shop, _period(previous, current))
+
+
+def shop_by_grade_band(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return shops.shop_by_grade_band(crawl_tables(spark, root).shop, _period(previous, current))
+
+
+def shop_top_classical(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT, k=10) -> DataFrame:
+    return shops.shop_top_classical(crawl_tables(spark, root).shop, _period(previous, current), k)
+
+
+def shop_top_new(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT, k=10) -> DataFrame:
+    return shops.shop_top_new(crawl_tables(spark, root).shop, _period(previous, current), k)
+
+
+def shop_top_grade(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT, k=10) -> DataFrame:
+    return shops.shop_top_grade(crawl_tables(spark, root).shop, _period(previous, current), k)
+
+
+def shop_new_distribution(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return shops.shop_new_distribution(crawl_tables(spark, root).shop, _period(previous, current))
+
+
+def shop_abandoned_distribution(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return shops.shop_abandoned_distribution(crawl_tables(spark, root).shop, _period(previous, current))
+
+
+def grade_profile(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return shops.grade_profile(crawl_tables(spark, root).shop, _period(previous, current))
+
+
+def grade_histogram(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return shops.grade_histogram(crawl_tables(spark, root).shop, _period(previous, current))
+
+
+def shop_grade_transitions(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return shops.shop_grade_transitions(crawl_tables(spark, root).shop, _period(previous, current))
+
+
+# -- categories ----------------------------------------------------------------
+
+def category_list(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return categories.category_list(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def category_lifecycle(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return categories.category_lifecycle(crawl_tables(spark, root).category, _period(previous, current))
+
+
+def category_label_conflicts(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return categories.category_label_conflicts(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def negative_delta_audit(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return categories.negative_delta_audit(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def price_change_by_category(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return categories.price_change_by_category(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+# -- history, reconciliation and approximate dashboards ------------------------
+
+def relisted_products(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return history.relisted_products(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def product_store_moves(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return history.product_store_moves(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def store_coverage(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    t = crawl_tables(spark, root)
+    return reconcile.store_coverage(t.shop.frame, t.sku, _period(previous, current))
+
+
+def shop_store_reconciliation(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    t = crawl_tables(spark, root)
+    return reconcile.shop_store_reconciliation(t.sku, t.shop, _period(previous, current))
+
+
+def gmv_by_shop_grade(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    t = crawl_tables(spark, root)
+    return reconcile.gmv_by_shop_grade(t.sku, t.shop, _period(previous, current))
+
+
+def approx_distinct_stores_by_category(spark: SparkSession, root: str, previous=PREVIOUS,
+                                       current=CURRENT) -> DataFrame:
+    return approx.approx_distinct_stores_by_category(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, root: str, previous=PREVIOUS,
+                                       current=CURRENT) -> DataFrame:
+    return approx.approx_price_quantiles_by_category(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def approx_top_stores_by_newsales(spark: SparkSession, root: str, previous=PREVIOUS,
+                                  current=CURRENT) -> DataFrame:
+    return approx.approx_top_stores_by_newsales(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+# -- weekly series -------------------------------------------------------------
+
+def weekly_trend_series(spark: SparkSession, root: str) -> DataFrame:
+    return series.weekly_trend_series(crawl_tables(spark, root).sku)
+
+
+def store_weekly_churn(spark: SparkSession, root: str) -> DataFrame:
+    return series.store_weekly_churn(crawl_tables(spark, root).sku)
+
+
+def category_weekly_gmv(spark: SparkSession, root: str) -> DataFrame:
+    return series.category_weekly_gmv(crawl_tables(spark, root).sku)
+
+
+def listing_survival_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return series.listing_survival_cohorts(crawl_tables(spark, root).sku)
+
+
+# -- load checks ---------------------------------------------------------------
+
+def clean_sku(spark: SparkSession, root: str) -> DataFrame:
+    return clean.clean_sku(read_raw(spark, root, "sku_snapshot"))
+
+
+def clean_shop(spark: SparkSession, root: str) -> DataFrame:
+    return clean.clean_shop(read_raw(spark, root, "shop_snapshot"))
+
+
+def clean_category(spark: SparkSession, root: str) -> DataFrame:
+    return clean.clean_category(read_raw(spark, root, "category_snapshot"))
+
+
+def date_range_scan(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return quality.date_range_scan(read_raw(spark, root, "sku_snapshot"), _period(previous, current))
+
+
+def dedupe_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dedupe_rows(read_raw(spark, root, "sku_snapshot"))
+
+
+def snapshot_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.snapshot_counts(read_raw(spark, root, "sku_snapshot"), read_raw(spark, root, "shop_snapshot"))
+
+
+def key_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.key_audit(read_raw(spark, root, "sku_snapshot"), read_raw(spark, root, "shop_snapshot"))
+
+
+def snapshot_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.snapshot_null_profile(read_raw(spark, root, "sku_snapshot"))
+
+
+def out_of_window_rows(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return quality.out_of_window_rows(read_raw(spark, root, "sku_snapshot"), _period(previous, current))
+
+
+def snapshot_quality_checks(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return quality.snapshot_quality_checks(read_raw(spark, root, "sku_snapshot"),
+                                           read_raw(spark, root, "shop_snapshot"), _period(previous, current))
