@@ -542,6 +542,54 @@ SELECT g.tbl AS "table", g.d AS date, coalesce(n_rows, 0) AS n_rows, coalesce(n_
 FROM grid g LEFT JOIN m ON g.tbl = m.tbl AND g.d = m.d"""
 
 
+# -- jobs that write tables ------------------------------------------------------
+
+INVALID_DATE_QUARANTINE = "WITH" + CLEAN_SKU + "," + CLEAN_SHOP + """
+SELECT 'sku' AS "table", kid, raw_date, CASE WHEN raw_date IS NULL THEN 'missing' ELSE 'invalid' END AS reason
+FROM sku WHERE date IS NULL
+UNION ALL
+SELECT 'shop', kid, raw_date, CASE WHEN raw_date IS NULL THEN 'missing' ELSE 'invalid' END FROM shop WHERE date IS NULL"""
+
+SNAPSHOT_EXTRACT = "WITH" + CLEAN_SKU + "," + CLEAN_SHOP + "," + CLEAN_CATEGORY.replace(
+    "type1 AS tid1, tid2, tid3, type2, type3", "type1 AS tid1, tid2, tid3, type2, type3, date AS raw_date") + """
+SELECT 'sku' AS "table", date, count(*) AS n_rows FROM sku WHERE raw_date BETWEEN 20150712 AND 20150725 GROUP BY date
+UNION ALL
+SELECT 'shop', date, count(*) FROM shop WHERE raw_date BETWEEN 20150712 AND 20150725 GROUP BY date
+UNION ALL
+SELECT 'category', date, count(*) FROM category WHERE raw_date BETWEEN 20150712 AND 20150725 GROUP BY date"""
+
+SNAPSHOT_DATE_RELOAD = CLEANED_SKU
+
+STORE_METRICS_MATERIALIZE = STORE_METRICS
+
+
+def _export_number(c: str) -> str:
+    s = f"replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), ',', '')"
+    return f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS BIGINT) END AS {c}"
+
+
+def _export_text(c: str) -> str:
+    return f"CASE WHEN {c} = '' THEN NULL ELSE {c} END AS {c}"
+
+
+_EXPORT_DATE = r"""CASE
+  WHEN regexp_full_match(d, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match(d, '\d{4}/\d{1,2}/\d{1,2}') THEN
+    CAST(try_strptime(split_part(d, '/', 1) || '-' || lpad(split_part(d, '/', 2), 2, '0') || '-' ||
+                      lpad(split_part(d, '/', 3), 2, '0'), '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match(d, '\d{8}') THEN CAST(try_strptime(d, '%Y%m%d') AS DATE) END"""
+
+CSV_EXPORT_INGEST = f"""
+WITH t AS (SELECT *, regexp_replace(date, '^\\s+|\\s+$', '', 'g') AS d FROM sku_export),
+typed AS (
+  SELECT {_export_number('kid')}, {_EXPORT_DATE} AS date, {_export_number('gid')}, {_export_text('gname')},
+         {_export_number('sales')}, {_export_number('likes')}, {_export_number('price')}, {_export_number('tid2')},
+         {_export_number('tid3')}, {_export_text('type2')}, {_export_text('type3')}, {_export_number('sid')},
+         {_export_text('sname')}
+  FROM t)
+SELECT * FROM typed WHERE date IS NOT NULL"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name (the lower-case constant name)."""
     renamed = {"cleaned_sku": "clean_sku", "cleaned_shop": "clean_shop",

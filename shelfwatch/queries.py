@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.plans import approx, categories, history, products, quality, reconcile, series, shops, stores
+from shelfwatch.plans import (approx, categories, extract, history, products, quality, reconcile, report, series,
+                              shops, stores)
 from shelfwatch.schemas import Period
-from shelfwatch.sources import clean
-from shelfwatch.sources.raw import read_raw
-from shelfwatch.sources.tables import crawl_tables
+from shelfwatch.sources import clean, storage
+from shelfwatch.sources.raw import raw_path, read_raw
+from shelfwatch.sources.storage import workspace
+from shelfwatch.sources.tables import clean_tables, crawl_tables
 
 PREVIOUS = "2015-07-12"
 CURRENT = "2015-07-19"
@@ -284,3 +286,48 @@ def out_of_window_rows(spark: SparkSession, root: str, previous=PREVIOUS, curren
 def snapshot_quality_checks(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
     return quality.snapshot_quality_checks(read_raw(spark, root, "sku_snapshot"),
                                            read_raw(spark, root, "shop_snapshot"), _period(previous, current))
+
+
+# -- jobs that write tables ----------------------------------------------------
+#
+# These write under a fresh folder below ``spark.checkpoint.dir`` and return
+# what they wrote, read back.
+
+def invalid_date_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return extract.invalid_date_quarantine(
+        spark, read_raw(spark, root, "sku_snapshot"), read_raw(spark, root, "shop_snapshot"),
+        workspace(spark, "invalid_date_quarantine"))
+
+
+def snapshot_extract(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return extract.snapshot_extract(spark, root, workspace(spark, "snapshot_extract"), _period(previous, current))
+
+
+def snapshot_date_reload(spark: SparkSession, root: str, day=CURRENT) -> DataFrame:
+    """Load the whole clean product table, then rebuild one date of it from the raw rows."""
+    table = workspace(spark, "snapshot_date_reload") + "/sku"
+    raw = read_raw(spark, root, "sku_snapshot")
+    storage.write_partitioned(clean.clean_sku(raw), table)
+    return extract.snapshot_date_reload(spark, raw, table, day)
+
+
+def csv_export_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return extract.csv_export_ingest(spark, spark.read.parquet(raw_path(root, "sku_export")),
+                                     workspace(spark, "csv_export_ingest"))
+
+
+def store_metrics_materialize(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT,
+                              refresh=True, path=None) -> DataFrame:
+    target = path or workspace(spark, "store_metrics")
+    out = report.store_metrics_materialize(spark, crawl_tables(spark, root), _period(previous, current),
+                                           target, refresh)
+    return out.drop("gmv_cents")
+
+
+def weekly_report(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    """Extract the period window to clean tables, then publish the seventeen reports."""
+    out = workspace(spark, "weekly_report")
+    period = _period(previous, current)
+    extract.snapshot_extract(spark, root, f"{out}/clean", period).collect()
+    tables = clean_tables(spark, f"{out}/clean/sku", f"{out}/clean/shop", f"{out}/clean/category")
+    return report.weekly_report(spark, tables, period, f"{out}/published")

@@ -56,7 +56,20 @@ CLEAN_SKU_COLUMNS = ["kid", "date", "gid", "gname", "sales", "likes", "price",
 CLEAN_SHOP_COLUMNS = ["kid", "date", "sid", "sname", "grade", "ngoods", "sales", "likes"]
 CLEAN_CATEGORY_COLUMNS = ["kid", "date", "tid1", "tid2", "tid3", "type2", "type3"]
 
-# Raw table name -> (layout, clean column list).  The table name is also the
+
+
+def _clean_schema(raw: T.StructType, columns, renames=None) -> T.StructType:
+    renames = renames or {}
+    types = {f.name: f.dataType for f in raw.fields}
+    return T.StructType([
+        T.StructField(c, T.DateType() if c == "date" else types[renames.get(c, c)]) for c in columns])
+
+
+CLEAN_SKU = _clean_schema(RAW_SKU, CLEAN_SKU_COLUMNS)
+CLEAN_SHOP = _clean_schema(RAW_SHOP, CLEAN_SHOP_COLUMNS)
+CLEAN_CATEGORY = _clean_schema(RAW_CATEGORY, CLEAN_CATEGORY_COLUMNS, {"tid1": "type1"})
+
+# Raw table name -> layout.  The table name is also the
 # file or directory name under a raw crawl folder.
 RAW_TABLES = {
     "sku_snapshot": RAW_SKU,

@@ -79,9 +79,12 @@ def crawl_tables(spark: SparkSession, root: str) -> CrawlTables:
 def clean_tables(spark: SparkSession, sku_path: str, shop_path: str,
                  category_path: str | None = None) -> CrawlTables:
     """Clean date-partitioned snapshot tables written by the extract."""
-    cat = CrawlTable(spark.read.parquet(category_path)) if category_path else None
+    from shelfwatch.schemas import CLEAN_CATEGORY, CLEAN_SHOP, CLEAN_SKU
+    from shelfwatch.sources.storage import read_partitioned
+
+    cat = CrawlTable(read_partitioned(spark, category_path, CLEAN_CATEGORY)) if category_path else None
     return CrawlTables(
-        sku=CrawlTable(spark.read.parquet(sku_path)),
-        shop=CrawlTable(spark.read.parquet(shop_path)),
+        sku=CrawlTable(read_partitioned(spark, sku_path, CLEAN_SKU)),
+        shop=CrawlTable(read_partitioned(spark, shop_path, CLEAN_SHOP)),
         category=cat,
     )
