@@ -590,6 +590,20 @@ typed AS (
 SELECT * FROM typed WHERE date IS NOT NULL"""
 
 
+# -- streaming -------------------------------------------------------------------
+
+SNAPSHOT_STREAM_INGEST = CLEANED_SKU
+
+STREAMING_SNAPSHOT_COUNTS = "SELECT date AS date_code, count(*) AS n_rows FROM sku_snapshot GROUP BY date"
+
+LATEST_PRODUCT_STATE = "WITH" + CLEAN_SKU + """,
+v AS (SELECT * FROM sku WHERE date IS NOT NULL AND date <= DATE '2015-07-19'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY gid ORDER BY date DESC, kid DESC) AS rn FROM v),
+spans AS (SELECT gid, min(date) AS first_date, count(DISTINCT date) AS n_dates FROM v GROUP BY gid)
+SELECT r.gid, r.date AS last_date, r.kid, r.sales, r.likes, r.price, r.sid, r.tid2, r.tid3, s.first_date, s.n_dates
+FROM ranked r JOIN spans s ON r.gid IS NOT DISTINCT FROM s.gid WHERE r.rn = 1"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name (the lower-case constant name)."""
     renamed = {"cleaned_sku": "clean_sku", "cleaned_shop": "clean_shop",

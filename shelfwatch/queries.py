@@ -18,6 +18,7 @@ from shelfwatch.sources import clean, storage
 from shelfwatch.sources.raw import raw_path, read_raw
 from shelfwatch.sources.storage import workspace
 from shelfwatch.sources.tables import clean_tables, crawl_tables
+from shelfwatch.streaming import counts, ingest, latest
 
 PREVIOUS = "2015-07-12"
 CURRENT = "2015-07-19"
@@ -331,3 +332,30 @@ def weekly_report(spark: SparkSession, root: str, previous=PREVIOUS, current=CUR
     extract.snapshot_extract(spark, root, f"{out}/clean", period).collect()
     tables = clean_tables(spark, f"{out}/clean/sku", f"{out}/clean/shop", f"{out}/clean/category")
     return report.weekly_report(spark, tables, period, f"{out}/published")
+
+
+# -- streaming -------------------------------------------------------------------
+#
+# The crawl folder is read as a file stream (only the product table's files)
+# with a checkpoint, run until every available file is processed.
+
+def snapshot_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out = workspace(spark, "snapshot_stream_ingest")
+    q = ingest.start_ingest(spark, root, f"{out}/sku", f"{out}/checkpoint", glob="sku_snapshot.parquet")
+    q.awaitTermination()
+    return ingest.read_ingested(spark, f"{out}/sku")
+
+
+def streaming_snapshot_counts(spark: SparkSession, root: str) -> DataFrame:
+    out = workspace(spark, "streaming_snapshot_counts")
+    q = counts.start_counts(spark, root, f"{out}/counts", f"{out}/checkpoint", glob="sku_snapshot.parquet")
+    q.awaitTermination()
+    return counts.read_counts(spark, f"{out}/counts")
+
+
+def latest_product_state(spark: SparkSession, root: str, current=CURRENT) -> DataFrame:
+    out = workspace(spark, "latest_product_state")
+    q = latest.start_latest_state(spark, root, f"{out}/state", f"{out}/checkpoint", current,
+                                  glob="sku_snapshot.parquet")
+    q.awaitTermination()
+    return latest.read_state(spark, f"{out}/state")

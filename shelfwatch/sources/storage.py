@@ -55,3 +55,19 @@ def write_partition(df: DataFrame, path: str, column: str, value) -> None:
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a date-partitioned table with its declared schema, columns in schema order."""
     return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
+
+
+def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column=value`` sub-folders directly under ``path`` (none if it is absent)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    prefix = f"{column}="
+    out = []
+    for status in p.getFileSystem(conf).listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            out.append(name[len(prefix):])
+    return out
