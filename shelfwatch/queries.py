@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.plans import (approx, categories, extract, history, products, quality, reconcile, report, series,
+from shelfwatch.plans import (approx, categories, extract, history, models, products, quality, reconcile, report,
+                              series,
                               shops, stores)
 from shelfwatch.schemas import Period
 from shelfwatch.sources import clean, storage
@@ -359,3 +360,13 @@ def latest_product_state(spark: SparkSession, root: str, current=CURRENT) -> Dat
                                   glob="sku_snapshot.parquet")
     q.awaitTermination()
     return latest.read_state(spark, f"{out}/state")
+
+
+# -- learned models --------------------------------------------------------------
+
+def offshelf_risk_model(spark: SparkSession, root: str, current=CURRENT) -> DataFrame:
+    return models.offshelf_risk_model(crawl_tables(spark, root).sku, current)
+
+
+def weekly_sales_forecast(spark: SparkSession, root: str, current=CURRENT) -> DataFrame:
+    return models.weekly_sales_forecast(crawl_tables(spark, root).sku, current)
