@@ -14,7 +14,8 @@ def parse_yyyymmdd(code: Column | str) -> Column:
     ``try_to_date`` never raises under ANSI mode, unlike ``to_date``.
     """
     c = F.col(code) if isinstance(code, str) else code
-    return F.try_to_date(c.cast("string"), "yyyyMMdd")
+    eight_digits = c.between(10000101, 99991231)
+    return F.when(eight_digits, F.try_to_date(c.cast("string"), "yyyyMMdd"))
 
 
 def is_sunday(day: Column | str) -> Column:

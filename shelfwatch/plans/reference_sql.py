@@ -12,7 +12,8 @@ Tests run both and compare.
 CLEAN_SKU = """
 sku AS (
   SELECT kid,
-         CASE WHEN strftime(try_strptime(CAST(date AS VARCHAR), '%Y%m%d'), '%Y%m%d') = CAST(date AS VARCHAR)
+         CASE WHEN date BETWEEN 10000101 AND 99991231
+                   AND strftime(try_strptime(CAST(date AS VARCHAR), '%Y%m%d'), '%Y%m%d') = CAST(date AS VARCHAR)
               THEN CAST(try_strptime(CAST(date AS VARCHAR), '%Y%m%d') AS DATE) END AS date,
          gid, gname, sales, likes, price, tid2, tid3, type2, type3, sid, sname, date AS raw_date
   FROM sku_snapshot)"""
@@ -20,7 +21,8 @@ sku AS (
 CLEAN_SHOP = """
 shop AS (
   SELECT kid,
-         CASE WHEN strftime(try_strptime(CAST(date AS VARCHAR), '%Y%m%d'), '%Y%m%d') = CAST(date AS VARCHAR)
+         CASE WHEN date BETWEEN 10000101 AND 99991231
+                   AND strftime(try_strptime(CAST(date AS VARCHAR), '%Y%m%d'), '%Y%m%d') = CAST(date AS VARCHAR)
               THEN CAST(try_strptime(CAST(date AS VARCHAR), '%Y%m%d') AS DATE) END AS date,
          sid, sname, grade, ngoods, sales, likes, date AS raw_date
   FROM shop_snapshot)"""
@@ -28,7 +30,8 @@ shop AS (
 CLEAN_CATEGORY = """
 category AS (
   SELECT kid,
-         CASE WHEN strftime(try_strptime(CAST(date AS VARCHAR), '%Y%m%d'), '%Y%m%d') = CAST(date AS VARCHAR)
+         CASE WHEN date BETWEEN 10000101 AND 99991231
+                   AND strftime(try_strptime(CAST(date AS VARCHAR), '%Y%m%d'), '%Y%m%d') = CAST(date AS VARCHAR)
               THEN CAST(try_strptime(CAST(date AS VARCHAR), '%Y%m%d') AS DATE) END AS date,
          type1 AS tid1, tid2, tid3, type2, type3
   FROM category_snapshot)"""

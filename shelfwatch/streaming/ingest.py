@@ -17,7 +17,7 @@ FILE = "_file"
 def raw_file_stream(spark: SparkSession, source: str, glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw product crawl files under ``source`` as a stream, with the declared layout."""
-    reader = spark.readStream.schema(RAW_SKU)
+    reader = spark.readStream.schema(RAW_SKU).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
