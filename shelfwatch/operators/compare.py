@@ -34,6 +34,8 @@ ROOT = SHIFTS[0]
 NODE = "_node"
 PARENT = "_parent"
 COUNTS = ("_lt", "_lt_sum", "_gt", "_gt_sum")
+# Output columns of compare_to_points besides the key and the value.
+COUNT_COLUMNS = ["_m", "_lt", "_lt_sum", "_eq", "_gt", "_gt_sum"]
 
 
 def _encoded_key(df: DataFrame, key: Sequence[str]) -> tuple[list[Column], list[str]]:

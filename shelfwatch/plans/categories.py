@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.aggregates import distinct_count, row_count
+from shelfwatch.operators.compare import COUNT_COLUMNS, compare_to_points
 from shelfwatch.operators.keys import null_safe_match, prefixed
 from shelfwatch.schemas import CLASSICAL, NEW, OFFSHELF, Period
 from shelfwatch.sources.tables import CrawlTable
@@ -55,39 +56,60 @@ def category_label_conflicts(sku: CrawlTable, period: Period) -> DataFrame:
     return per.where(F.col("n_labels") >= 2).orderBy("tid2")
 
 
-def _classical_pairs(sku: CrawlTable, period: Period, cur_cols, prev_cols) -> DataFrame:
-    """Counted pairs of distinct current and previous value combinations per gid.
+def _compared(sku: CrawlTable, period: Period, value: str) -> DataFrame:
+    """Per distinct (gid, current ``value``): how the gid's previous rows compare.
 
-    Each side is first folded to (gid, values) with a row count, so the
-    join pairs distinct combinations and ``_n`` says how many delta rows each
-    pair stands for.
+    Counts come from ``compare_to_points``, so a gid with many distinct
+    values on both dates never pairs them.
     """
-    cur = sku.at(period.current).groupBy("gid", *cur_cols).agg(row_count().alias("_nc"))
-    prev = sku.at(period.previous).groupBy("gid", *prev_cols).agg(row_count().alias("_np"))
-    p = prefixed(prev, ["gid", *prev_cols], "_p_")
-    pairs = cur.join(p, null_safe_match(cur, p, ["gid"], "_p_"), "inner")
-    return pairs.withColumn("_n", F.col("_nc") * F.col("_np"))
+    cur = sku.at(period.current).select("gid", value)
+    prev = sku.at(period.previous).select("gid", value)
+    return compare_to_points(cur, prev, "gid", value)
+
+
+def _with_counts(folded: DataFrame, compared: DataFrame, value: str, prefix: str) -> DataFrame:
+    """Attach the comparison counts of each row's (gid, ``value``), many to one."""
+    c = prefixed(compared, ["gid", value, *COUNT_COLUMNS], prefix)
+    return folded.join(c, null_safe_match(folded, c, ["gid", value], prefix), "left")
 
 
 def negative_delta_audit(sku: CrawlTable, period: Period) -> DataFrame:
-    """Retained delta rows per middle category whose sales or likes fell."""
-    pairs = _classical_pairs(sku, period, ["tid2", "sales", "likes"], ["sales", "likes"])
-    n = F.col("_n")
-    return pairs.groupBy("tid2").agg(
-        F.sum(n).alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("sales") - F.col("_p_sales") < 0, n)), F.lit(0)).alias("n_neg_sales"),
-        F.coalesce(F.sum(F.when(F.col("likes") - F.col("_p_likes") < 0, n)), F.lit(0)).alias("n_neg_likes"),
+    """Retained delta rows per middle category whose sales or likes fell.
+
+    A current row pairs with every previous row of its gid; the pair has
+    fallen sales when the previous sales are greater.  Current rows are
+    folded to distinct (gid, tid2, sales, likes) with a row count, and each
+    carries the previous row count of its gid and the number of greater
+    previous sales and likes, so the pairs are counted without being formed.
+    """
+    cur = sku.at(period.current).groupBy("gid", "tid2", "sales", "likes").agg(row_count().alias("_nc"))
+    prev_n = prefixed(sku.at(period.previous).groupBy("gid").agg(row_count().alias("_np")), ["gid"], "_p_")
+    rows = cur.join(prev_n, null_safe_match(cur, prev_n, ["gid"], "_p_"), "inner").drop("_p_gid")
+    rows = _with_counts(rows, _compared(sku, period, "sales"), "sales", "_s_")
+    rows = _with_counts(rows, _compared(sku, period, "likes"), "likes", "_l_")
+    nc = F.col("_nc")
+    zero = F.lit(0).cast("long")
+    return rows.groupBy("tid2").agg(
+        F.sum(nc * F.col("_np")).alias("n_rows"),
+        F.coalesce(F.sum(nc * F.col("_s__gt")), zero).alias("n_neg_sales"),
+        F.coalesce(F.sum(nc * F.col("_l__gt")), zero).alias("n_neg_likes"),
     ).orderBy(F.asc_nulls_last("tid2"))
 
 
 def price_change_by_category(sku: CrawlTable, period: Period) -> DataFrame:
-    """Retained delta rows per middle category whose price rose, fell or stayed."""
-    pairs = _classical_pairs(sku, period, ["tid2", "price"], ["price"])
-    pairs = pairs.where(F.col("price").isNotNull() & F.col("_p_price").isNotNull())
-    n = F.col("_n")
-    zero = F.lit(0)
-    return pairs.groupBy("tid2").agg(
-        F.coalesce(F.sum(F.when(F.col("price") > F.col("_p_price"), n)), zero).alias("n_up"),
-        F.coalesce(F.sum(F.when(F.col("price") < F.col("_p_price"), n)), zero).alias("n_down"),
-        F.coalesce(F.sum(F.when(F.col("price") == F.col("_p_price"), n)), zero).alias("n_same"),
-    ).orderBy(F.asc_nulls_last("tid2"))
+    """Retained delta rows per middle category whose price rose, fell or stayed.
+
+    Only pairs with a price on both dates count; a category appears when it
+    has at least one such pair.
+    """
+    cur = sku.at(period.current).where(F.col("price").isNotNull()).groupBy("gid", "tid2", "price").agg(
+        row_count().alias("_nc"))
+    rows = _with_counts(cur, _compared(sku, period, "price"), "price", "_c_")
+    nc = F.col("_nc")
+    zero = F.lit(0).cast("long")
+    per = rows.groupBy("tid2").agg(
+        F.coalesce(F.sum(nc * F.col("_c__lt")), zero).alias("n_up"),
+        F.coalesce(F.sum(nc * F.col("_c__gt")), zero).alias("n_down"),
+        F.coalesce(F.sum(nc * F.col("_c__eq")), zero).alias("n_same"),
+    )
+    return per.where(F.col("n_up") + F.col("n_down") + F.col("n_same") > 0).orderBy(F.asc_nulls_last("tid2"))
