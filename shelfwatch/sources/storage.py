@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 def workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the cluster's shared checkpoint folder.
 
-    The base is ``spark.checkpoint.dir``, which names storage that every
-    executor can reach; each run gets its own sub-folder, so runs never
-    overwrite each other.
+    The base is ``spark.checkpoint.dir`` (or, where that is unset, the
+    folder given to ``SparkContext.setCheckpointDir``), which names storage
+    that every executor can reach; each run gets its own sub-folder, so runs
+    never overwrite each other.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
     return f"{base.rstrip('/')}/shelfwatch/{job}/{uuid.uuid4().hex}"

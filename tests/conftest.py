@@ -29,7 +29,7 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shelfwatch-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwatch-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
