@@ -92,9 +92,14 @@ def gmv() -> Column:
 
 # -- reports -----------------------------------------------------------------
 
-def sku_overview(sku: CrawlTable, period: Period) -> DataFrame:
-    """One-row marketplace summary of the period."""
-    wd = weighted_sku_delta(sku, period)
+def sku_overview(sku: CrawlTable, period: Period, wd: DataFrame | None = None) -> DataFrame:
+    """One-row marketplace summary of the period.
+
+    ``wd`` is the period's ``weighted_sku_delta`` when it is already saved;
+    otherwise it is computed here.  The same holds for the other reports
+    that take it.
+    """
+    wd = weighted_sku_delta(sku, period) if wd is None else wd
     m = product_measures()
     summary = wd.agg(
         *[v.alias(k) for k, v in m.items()],
@@ -144,19 +149,19 @@ def _product_summary(wd: DataFrame, key: str, period: Period) -> DataFrame:
         "totlikes", "newlikes", "nstore", IS_TOTAL)
 
 
-def sku_by_status(sku: CrawlTable, period: Period) -> DataFrame:
+def sku_by_status(sku: CrawlTable, period: Period, wd: DataFrame | None = None) -> DataFrame:
     """Product metrics per status with shares of the whole, plus a total row."""
-    out = _product_summary(weighted_sku_delta(sku, period), "status", period)
+    out = _product_summary(weighted_sku_delta(sku, period) if wd is None else wd, "status", period)
     return out.orderBy(IS_TOTAL, F.asc_nulls_last("status"))
 
 
-def sku_by_category(sku: CrawlTable, period: Period) -> DataFrame:
+def sku_by_category(sku: CrawlTable, period: Period, wd: DataFrame | None = None) -> DataFrame:
     """Product metrics per middle category, a total row and the category label.
 
     A tid2 with several labels among current rows repeats its row, one per
     label; the total row's label is NULL.
     """
-    s = _product_summary(weighted_sku_delta(sku, period), "tid2", period)
+    s = _product_summary(weighted_sku_delta(sku, period) if wd is None else wd, "tid2", period)
     labels = prefixed(sku.at(period.current).select("tid2", "type2").distinct(), ["tid2", "type2"], "_l_")
     cond = null_safe_match(s, labels, ["tid2"], "_l_") & ~s[IS_TOTAL]
     out = s.join(labels, cond, "left")

@@ -1,12 +1,17 @@
 """The weekly report: seventeen report tables for one period and their manifest.
 
 Reports are computed from the clean date-partitioned tables, so each one
-reads only the two compared date partitions.  Each report is written to
-its own folder keyed by the period, so a rerun replaces only that period.
+reads only the two compared date partitions.  The period's weighted product
+and shop deltas, which most reports aggregate, are written once and read
+back by each of them, so the previous snapshot is folded and joined once per
+period rather than once per report; the write also cuts their lineage.  Each
+table is written to its own folder keyed by the period, so a rerun replaces
+only that period.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +22,38 @@ from shelfwatch.schemas import Period
 from shelfwatch.sources.storage import path_exists
 from shelfwatch.sources.tables import CrawlTables
 
+@dataclass(frozen=True)
+class Shared:
+    """Tables of one period that several reports read: saved, then read back."""
+
+    metrics: DataFrame
+    sku_delta: DataFrame
+    shop_delta: DataFrame
+
+
 # The seventeen reports in publishing order: (name, caption, builder).
-REPORTS: list[tuple[str, str, Callable[[CrawlTables, Period, DataFrame], DataFrame]]] = [
-    ("sku_overview", "Marketplace overview", lambda t, p, m: products.sku_overview(t.sku, p)),
-    ("sku_top_deals", "Top products by new deals", lambda t, p, m: products.sku_top_deals(t.sku, p)),
-    ("sku_by_status", "Products by status", lambda t, p, m: products.sku_by_status(t.sku, p)),
-    ("sku_top_classical", "Top retained products", lambda t, p, m: products.sku_top_classical(t.sku, p)),
-    ("sku_top_new", "Top new products", lambda t, p, m: products.sku_top_new(t.sku, p)),
-    ("sku_by_category", "Products by middle category", lambda t, p, m: products.sku_by_category(t.sku, p)),
-    ("store_by_status", "Stores by status", lambda t, p, m: stores.store_by_status(t.sku, p, m)),
-    ("store_new_distribution", "Current stores by status", lambda t, p, m: stores.store_new_distribution(t.sku, p)),
+REPORTS: list[tuple[str, str, Callable[[CrawlTables, Period, Shared], DataFrame]]] = [
+    ("sku_overview", "Marketplace overview", lambda t, p, s: products.sku_overview(t.sku, p, s.sku_delta)),
+    ("sku_top_deals", "Top products by new deals", lambda t, p, s: products.sku_top_deals(t.sku, p)),
+    ("sku_by_status", "Products by status", lambda t, p, s: products.sku_by_status(t.sku, p, s.sku_delta)),
+    ("sku_top_classical", "Top retained products", lambda t, p, s: products.sku_top_classical(t.sku, p)),
+    ("sku_top_new", "Top new products", lambda t, p, s: products.sku_top_new(t.sku, p)),
+    ("sku_by_category", "Products by middle category",
+     lambda t, p, s: products.sku_by_category(t.sku, p, s.sku_delta)),
+    ("store_by_status", "Stores by status", lambda t, p, s: stores.store_by_status(t.sku, p, s.metrics)),
+    ("store_new_distribution", "Current stores by status", lambda t, p, s: stores.store_new_distribution(t.sku, p)),
     ("store_abandoned_distribution", "Previous stores by status",
-     lambda t, p, m: stores.store_abandoned_distribution(t.sku, p)),
-    ("shop_by_status", "Graded shops by status", lambda t, p, m: shops.shop_by_status(t.shop, p)),
-    ("shop_top_classical", "Top retained graded shops", lambda t, p, m: shops.shop_top_classical(t.shop, p)),
-    ("shop_top_new", "Top new graded shops", lambda t, p, m: shops.shop_top_new(t.shop, p)),
-    ("shop_new_distribution", "Current graded shops by status", lambda t, p, m: shops.shop_new_distribution(t.shop, p)),
+     lambda t, p, s: stores.store_abandoned_distribution(t.sku, p)),
+    ("shop_by_status", "Graded shops by status", lambda t, p, s: shops.shop_by_status(t.shop, p, s.shop_delta)),
+    ("shop_top_classical", "Top retained graded shops", lambda t, p, s: shops.shop_top_classical(t.shop, p)),
+    ("shop_top_new", "Top new graded shops", lambda t, p, s: shops.shop_top_new(t.shop, p)),
+    ("shop_new_distribution", "Current graded shops by status",
+     lambda t, p, s: shops.shop_new_distribution(t.shop, p, s.shop_delta)),
     ("shop_abandoned_distribution", "Previous graded shops by status",
-     lambda t, p, m: shops.shop_abandoned_distribution(t.shop, p)),
-    ("shop_by_grade", "Graded shops by grade", lambda t, p, m: shops.shop_by_grade(t.shop, p)),
-    ("shop_top_grade", "Highest graded shops", lambda t, p, m: shops.shop_top_grade(t.shop, p)),
-    ("category_list", "Category list", lambda t, p, m: categories.category_list(t.sku, p)),
+     lambda t, p, s: shops.shop_abandoned_distribution(t.shop, p)),
+    ("shop_by_grade", "Graded shops by grade", lambda t, p, s: shops.shop_by_grade(t.shop, p, s.shop_delta)),
+    ("shop_top_grade", "Highest graded shops", lambda t, p, s: shops.shop_top_grade(t.shop, p)),
+    ("category_list", "Category list", lambda t, p, s: categories.category_list(t.sku, p)),
 ]
 
 
@@ -45,8 +61,13 @@ def _period_dir(root: str, name: str, period: Period) -> str:
     return f"{root.rstrip('/')}/{name}/previous={period.previous}/current={period.current}"
 
 
+def _saved(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def store_metrics_materialize(spark: SparkSession, tables: CrawlTables, period: Period, path: str,
-                              refresh: bool = True) -> DataFrame:
+                              refresh: bool = True, wd: DataFrame | None = None) -> DataFrame:
     """Compute and save per-store metrics under the current date, or reload the saved table.
 
     With ``refresh`` the table for the current date is recomputed and
@@ -56,7 +77,7 @@ def store_metrics_materialize(spark: SparkSession, tables: CrawlTables, period:
     """
     target = f"{path.rstrip('/')}/date={period.current}"
     if refresh:
-        stores.store_metrics_cents(tables.sku, period).drop("date").write.mode("overwrite").parquet(target)
+        stores.store_metrics_cents(tables.sku, period, wd).drop("date").write.mode("overwrite").parquet(target)
     elif not path_exists(spark, target):
         raise FileNotFoundError(f"no store metrics saved for {period.current} under {path}")
     saved = spark.read.parquet(target).withColumn("date", F.lit(period.current).cast("date"))
@@ -65,11 +86,17 @@ def store_metrics_materialize(spark: SparkSession, tables: CrawlTables, period:
 
 def weekly_report(spark: SparkSession, tables: CrawlTables, period: Period, out_root: str) -> DataFrame:
     """Publish the seventeen reports and a manifest of (position, name, caption, n_rows)."""
-    metrics = store_metrics_materialize(spark, tables, period, f"{out_root.rstrip('/')}/store_metrics")
+    root = out_root.rstrip('/')
+    sku_delta = _saved(spark, products.weighted_sku_delta(tables.sku, period),
+                       _period_dir(f"{root}/shared", "weighted_sku_delta", period))
+    shop_delta = _saved(spark, shops.weighted_shop_delta(tables.shop, period),
+                        _period_dir(f"{root}/shared", "weighted_shop_delta", period))
+    metrics = store_metrics_materialize(spark, tables, period, f"{root}/store_metrics", wd=sku_delta)
+    shared = Shared(metrics, sku_delta, shop_delta)
     manifest = []
     for position, (name, caption, build) in enumerate(REPORTS, start=1):
-        target = _period_dir(f"{out_root.rstrip('/')}/reports", name, period)
-        build(tables, period, metrics).write.mode("overwrite").parquet(target)
+        target = _period_dir(f"{root}/reports", name, period)
+        build(tables, period, shared).write.mode("overwrite").parquet(target)
         manifest.append((position, name, caption, spark.read.parquet(target).count()))
     m = spark.createDataFrame(manifest, "position int, name string, caption string, n_rows bigint")
     target = _period_dir(out_root, "manifest", period)

@@ -89,12 +89,12 @@ def shop_summary(wd: DataFrame, key: str, period: Period) -> DataFrame:
     ).orderBy(IS_TOTAL, F.asc_nulls_last(key))
 
 
-def shop_by_status(shop: CrawlTable, period: Period) -> DataFrame:
-    return shop_summary(weighted_shop_delta(shop, period), "status", period)
+def shop_by_status(shop: CrawlTable, period: Period, wd: DataFrame | None = None) -> DataFrame:
+    return shop_summary(weighted_shop_delta(shop, period) if wd is None else wd, "status", period)
 
 
-def shop_by_grade(shop: CrawlTable, period: Period) -> DataFrame:
-    return shop_summary(weighted_shop_delta(shop, period), "grade", period)
+def shop_by_grade(shop: CrawlTable, period: Period, wd: DataFrame | None = None) -> DataFrame:
+    return shop_summary(weighted_shop_delta(shop, period) if wd is None else wd, "grade", period)
 
 
 def shop_by_grade_band(shop: CrawlTable, period: Period) -> DataFrame:
@@ -102,9 +102,9 @@ def shop_by_grade_band(shop: CrawlTable, period: Period) -> DataFrame:
     return shop_summary(wd, "band", period)
 
 
-def shop_new_distribution(shop: CrawlTable, period: Period) -> DataFrame:
+def shop_new_distribution(shop: CrawlTable, period: Period, wd: DataFrame | None = None) -> DataFrame:
     """Shop delta rows per status (repeated previous keys count each time)."""
-    wd = weighted_shop_delta(shop, period)
+    wd = weighted_shop_delta(shop, period) if wd is None else wd
     return frequency_table(wd, "status", STATUS_LEVELS, count=F.sum(W))
 
 

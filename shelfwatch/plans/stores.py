@@ -34,9 +34,9 @@ def store_lifecycle(sku: CrawlTable, period: Period) -> DataFrame:
     return distinct_lifecycle(cur, prev, "sid").select("side", "sid", "status")
 
 
-def store_metrics_cents(sku: CrawlTable, period: Period) -> DataFrame:
+def store_metrics_cents(sku: CrawlTable, period: Period, wd: DataFrame | None = None) -> DataFrame:
     """Per-store metrics plus ``gmv_cents``, the exact GMV used by later sums."""
-    wd = weighted_sku_delta(sku, period)
+    wd = weighted_sku_delta(sku, period) if wd is None else wd
     m = product_measures()
     per_store = wd.groupBy("sid").agg(*[v.alias(k) for k, v in m.items()])
     totals = wd.agg(

@@ -123,12 +123,12 @@ def test_weekly_report_publishes_seventeen_tables(spark):
     tables = clean_tables(spark, f"{out}/clean/sku", f"{out}/clean/shop", f"{out}/clean/category")
     manifest = report.weekly_report(spark, tables, period, f"{out}/published").collect()
     assert [m.position for m in manifest] == list(range(1, 18))
-    direct = {"sku_by_status": queries.sku_by_status, "store_by_status": queries.store_by_status,
-              "shop_by_grade": queries.shop_by_grade, "category_list": queries.category_list}
     counts = {m.name: m.n_rows for m in manifest}
-    for name, fn in direct.items():
-        assert counts[name] == fn(spark, root).count()
-    published = spark.read.parquet(f"{out}/published/reports/sku_by_status/previous=2015-07-12/current=2015-07-19")
-    assert _rows(published) == _rows(queries.sku_by_status(spark, root))
+    for name, _, _ in report.REPORTS:
+        published = spark.read.parquet(f"{out}/published/reports/{name}/previous=2015-07-12/current=2015-07-19")
+        direct = getattr(queries, name)(spark, root)
+        assert published.columns == direct.columns, name
+        assert _rows(published) == _rows(direct), name
+        assert counts[name] == published.count(), name
     rerun = report.weekly_report(spark, tables, period, f"{out}/published").collect()
     assert [tuple(r) for r in rerun] == [tuple(r) for r in manifest]
