@@ -58,11 +58,13 @@ def frequency_table(df: DataFrame, column: str, levels: Sequence[str], count: Co
                     name: str = "freq") -> DataFrame:
     """Count per level, listing every level, with 0 where no row has it.
 
-    The level list is fixed and small, so it is broadcast into the join.
+    ``column`` takes values from a small fixed domain (the levels, perhaps
+    NULL), so the counts have a handful of rows and are broadcast onto the
+    level list.
     """
     spark = df.sparkSession
     lv = spark.createDataFrame([(i, v) for i, v in enumerate(levels)], f"_pos int, {column} string")
     counts = df.groupBy(column).agg((count if count is not None else row_count()).alias(name))
-    return (F.broadcast(lv).join(counts, column, "left")
+    return (lv.join(F.broadcast(counts), column, "left")
             .select(column, F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name), "_pos")
             .orderBy("_pos").drop("_pos"))

@@ -4,12 +4,13 @@ per-category audits of retained products.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.aggregates import distinct_count, row_count
+from shelfwatch.functions.aggregates import distinct_count, ratio, row_count
 from shelfwatch.operators.compare import COUNT_COLUMNS, compare_to_points
 from shelfwatch.operators.keys import null_safe_match, prefixed
+from shelfwatch.operators.summary import IS_TOTAL, summary_with_total, with_whole
 from shelfwatch.schemas import CLASSICAL, NEW, OFFSHELF, Period
 from shelfwatch.sources.tables import CrawlTable
 
@@ -113,3 +114,42 @@ def price_change_by_category(sku: CrawlTable, period: Period) -> DataFrame:
         F.coalesce(F.sum(nc * F.col("_c__eq")), zero).alias("n_same"),
     )
     return per.where(F.col("n_up") + F.col("n_down") + F.col("n_same") > 0).orderBy(F.asc_nulls_last("tid2"))
+
+
+def _known_sum_where(side: Column, x: Column) -> Column:
+    """Sum of the known values of ``x`` over the rows where ``side`` holds; 0 over none."""
+    return F.coalesce(F.sum(F.when(side, x)), F.lit(0))
+
+
+def category_share_shift(sku: CrawlTable, period: Period) -> DataFrame:
+    """Each middle category's share of listings, cumulative deals and their value on both dates.
+
+    Shares are of the date's whole; ``*_shift`` is the current share minus
+    the previous one, so categories gaining ground are positive.  A category
+    seen on one date only has a share of 0 on the other.  Deals are the
+    cumulative sales counters, and value is deals times the listed price.
+    Both sums skip rows whose counter or price is unknown, so shares are of
+    the known whole of each date.  One scan reads both dates, one rollup
+    gives every category and the whole of each date, and the whole reaches
+    each category row through a window over the (small) category summary.
+    """
+    rows = sku.on([period.previous, period.current]).select("date", "tid2", "sales", "price")
+    cur = F.col("date") == F.lit(period.current)
+    prev = ~cur
+    measures = {
+        "n_prev": F.count_if(prev), "n_cur": F.count_if(cur),
+        "deals_prev": _known_sum_where(prev, F.col("sales")),
+        "deals_cur": _known_sum_where(cur, F.col("sales")),
+        "_value_prev": _known_sum_where(prev, F.col("sales") * F.col("price")),
+        "_value_cur": _known_sum_where(cur, F.col("sales") * F.col("price")),
+    }
+    s = with_whole(summary_with_total(rows, "tid2", measures), list(measures))
+    out = []
+    for name, num in (("listing", "n"), ("deal", "deals"), ("value", "_value")):
+        a = ratio(f"{num}_prev", f"whole_{num}_prev")
+        b = ratio(f"{num}_cur", f"whole_{num}_cur")
+        out += [a.alias(f"{name}_share_prev"), b.alias(f"{name}_share_cur"), (b - a).alias(f"{name}_shift")]
+    value = [(F.col(f"_value_{d}").cast("double") / F.lit(100.0)).alias(f"value_{d}") for d in ("prev", "cur")]
+    return (s.where(~F.col(IS_TOTAL))
+            .select("tid2", "n_prev", "n_cur", "deals_prev", "deals_cur", *value, *out)
+            .orderBy(F.asc_nulls_last("tid2")))

@@ -607,6 +607,60 @@ SELECT r.gid, r.date AS last_date, r.kid, r.sales, r.likes, r.price, r.sid, r.ti
 FROM ranked r JOIN spans s ON r.gid IS NOT DISTINCT FROM s.gid WHERE r.rn = 1"""
 
 
+# -- added reports ---------------------------------------------------------------
+
+CATEGORY_SHARE_SHIFT = "WITH" + CLEAN_SKU + """,
+two AS (SELECT * FROM sku WHERE date IN (DATE '2015-07-12', DATE '2015-07-19')),
+per AS (
+  SELECT tid2,
+         count(*) FILTER (WHERE date = DATE '2015-07-12') AS n_prev,
+         count(*) FILTER (WHERE date = DATE '2015-07-19') AS n_cur,
+         coalesce(sum(sales) FILTER (WHERE date = DATE '2015-07-12'), 0) AS deals_prev,
+         coalesce(sum(sales) FILTER (WHERE date = DATE '2015-07-19'), 0) AS deals_cur,
+         coalesce(sum(sales * price) FILTER (WHERE date = DATE '2015-07-12'), 0) AS v_prev,
+         coalesce(sum(sales * price) FILTER (WHERE date = DATE '2015-07-19'), 0) AS v_cur
+  FROM two GROUP BY tid2),
+whole AS (
+  SELECT sum(n_prev) AS wn_prev, sum(n_cur) AS wn_cur, sum(deals_prev) AS wd_prev, sum(deals_cur) AS wd_cur,
+         sum(v_prev) AS wv_prev, sum(v_cur) AS wv_cur FROM per),
+shares AS (
+  SELECT per.*,
+         CAST(n_prev AS DOUBLE) / NULLIF(wn_prev, 0) AS lp, CAST(n_cur AS DOUBLE) / NULLIF(wn_cur, 0) AS lc,
+         CAST(deals_prev AS DOUBLE) / NULLIF(wd_prev, 0) AS dp, CAST(deals_cur AS DOUBLE) / NULLIF(wd_cur, 0) AS dc,
+         CAST(v_prev AS DOUBLE) / NULLIF(wv_prev, 0) AS vp, CAST(v_cur AS DOUBLE) / NULLIF(wv_cur, 0) AS vc
+  FROM per, whole)
+SELECT tid2, n_prev, n_cur, deals_prev, deals_cur,
+       CAST(v_prev AS DOUBLE) / 100.0 AS value_prev, CAST(v_cur AS DOUBLE) / 100.0 AS value_cur,
+       lp AS listing_share_prev, lc AS listing_share_cur, lc - lp AS listing_shift,
+       dp AS deal_share_prev, dc AS deal_share_cur, dc - dp AS deal_shift,
+       vp AS value_share_prev, vc AS value_share_cur, vc - vp AS value_shift
+FROM shares"""
+
+STORE_SIZE_CHURN = "WITH" + CLEAN_SKU + """,
+cur_n AS (SELECT sid, count(*) AS n FROM sku WHERE date = DATE '2015-07-19' GROUP BY sid),
+prev_n AS (SELECT sid, count(*) AS n FROM sku WHERE date = DATE '2015-07-12' GROUP BY sid),
+stores AS (
+  SELECT p.n AS n_prev, c.n AS n_cur FROM cur_n c FULL OUTER JOIN prev_n p ON c.sid IS NOT DISTINCT FROM p.sid),
+banded AS (
+  SELECT n_prev, n_cur,
+         CASE WHEN x > 500 THEN '(500,inf)' WHEN x > 100 THEN '(100,500]' WHEN x > 20 THEN '(20,100]'
+              WHEN x > 5 THEN '(5,20]' WHEN x > 1 THEN '(1,5]' WHEN x > 0 THEN '(0,1]' END AS band
+  FROM (SELECT *, coalesce(n_prev, n_cur) AS x FROM stores)),
+bands AS (SELECT * FROM (VALUES (0, '(0,1]'), (1, '(1,5]'), (2, '(5,20]'), (3, '(20,100]'), (4, '(100,500]'),
+                                (5, '(500,inf)')) v(pos, band)),
+counts AS (
+  SELECT band,
+         count(*) FILTER (WHERE n_prev IS NOT NULL AND n_cur IS NOT NULL) AS retained,
+         count(*) FILTER (WHERE n_prev IS NOT NULL AND n_cur IS NULL) AS abandoned,
+         count(*) FILTER (WHERE n_prev IS NULL) AS new
+  FROM banded GROUP BY band)
+SELECT b.band, coalesce(retained, 0) AS retained, coalesce(abandoned, 0) AS abandoned,
+       CAST(coalesce(abandoned, 0) AS DOUBLE) / NULLIF(coalesce(retained, 0) + coalesce(abandoned, 0), 0) AS abandon_rate,
+       coalesce(new, 0) AS new
+FROM bands b LEFT JOIN counts c ON b.band = c.band
+ORDER BY b.pos"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name (the lower-case constant name)."""
     renamed = {"cleaned_sku": "clean_sku", "cleaned_shop": "clean_shop",

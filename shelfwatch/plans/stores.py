@@ -152,3 +152,54 @@ def status_crosstab(sku: CrawlTable, period: Period) -> DataFrame:
             .orderBy("_pos").drop("_pos"))
 
 
+
+
+# Store size bands by listing count, right-closed: (0,1], (1,5], (5,20],
+# (20,100], (100,500] and (500,inf).
+STORE_SIZE_BREAKS = [0, 1, 5, 20, 100, 500]
+
+
+def store_size_labels(breaks=STORE_SIZE_BREAKS) -> list[str]:
+    return [f"({lo},{hi}]" for lo, hi in zip(breaks, breaks[1:])] + [f"({breaks[-1]},inf)"]
+
+
+def store_size_band(n: Column | str, breaks=STORE_SIZE_BREAKS) -> Column:
+    """Right-closed band label of a listing count."""
+    x = F.col(n) if isinstance(n, str) else n
+    labels = store_size_labels(breaks)
+    expr = F.when(x > breaks[-1], labels[-1])
+    for lo, hi, label in zip(breaks, breaks[1:], labels):
+        expr = expr.when((x > lo) & (x <= hi), label)
+    return expr
+
+
+def store_size_churn(sku: CrawlTable, period: Period, breaks=STORE_SIZE_BREAKS) -> DataFrame:
+    """Retained, abandoned and new stores per store-size band, to see where churn concentrates.
+
+    Stores of the previous date are banded by their previous listings and
+    split into retained and abandoned (``abandon_rate`` is the abandoned
+    share of the band); new stores are banded by their current listings.
+    Listings are counted per store on each date with partial aggregation,
+    so the full outer join meets one row per store and date, and every band
+    is listed from the fixed band list.
+    """
+    cur = sku.at(period.current).groupBy("sid").agg(row_count().alias("_n_cur"))
+    prev = sku.at(period.previous).groupBy("sid").agg(row_count().alias("_n_prev"))
+    p = prefixed(prev, ["sid"], "_p_")
+    j = cur.join(p, null_safe_match(cur, p, ["sid"], "_p_"), "full_outer")
+    seen_cur, seen_prev = F.col("_n_cur").isNotNull(), F.col("_n_prev").isNotNull()
+    band = F.when(seen_prev, store_size_band("_n_prev", breaks)).otherwise(store_size_band("_n_cur", breaks))
+    counts = j.groupBy(band.alias("band")).agg(
+        F.count_if(seen_prev & seen_cur).alias("retained"),
+        F.count_if(seen_prev & ~seen_cur).alias("abandoned"),
+        F.count_if(~seen_prev).alias("new"))
+    spark = sku.frame.sparkSession
+    levels = spark.createDataFrame(list(enumerate(store_size_labels(breaks))), "_pos int, band string")
+    zero = F.lit(0).cast("long")
+    # At most one count row per band, so the broadcast side is bounded by the band list.
+    out = levels.join(F.broadcast(counts), "band", "left").select(
+        "_pos", "band", *[F.coalesce(F.col(c), zero).alias(c) for c in ("retained", "abandoned", "new")])
+    return (out.select("band", "retained", "abandoned",
+                       ratio("abandoned", F.col("retained") + F.col("abandoned")).alias("abandon_rate"),
+                       "new", "_pos")
+            .orderBy("_pos").drop("_pos"))

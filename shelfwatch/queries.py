@@ -189,6 +189,14 @@ def price_change_by_category(spark: SparkSession, root: str, previous=PREVIOUS,
     return categories.price_change_by_category(crawl_tables(spark, root).sku, _period(previous, current))
 
 
+def category_share_shift(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return categories.category_share_shift(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def store_size_churn(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return stores.store_size_churn(crawl_tables(spark, root).sku, _period(previous, current))
+
+
 # -- history, reconciliation and approximate dashboards ------------------------
 
 def relisted_products(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
