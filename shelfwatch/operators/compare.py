@@ -24,7 +24,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.keys import as_list
+from shelfwatch.operators.keys import as_list, encoded_key
 
 # Bits below each level's node, root level first: node = value >> shift.
 SHIFTS = (48, 32, 16, 0)
@@ -38,16 +38,6 @@ COUNTS = ("_lt", "_lt_sum", "_gt", "_gt_sum")
 COUNT_COLUMNS = ["_m", "_lt", "_lt_sum", "_eq", "_gt", "_gt_sum"]
 
 
-def _encoded_key(df: DataFrame, key: Sequence[str]) -> tuple[list[Column], list[str]]:
-    """Each key column as a NULL flag and a non-NULL value, so NULL keys match as plain equi-keys."""
-    cols, names = [], []
-    for i, k in enumerate(key):
-        zero = F.lit(0).cast(df.schema[k].dataType)
-        cols += [F.col(k).isNull().alias(f"_kn{i}"), F.coalesce(F.col(k), zero).alias(f"_kv{i}")]
-        names += [f"_kn{i}", f"_kv{i}"]
-    return cols, names
-
-
 def _digit(shift: int) -> Column:
     """The node's digit among its siblings; the root digit keeps the sign."""
     if shift == ROOT:
@@ -88,8 +78,8 @@ def compare_to_points(probes: DataFrame, points: DataFrame, key: str | Sequence[
     and ``_gt_sum`` the sums of the smaller and of the greater values.
     """
     key = as_list(key)
-    pk, k = _encoded_key(points, key)
-    qk, _ = _encoded_key(probes, key)
+    pk, k = encoded_key(points, key)
+    qk, _ = encoded_key(probes, key)
     v = F.col(value).cast("long")
 
     # Finest level: one row per distinct (key, value); points with a NULL

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def as_list(cols: str | Sequence[str] | None) -> list[str]:
@@ -32,3 +34,39 @@ def null_safe_match(left: DataFrame, right: DataFrame, cols: Sequence[str],
     """
     conds = [left[c].eqNullSafe(right[right_prefix + c]) for c in cols]
     return reduce(lambda a, b: a & b, conds)
+
+
+def _placeholder(data_type: T.DataType) -> Column:
+    """A non-NULL value of ``data_type`` standing in for NULL next to the NULL flag."""
+    if isinstance(data_type, T.DateType):
+        return F.lit(dt.date(1970, 1, 1))
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit(dt.datetime(1970, 1, 1)).cast(data_type)
+    if isinstance(data_type, T.StringType):
+        return F.lit("")
+    if isinstance(data_type, T.BooleanType):
+        return F.lit(False)
+    return F.lit(0).cast(data_type)
+
+
+def encoded_key(df: DataFrame, cols: Sequence[str], prefix: str = "_k") -> tuple[list[Column], list[str]]:
+    """Each key column as a NULL flag and a non-NULL value, named ``<prefix>n<i>`` and ``<prefix>v<i>``.
+
+    Plain equality on these pairs is ``<=>`` on the key.  Grouping by them
+    and then joining on them lets the join reuse the grouping's hash
+    partitioning, where grouping by the raw key and joining with ``<=>``
+    shuffles the grouped side a second time.
+    """
+    out, names = [], []
+    for i, c in enumerate(cols):
+        zero = _placeholder(df.schema[c].dataType)
+        out += [F.col(c).isNull().alias(f"{prefix}n{i}"), F.coalesce(F.col(c), zero).alias(f"{prefix}v{i}")]
+        names += [f"{prefix}n{i}", f"{prefix}v{i}"]
+    return out, names
+
+
+def encoded_match(left: DataFrame, left_names: Sequence[str], right: DataFrame,
+                  right_names: Sequence[str]) -> Column:
+    """Equality of two encoded keys, column by column."""
+    conds = [left[a] == right[b] for a, b in zip(left_names, right_names)]
+    return reduce(lambda a, b: a & b, conds)

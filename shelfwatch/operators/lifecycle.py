@@ -14,27 +14,34 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.keys import as_list, null_safe_match, prefixed
+from shelfwatch.operators.keys import as_list, encoded_key, encoded_match
 from shelfwatch.schemas import CLASSICAL, CURRENT, NEW, OFFSHELF, PREVIOUS
 
-_K = "_other_"
 _HIT = "_present"
 
 
 def key_marks(other: DataFrame, key: str | Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Distinct keys of ``other`` with a presence marker (NULL is one key)."""
+    """Distinct keys of ``other``, encoded with prefix ``_ok``, with a presence marker (NULL is one key)."""
     cols = as_list(by) + as_list(key)
-    return other.select(*cols).distinct().withColumn(_HIT, F.lit(True))
+    enc, _ = encoded_key(other, cols, "_ok")
+    return other.select(*enc).distinct().withColumn(_HIT, F.lit(True))
 
 
 def label(rows: DataFrame, other: DataFrame, key, hit: str, miss: str,
           by: Sequence[str] = (), status: str = "status") -> DataFrame:
-    """Add ``status``: ``hit`` when ``other`` has the row's key, else ``miss``."""
+    """Add ``status``: ``hit`` when ``other`` has the row's key, else ``miss``.
+
+    Both sides are joined on the encoded key, so the distinct keys keep the
+    partitioning of their own shuffle.
+    """
     cols = as_list(by) + as_list(key)
-    marks = prefixed(key_marks(other, key, by), cols, _K)
-    joined = rows.join(marks, null_safe_match(rows, marks, cols, _K), "left")
+    marks = key_marks(other, key, by)
+    _, mark_names = encoded_key(other, cols, "_ok")
+    enc, row_names = encoded_key(rows, cols, "_rk")
+    keyed = rows.select("*", *enc)
+    joined = keyed.join(marks, encoded_match(keyed, row_names, marks, mark_names), "left")
     return joined.select(
-        *[rows[c] for c in rows.columns],
+        *[keyed[c] for c in rows.columns],
         F.when(F.col(_HIT), F.lit(hit)).otherwise(F.lit(miss)).alias(status),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.aggregates import distinct_count, ratio, row_count, strict_sum
 from shelfwatch.operators.delta import W, pair_join, weighted_delta
-from shelfwatch.operators.keys import null_safe_match, prefixed
+from shelfwatch.operators.keys import encoded_key, encoded_match, null_safe_match, prefixed
 from shelfwatch.operators.lifecycle import label_current, label_previous
 from shelfwatch.operators.ranking import candidates_per_key, top_k, top_k_per_group
 from shelfwatch.operators.summary import IS_TOTAL, summary_with_total, with_whole
@@ -118,10 +118,13 @@ def sku_overview(sku: CrawlTable, period: Period, wd: DataFrame | None = None) -
 
 def sku_offshelf_count(sku: CrawlTable, period: Period) -> DataFrame:
     """One row: previous product rows whose gid is absent from the current snapshot."""
-    cur = sku.at(period.current).select("gid").distinct()
-    prev = sku.at(period.previous).select("gid")
-    right = prefixed(cur, ["gid"], "_c_")
-    gone = prev.join(right, null_safe_match(prev, right, ["gid"], "_c_"), "left_anti")
+    cur_rows = sku.at(period.current)
+    enc, cur_names = encoded_key(cur_rows, ["gid"], "_ck")
+    cur = cur_rows.select(*enc).distinct()
+    prev_rows = sku.at(period.previous)
+    enc, prev_names = encoded_key(prev_rows, ["gid"], "_pk")
+    prev = prev_rows.select(*enc)
+    gone = prev.join(cur, encoded_match(prev, prev_names, cur, cur_names), "left_anti")
     return gone.agg(row_count().alias("offshelf"))
 
 
