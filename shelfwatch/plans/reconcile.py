@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.aggregates import distinct_count, row_count, strict_sum
-from shelfwatch.functions.bands import grade_band
+from shelfwatch.functions.aggregates import distinct_count, mean_skip_null, row_count, strict_sum
+from shelfwatch.functions.bands import GRADE_BAND_LABELS, grade_band
 from shelfwatch.operators.delta import W
 from shelfwatch.operators.keys import prefixed
+from shelfwatch.operators.quantiles import exact_quantiles
 from shelfwatch.plans.products import weighted_sku_delta
 from shelfwatch.schemas import Period
 from shelfwatch.sources.tables import CrawlTable
@@ -70,3 +71,33 @@ def gmv_by_shop_grade(sku: CrawlTable, shop: CrawlTable, period: Period) -> Data
     ).orderBy(F.asc_nulls_last("band"))
 
 
+
+
+def shop_grade_vs_deals(sku: CrawlTable, shop: CrawlTable, period: Period) -> DataFrame:
+    """Mean, quartiles and interquartile range of store-level new deals per grade band.
+
+    Covers stores that are both graded (a non-NULL sid with a grade in a
+    band on the current date; its largest grade counts) and selling (current
+    product rows whose new deals are known).  Shows whether better graded
+    shops also sell more this period.  Quartiles are exact and interpolated
+    linearly; they come from ``exact_quantiles``, so a band holding most
+    stores is never gathered into one task.  Every band is listed.
+    """
+    wd = weighted_sku_delta(sku, period)
+    per_store = wd.groupBy("sid").agg(strict_sum("newsales").alias("newdeals"))
+    grades = prefixed(_grade_per_store(shop, period).select("sid", "grade"), ["sid"], "_g_")
+    joined = per_store.join(grades, per_store["sid"] == grades["_g_sid"], "inner")
+    banded = (joined.select(grade_band("grade").alias("band"), "newdeals")
+              .where(F.col("band").isNotNull() & F.col("newdeals").isNotNull()))
+    quartiles = exact_quantiles(banded, "band", "newdeals", [0.25, 0.5, 0.75])
+    means = banded.groupBy("band").agg(mean_skip_null("newdeals").alias("mean_newdeals"))
+    stats = quartiles.join(means, "band")
+    spark = sku.frame.sparkSession
+    levels = spark.createDataFrame(list(enumerate(GRADE_BAND_LABELS)), "_pos int, band string")
+    # At most one row per band, so the broadcast side is bounded by the band list.
+    out = levels.join(F.broadcast(stats), "band", "left")
+    return out.select(
+        "band", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_stores"), "mean_newdeals",
+        F.col("q0_25").alias("p25_newdeals"), F.col("q0_5").alias("median_newdeals"),
+        F.col("q0_75").alias("p75_newdeals"), (F.col("q0_75") - F.col("q0_25")).alias("iqr_newdeals"), "_pos",
+    ).orderBy("_pos").drop("_pos")

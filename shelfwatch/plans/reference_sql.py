@@ -433,6 +433,21 @@ SELECT band, count(*) AS ngoods, {_uniq('sid')} AS nstore, {_strict('newsales')}
        CAST({_strict('newsales * price')} AS DOUBLE) / 100.0 AS gmv
 FROM banded GROUP BY band"""
 
+SHOP_GRADE_VS_DEALS = SKU_DELTA_CTES + "," + CLEAN_SHOP + f""",
+per_store AS (SELECT sid, {_strict('newsales')} AS newdeals FROM delta GROUP BY sid),
+grades AS (SELECT sid, max(grade) AS grade FROM shop WHERE date = DATE '2015-07-19' AND sid IS NOT NULL GROUP BY sid),
+banded AS (
+  SELECT {_BAND_CASE.replace('grade', 'g.grade')} AS band, s.newdeals
+  FROM per_store s JOIN grades g ON s.sid = g.sid WHERE s.newdeals IS NOT NULL),
+stats AS (
+  SELECT band, count(*) AS n, avg(newdeals) AS m, quantile_cont(newdeals, 0.25) AS q1,
+         quantile_cont(newdeals, 0.5) AS q2, quantile_cont(newdeals, 0.75) AS q3
+  FROM banded WHERE band IS NOT NULL GROUP BY band)
+SELECT b.band, CAST(coalesce(s.n, 0) AS BIGINT) AS n_stores, s.m AS mean_newdeals, s.q1 AS p25_newdeals,
+       s.q2 AS median_newdeals, s.q3 AS p75_newdeals, s.q3 - s.q1 AS iqr_newdeals
+FROM {_BANDS} LEFT JOIN stats s ON b.band = s.band
+ORDER BY b.pos"""
+
 # -- weekly series -------------------------------------------------------------
 
 _WEEKS = "WITH" + CLEAN_SKU + """,

@@ -222,6 +222,11 @@ def gmv_by_shop_grade(spark: SparkSession, root: str, previous=PREVIOUS, current
     return reconcile.gmv_by_shop_grade(t.sku, t.shop, _period(previous, current))
 
 
+def shop_grade_vs_deals(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    t = crawl_tables(spark, root)
+    return reconcile.shop_grade_vs_deals(t.sku, t.shop, _period(previous, current))
+
+
 def approx_distinct_stores_by_category(spark: SparkSession, root: str, previous=PREVIOUS,
                                        current=CURRENT) -> DataFrame:
     return approx.approx_distinct_stores_by_category(crawl_tables(spark, root).sku, _period(previous, current))
