@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python UDFs, no global window per store."""
 
+import re
+
 import pytest
 from conftest import data_dir
 
@@ -48,3 +50,20 @@ def test_weighted_join_reads_previous_side_aggregated(spark):
 def test_top_k_keeps_at_most_k_partners_per_key(spark):
     plan = _plan(queries.sku_top_deals(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_folded_previous_side_is_shuffled_once(spark):
+    # With broadcasts off, as for large inputs, the join reuses the fold's hash partitioning:
+    # only the current rows move to it, and no shuffle is keyed on a NULL-safe rewrite of gid.
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(queries.sku_by_status(spark, data_dir("sf0.001")))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert not any("coalesce(" in k or "isnull(" in k for k in keys), keys
+    assert sum(k.startswith("_ckn0") for k in keys) == 1, keys
+    assert len(keys) == 4, keys
