@@ -73,10 +73,22 @@ def distinct_lifecycle(cur: DataFrame, prev: DataFrame, key: str,
     """Distinct keys of both snapshots with ``side`` and ``status``.
 
     Used for stores, whose snapshot is the set of ``sid`` values among
-    product rows.  Each side is deduplicated before the join, so the
-    largest store costs one row.
+    product rows.  Each side is reduced once to its distinct encoded keys
+    (so the largest store costs one row per map task), and each side is
+    labelled by joining the other on those same columns, which reuses that
+    one shuffle.
     """
     cols = as_list(by) + [key]
-    cur_keys = cur.select(*cols).distinct()
-    prev_keys = prev.select(*cols).distinct()
-    return lifecycle(cur_keys, prev_keys, key, cols, by)
+    enc, names = encoded_key(cur, cols, "_k")
+    c = cur.select(*enc).distinct()
+    enc, _ = encoded_key(prev, cols, "_k")
+    p = prev.select(*enc).distinct()
+    decoded = [F.when(F.col(f"_kn{i}"), F.lit(None)).otherwise(F.col(f"_kv{i}"))
+               .cast(cur.schema[col].dataType).alias(col) for i, col in enumerate(cols)]
+
+    def side(rows: DataFrame, other: DataFrame, name: str, hit: str, miss: str) -> DataFrame:
+        marked = rows.join(other.withColumn(_HIT, F.lit(True)), names, "left")
+        return marked.select(F.lit(name).alias("side"), *decoded,
+                             F.when(F.col(_HIT), F.lit(hit)).otherwise(F.lit(miss)).alias("status"))
+
+    return side(c, p, CURRENT, CLASSICAL, NEW).unionByName(side(p, c, PREVIOUS, CLASSICAL, OFFSHELF))

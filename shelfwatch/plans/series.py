@@ -5,8 +5,8 @@ pairs are computed in one plan: every row is tagged with the pair it belongs
 to (``_pair``, the current date of that pair) on the current side, or the
 pair whose previous date it carries on the previous side, and the
 operators group and join on ``_pair`` together with their usual key.  No
-loop over dates runs on the driver.  The table of pairs has one row per
-week, so it is broadcast.
+loop over dates runs on the driver.  The table of pairs, and every per-week
+result joined onto it, has one row per week, so those are broadcast.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.aggregates import distinct_count, row_count
 from shelfwatch.functions.dates import is_sunday
 from shelfwatch.operators.delta import W, weighted_delta
-from shelfwatch.operators.keys import null_safe_match, prefixed
+from shelfwatch.operators.keys import encoded_key, encoded_match
 from shelfwatch.operators.lifecycle import distinct_lifecycle
 from shelfwatch.plans.products import SKU_CURRENT_COLUMNS, SKU_DELTAS, gmv, mprice, product_measures
 from shelfwatch.schemas import CLASSICAL, CURRENT, NEW, OFFSHELF, PREVIOUS
@@ -63,11 +63,15 @@ def weekly_trend_series(sku: CrawlTable) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("status") == CLASSICAL, F.col(W))), F.lit(0)).cast("long").alias("classical"),
         F.count_if(F.col("status") == NEW).alias("newgoods"),
     )
-    cur_keys = prefixed(cur.select(PAIR, "gid").distinct(), [PAIR, "gid"], "_c_")
-    gone = (prev.join(cur_keys, null_safe_match(prev, cur_keys, [PAIR, "gid"], "_c_"), "left_anti")
+    enc, cur_names = encoded_key(cur, [PAIR, "gid"], "_ck")
+    cur_keys = cur.select(*enc).distinct()
+    enc, prev_names = encoded_key(prev, [PAIR, "gid"], "_pk")
+    prev_keys = prev.select(PAIR, *enc)
+    gone = (prev_keys.join(cur_keys, encoded_match(prev_keys, prev_names, cur_keys, cur_names), "left_anti")
             .groupBy(PAIR).agg(row_count().alias("offshelf")))
-    out = (F.broadcast(pairs).join(per, pairs["date"] == per[PAIR], "left")
-           .join(gone, pairs["date"] == gone[PAIR], "left"))
+    # ``per`` and ``gone`` hold at most one row per week, so they are the broadcast sides.
+    out = (pairs.join(F.broadcast(per), pairs["date"] == per[PAIR], "left")
+           .join(F.broadcast(gone), pairs["date"] == gone[PAIR], "left"))
     zero = F.lit(0).cast("long")
     return out.select(
         "previous", pairs["date"], F.coalesce("ngoods", zero).alias("ngoods"), "totdeals", "newdeals",
@@ -88,7 +92,7 @@ def store_weekly_churn(sku: CrawlTable) -> DataFrame:
         F.count_if((F.col("side") == CURRENT) & (F.col("status") == CLASSICAL)).alias("classical"),
         F.count_if((F.col("side") == CURRENT) & (F.col("status") == NEW)).alias("new"),
         F.count_if((F.col("side") == PREVIOUS) & (F.col("status") == OFFSHELF)).alias("offshelf"))
-    out = F.broadcast(pairs).join(counts, pairs["date"] == counts[PAIR], "left")
+    out = pairs.join(F.broadcast(counts), pairs["date"] == counts[PAIR], "left")
     zero = F.lit(0).cast("long")
     return out.select("previous", "date", *[F.coalesce(c, zero).alias(c) for c in ("classical", "new", "offshelf")]
                       ).orderBy("date")
