@@ -30,7 +30,8 @@ def test_extract_window_is_pushed_into_the_scan(spark):
 
 @pytest.mark.parametrize("name", ["sku_overview", "sku_by_category", "store_by_status", "shop_by_grade",
                                   "sku_top_deals", "category_top_deals", "weekly_trend_series",
-                                  "snapshot_null_profile", "approx_top_stores_by_newsales"])
+                                  "snapshot_null_profile", "approx_top_stores_by_newsales",
+                                  "category_share_shift", "store_size_churn", "shop_grade_vs_deals"])
 def test_no_python_udfs(spark, name):
     plan = _plan(getattr(queries, name)(spark, data_dir("sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
