@@ -52,3 +52,8 @@ def word_count(text: Column) -> Column:
     """
     lead = F.ltrim(text, F.lit(SPACE))
     return F.coalesce(F.length(F.regexp_replace(lead, r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", "x")), F.lit(0)).cast("long")
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """A checkpointed table of narrow rows, marked for broadcast if a count shows that it is small."""
+    return F.broadcast(df) if df.count() <= most_rows else df

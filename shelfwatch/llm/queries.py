@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.common import word_count
+from shelfwatch.llm.language import fit_languages, read_pieces
 from shelfwatch.llm.lines import drop_repeated_lines
+from shelfwatch.llm.mixing import mix_sources
 from shelfwatch.llm.near_vectors import near_vectors
+from shelfwatch.llm.packing import pack_documents
+from shelfwatch.llm.shingle_join import similar_documents
 from shelfwatch.llm.top_products import top_products
+from shelfwatch.llm.toxicity import ToxicityModel, fit_toxicity
+from shelfwatch.llm.url_templates import judge_urls
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,3 +38,62 @@ def line_deduplication(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without lines that five or more documents share."""
     kept = drop_repeated_lines(table(spark, root, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
+def mean_word_length(text: Column) -> Column:
+    """Characters per word, white space included."""
+    return F.try_divide(F.char_length(text), word_count(text))
+
+
+def plausible_words(text: Column) -> Column:
+    """A sampling weight: 1 for texts whose words have usual lengths, 0.5 for others."""
+    return F.when(mean_word_length(text).between(3, 12), 1.0).otherwise(0.5)
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How many words the training mix takes from each document."""
+    text = F.col("text")
+    mix = mix_sources(table(spark, root, "documents"), word_count(text), plausible_words(text))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return pack_documents(table(spark, root, "documents"), word_count(F.col("text")))
+
+
+def toxicity_model(spark: SparkSession, root: str) -> ToxicityModel:
+    """A model of the labels, without the fifth of the documents that is held out to test it."""
+    return fit_toxicity(table(spark, root, "documents"), table(spark, root, "labels"),
+                        F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, and whether the model could have seen its label."""
+    scored = toxicity_model(spark, root).score(table(spark, root, "documents").select("doc_id", "text"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return judge_urls(table(spark, root, "pages"), allow=["org/", "com/fr/"], block=["example.org/es/", "example.org/en/1", "com/de/"])
+
+
+def document_languages(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Language of every document, learned without the third of the documents that is held out to test it.
+
+    ``vocabulary`` is a sentencepiece model file; by default the one in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    pieces = read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = fit_languages(docs, ~held_out, pieces)
+    return model.predict(docs.select("doc_id", "text")).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def shingle_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles link at a Jaccard similarity of 0.9."""
+    found = similar_documents(table(spark, root, "documents"), words=3, threshold=0.9)
+    return found.select("doc_id", "n_shingles", "component_id")
