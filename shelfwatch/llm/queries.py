@@ -14,6 +14,7 @@ from shelfwatch.llm.mixing import mix_sources
 from shelfwatch.llm.near_vectors import near_vectors
 from shelfwatch.llm.packing import pack_documents
 from shelfwatch.llm.shingle_join import similar_documents
+from shelfwatch.llm.substrings import remove_repeated_substrings
 from shelfwatch.llm.top_products import top_products
 from shelfwatch.llm.toxicity import ToxicityModel, fit_toxicity
 from shelfwatch.llm.url_templates import judge_urls
@@ -97,3 +98,9 @@ def shingle_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles link at a Jaccard similarity of 0.9."""
     found = similar_documents(table(spark, root, "documents"), words=3, threshold=0.9)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def substring_deduplication(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur more than once."""
+    kept = remove_repeated_substrings(table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
