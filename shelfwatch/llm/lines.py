@@ -55,7 +55,7 @@ class LineRuns:
     def frequent(self) -> DataFrame | None:
         """The lines found in at least ``min_docs`` documents so far; ``None`` before the first batch."""
         runs = [run for level in self.levels for run in level]
-        return self._merge(runs).where(F.col("n") >= self.min_docs) if runs else None
+        return stored(self._merge(runs).where(F.col("n") >= self.min_docs), "frequent-lines") if runs else None
 
     def add(self, batch: DataFrame) -> None:
         """Add distinct ``h, g, doc`` rows, whose documents come before those of earlier batches."""
