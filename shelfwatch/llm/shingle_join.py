@@ -1,10 +1,9 @@
 """Join documents whose sets of word shingles are similar by Jaccard, with signature trees.
 
-A set that reaches the threshold with another must share one of its first few
-shingles with it, whatever order all sets are sorted in.  Here the order puts
-shingles of common passages last, so documents that merely quote the same
-passage rarely meet.  Documents that share such a shingle, directly or through
-others, form a block; links never leave a block.
+Bands of min-hashes deal the documents into blocks: documents with a band in
+common, directly or through others, share a block.  Documents that merely quote
+the same passage hardly ever agree in a whole band.  Two documents that link do,
+but for a chance of one in a billion at the threshold and less above it.
 
 Inside a block a signature tree finds the links.  Each node holds the OR of the
 token bitmaps below it and their range of sizes.  The tree is descended against
@@ -28,12 +27,15 @@ from shelfwatch.llm.common import checkpoint, fresh, stored
 from shelfwatch.llm.components import connected_components
 from shelfwatch.llm.hashing import Prefixes, mix, portions, text_buffer
 
-CELLS = 1 << 20  # of the table that tells common shingles
+ROWS = 7  # min-hashes in a band
+MISS = 1e-9  # chance that a link at the threshold shares no band
 CHUNK = 1_000  # documents of a block in one task
 PIVOTS = 50  # documents of a block that every chunk of it sees
 FANOUT = 8
 NO_ID = -(2**63)
 
+_ORDERS = np.random.default_rng(11).integers(0, 2**32, (2, 16_384), dtype=np.uint32)
+_ORDERS[1] |= 1  # odd factors only reorder
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
@@ -69,68 +71,34 @@ def shingle_sets(data: np.ndarray, starts: np.ndarray, words: int) -> Iterator[n
                 yield hashes[:0]
 
 
-def common_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
-    """Which of ``CELLS`` groups of shingles occur far more often than chance allows, over all texts.
+def bands(threshold: float) -> int:
+    """How many bands leave a link at the threshold less than ``MISS`` as its chance of having no band in common."""
+    return math.ceil(math.log(MISS) / math.log1p(-(threshold ** ROWS))) if threshold < 1 else 1
 
-    Only the order of shingles depends on this, never the result, so a small
-    table of fixed size serves any number of documents.
-    """
-    slices = 64
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            data, starts = text_buffer(batch.column(0))
-            for _, tokens in _grouped(shingle_sets(data, starts, words)):
-                cells += np.bincount((tokens >> np.uint64(44)).astype(np.int64), minlength=CELLS)
-        yield pa.record_batch({"slice": pa.array(range(slices), pa.int32()), "cells": [c.tobytes() for c in np.split(cells.astype(np.int32), slices)]})
-
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in part["cells"])
-        return pd.DataFrame({"slice": part["slice"].iloc[:1], "cells": [total.tobytes()]})
-
-    sums = docs.select(text).mapInArrow(count, "slice int, cells binary").groupBy("slice").applyInPandas(add, "slice int, cells binary").collect()
-    if not sums:
-        return np.zeros(CELLS, bool)
-    cells = np.concatenate([np.frombuffer(r["cells"], np.int64) for r in sorted(sums)])
-    usual = np.median(cells)
-    return cells > usual + 6 * math.sqrt(usual + 1) + 10
-
-
-def _grouped(sets: Iterator[np.ndarray], size: int = 1 << 20) -> Iterator[tuple[int, np.ndarray]]:
-    """Sets joined into arrays of about ``size`` hashes, with how many sets each holds."""
-    held, n = [], 0
-    for s in sets:
-        held.append(s)
-        n += len(s)
-        if n >= size:
-            yield len(held), np.concatenate(held)
-            held, n = [], 0
-    if held:
-        yield len(held), np.concatenate(held)
-
-
-def prefix(tokens: np.ndarray, common: np.ndarray, threshold: float) -> np.ndarray:
-    """The first shingles of a set: any set that links shares one of them in its own prefix."""
-    n = len(tokens) - math.ceil(threshold * len(tokens) - 1e-9) + 1
-    often = common[(tokens >> np.uint64(44)).astype(np.int64)]
-    rare = tokens[~often]
-    return rare[:n] if len(rare) >= n else np.concatenate((rare, tokens[often][:n - len(rare)]))
+def band_keys(tokens: np.ndarray, count: int) -> np.ndarray:
+    """One key for each band of ``ROWS`` minima, each under its own reordering of the shingles."""
+    short = (tokens >> np.uint64(32)).astype(np.uint32)
+    flip, factor = _ORDERS[:, :count * ROWS, None]
+    least = np.full(count * ROWS, 2**32 - 1, np.uint32)
+    for i in range(0, len(short), 512):
+        np.minimum(least, ((short[i:i + 512] ^ flip) * factor).min(axis=1), out=least)
+    place = np.arange(count * ROWS, dtype=np.uint64) << np.uint64(32)
+    return mix(mix(least + place).reshape(count, ROWS).sum(axis=1))
 
 
 def signatures(docs: DataFrame, text: str, words: int, threshold: float) -> DataFrame:
-    """``id, h, n_shingles, node, keys`` for each row: ``node`` stands for the set, ``keys`` are its prefix."""
-    common = np.packbits(common_shingles(docs, text, words))
+    """``id, h, n_shingles, node, keys`` for each row: ``node`` stands for the set, ``keys`` for its bands."""
+    count = bands(threshold)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = np.unpackbits(common).astype(bool)
         for batch in batches:
             data, starts = text_buffer(batch.column(2))
             sizes, nodes, keys = [], [], []
             for tokens in shingle_sets(data, starts, words):
                 sizes.append(len(tokens))
                 nodes.append(int(mix(mix(tokens).sum(keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0]) if len(tokens) else None)
-                keys.append(prefix(tokens, often, threshold) if len(tokens) else tokens)
+                keys.append(band_keys(tokens, count) if len(tokens) else tokens)
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
             yield pa.record_batch({"id": batch.column(0), "h": batch.column(1), "n_shingles": pa.array(sizes, pa.int64()),
