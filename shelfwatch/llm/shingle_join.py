@@ -245,7 +245,8 @@ def similar_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8, d
     rows = rows.select("id", "h", "n_shingles", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     rows = checkpoint(rows.select("id", "h", "n_shingles", "group"))
     named = F.when(F.col("id") != NO_ID, F.col("id"))
-    firsts = rows.where("group IS NOT NULL").groupBy("group").agg(F.min(named).alias("component_id"), F.min(F.struct("id", "h")).alias("least"))
+    firsts = checkpoint(rows.where("group IS NOT NULL").groupBy("group")
+                        .agg(F.min(named).alias("component_id"), F.min(F.struct("id", "h")).alias("least")))
     return (rows.join(firsts, "group", "left")
             .select(named.alias("doc_id"), "n_shingles", F.coalesce("component_id", named).alias("component_id"), "h",
                     F.coalesce(F.struct("id", "h") == F.col("least"), F.lit(True)).alias("first")))
