@@ -149,15 +149,20 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     rows = stored(docs.select("id", "h", "text").mapInArrow(mark, ROW), "anchors")
     shared = rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high")).where("n > 1")
-    state = F.when(F.col("low") == F.col("high"), "same").when(F.col("n") <= CROWD, "sort").otherwise("crowd")
-    rows = stored(rows.drop("around").join(shared.select("anchor", state.alias("state")), "anchor"), "shared-anchors")
-    # Where all surroundings of an anchor are the same bytes, there is nothing left to sort.
+    rows = stored(rows.join(shared.select("anchor", (F.col("low") == F.col("high")).alias("alike")), "anchor"), "shared-anchors")
     stop = F.col("start") + F.col("windows") - 1 + length
-    same = rows.where("state = 'same'").select("id", "h", "start", stop.alias("stop"))
+    span = ["id", "h", "start", stop.alias("stop")]
+    # Where all surroundings of an anchor are the same bytes, there is nothing left to sort.
+    same = rows.where("alike").select(*span)
 
-    # The others fetch their bytes; those of a crowded anchor go to the tasks of their single windows.
-    asked = (rows.where("state <> 'same'").groupBy("id", "h")
-             .agg(F.collect_set(F.struct("start", "windows", "lead", "anchor", (F.col("state") == "crowd").alias("crowd"))).alias("asked")))
+    # Of the others, equal surroundings repeat each other, and one of them is sorted on behalf of all.
+    rows = rows.where("NOT alike")
+    kinds = stored(rows.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "h", "start", "windows", "lead")).alias("row")), "surroundings")
+    same = same.unionByName(rows.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(*span))
+    # A crowded anchor has too many to sort in one task; its single windows are dealt by their hashes instead.
+    crowds = kinds.groupBy("anchor").agg((F.count("*") > CROWD).alias("crowd"))
+    asked = (kinds.join(crowds, "anchor").groupBy("row.id", "row.h")
+             .agg(F.collect_list(F.struct("row.start", "row.windows", "row.lead", "anchor", "crowd")).alias("asked")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +187,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     cuts = docs.select("id", "h", "text").join(asked, ["id", "h"]).mapInArrow(
         cut, "id long, h long, start int, windows int, lead int, anchor long, piece binary")
-    cuts = stored(cuts, "surroundings")
+    cuts = stored(cuts, "cuts")
     single = cuts.where("piece IS NULL").select("id", "h", "start", "anchor")
     again = single.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     single = single.join(again, "anchor").select("id", "h", "start", (F.col("start") + length).alias("stop"))
