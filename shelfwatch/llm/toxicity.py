@@ -29,28 +29,34 @@ YOU = frozenset("you your yours yourself u ur tu te toi ton ta tes vous votre vo
 DISGUISES = str.maketrans("013457@$!", "oieastasi")
 WORD = re.compile(r"[^\W\d_]+")
 DISGUISED = re.compile(r"[^\W\d_]+(?:[0134578@$!*]+[^\W\d_]+)+")
-SIGNS = re.compile(r"[!?*#$%&@]")
-CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
+INSIDE = re.compile(r"[0134578@$!*](?=[^\W\d_])")  # found fast, and in every disguised word
+SIGNS, CAPITALS = b"!?*#$%&@", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FEATURES = 9
 
 
-def word_list(text: str | None) -> list[str]:
-    """Lower-case words, with disguised ones restored after them."""
+def word_list(text: str | None) -> tuple[list[str], int]:
+    """Lower-case words, with disguised ones restored after them, and the number of those."""
     low = (text or "").lower()
-    return WORD.findall(low) + [m.translate(DISGUISES) for m in DISGUISED.findall(low)]
+    disguised = DISGUISED.findall(low) if INSIDE.search(low) else []
+    return WORD.findall(low) + [w.translate(DISGUISES) for w in disguised], len(disguised)
+
+
+def share(data: bytes, kind: bytes) -> float:
+    """The share of the bytes that are of a kind."""
+    return 1 - len(data.translate(None, kind)) / len(data)
 
 
 def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
     """The dense features of one text; all zero for a text without words."""
-    words = word_list(text)
+    words, disguised = word_list(text)
     if not words:
         return [0.0] * FEATURES
     hits = [i for i, w in enumerate(words) if w in lexicon]
     near = sum(any(w in YOU for w in words[max(0, i - 5):i + 6]) for i in hits)
     weight = sum(lexicon[words[i]] for i in hits)
-    n, chars = len(words), len(text)
+    n, data = len(words), text.encode()
     return [len(hits) / n, weight / n, float(min(len(hits), 50)), float(min(len({words[i] for i in hits}), 50)), near / n,
-            len(CAPITALS.findall(text)) / chars, len(SIGNS.findall(text)) / chars, len(DISGUISED.findall(text)) / n,
+            share(data, CAPITALS), share(data, SIGNS), disguised / n,
             float(min(n, 5000))]
 
 
@@ -64,7 +70,7 @@ def learn_lexicon(labelled: DataFrame, min_docs: int = 3, min_odds: float = 8.0,
         for b in batches:
             found = {label: Counter() for label in (0, 1)}
             for text, toxic in zip(b["text"], b["toxic"]):
-                found[int(toxic)].update(set(word_list(text)) | {""})
+                found[int(toxic)].update(set(word_list(text)[0]) | {""})
             yield pd.DataFrame([(w, n * label, n * (1 - label)) for label, c in found.items() for w, n in c.items()],
                                columns=["word", "bad", "good"])
 
