@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch import queries
 from shelfwatch.plans import extract, report
@@ -29,6 +29,12 @@ def _session() -> SparkSession:
             .getOrCreate())
 
 
+def _print(summary: DataFrame) -> None:
+    """Print every row of a summary with one row per table and date."""
+    summary = summary.cache()
+    summary.show(summary.count(), truncate=False)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="shelfwatch")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -44,11 +50,11 @@ def main(argv=None) -> None:
     spark = _session()
     period = Period.of(args.previous, args.current)
     if args.command == "extract":
-        extract.snapshot_extract(spark, args.raw, args.out, period).show(100, truncate=False)
+        _print(extract.snapshot_extract(spark, args.raw, args.out, period))
     elif args.command == "report":
         root = args.clean.rstrip("/")
         tables = clean_tables(spark, f"{root}/sku", f"{root}/shop", f"{root}/category")
-        report.weekly_report(spark, tables, period, args.out).show(100, truncate=False)
+        _print(report.weekly_report(spark, tables, period, args.out))
     else:
         fn = getattr(queries, args.name)
         params = inspect.signature(fn).parameters

@@ -18,7 +18,7 @@ from shelfwatch.schemas import CLEAN_CATEGORY, CLEAN_SHOP, CLEAN_SKU, RAW_EXPORT
 from shelfwatch.sources.clean import clean_category, clean_shop, clean_sku
 from shelfwatch.sources.export import split_export
 from shelfwatch.sources.raw import read_raw, validate_layout
-from shelfwatch.sources.storage import read_partitioned, write_partition, write_partitioned
+from shelfwatch.sources.storage import list_partition_values, read_partitioned, write_partition, write_partitioned
 
 # Raw table -> (clean table name, cleaner, clean schema).
 EXTRACTED = {
@@ -44,10 +44,13 @@ def snapshot_extract(spark: SparkSession, raw_root: str, out_root: str, period:
     for table, raw in raws.items():
         name, cleaner, schema = EXTRACTED[table]
         path = f"{out_root.rstrip('/')}/{name}"
-        write_partitioned(cleaner(raw.where(F.col("date").between(lo, hi))), path)
-        written = read_partitioned(spark, path, schema).where(
-            F.col("date").isNull() | F.col("date").between(F.lit(period.previous), F.lit(last)))
-        summaries.append(written.groupBy("date").agg(row_count().alias("n_rows"))
+        rows = cleaner(raw.where(F.col("date").between(lo, hi)))
+        write_partitioned(rows, path)
+        found = {str(r[0]) for r in rows.select("date").distinct().collect()}
+        for day in list_partition_values(spark, path, "date"):
+            if str(period.previous) <= day <= str(last) and day not in found:  # rows of an earlier extract
+                write_partition(spark.createDataFrame([], schema), path, "date", day)
+        summaries.append(rows.groupBy("date").agg(row_count().alias("n_rows"))
                          .select(F.lit(name).alias("table"), "date", "n_rows"))
     out = summaries[0]
     for s in summaries[1:]:

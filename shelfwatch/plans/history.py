@@ -24,7 +24,7 @@ def relisted_products(sku: CrawlTable, period: Period) -> DataFrame:
         F.max(F.when(F.col("date") < p, F.col("date"))).alias("last_seen"),
         F.count(F.when(F.col("date") < p, 1)).alias("n_prior_dates"))
     return (per.where(F.col("_on_c") & ~F.col("_on_p") & F.col("last_seen").isNotNull())
-            .select("gid", "last_seen", "n_prior_dates").orderBy("gid"))
+            .select("gid", "last_seen", "n_prior_dates"))
 
 
 def _sid_set(on: F.Column) -> F.Column:
@@ -48,4 +48,4 @@ def product_store_moves(sku: CrawlTable, period: Period) -> DataFrame:
         _sid_set(~on_c).alias("prev_sids"), _sid_set(on_c).alias("cur_sids"),
         F.max(~on_c).alias("_on_p"), F.max(on_c).alias("_on_c"))
     return (per.where(F.col("_on_p") & F.col("_on_c") & (F.col("prev_sids") != F.col("cur_sids")))
-            .select("gid", "prev_sids", "cur_sids").orderBy("gid"))
+            .select("gid", "prev_sids", "cur_sids"))

@@ -74,12 +74,17 @@ def product_measures() -> dict[str, Column]:
         "newdeals": strict_sum("newsales"),
         "_price_sum": F.sum(price * w),
         "_price_n": F.sum(F.when(price.isNotNull(), w)),
-        "_gmv_cents": strict_sum(F.col("newsales") * price),
+        "_gmv_cents": strict_sum(gmv_cents()),
         "totlikes": strict_sum(F.col("likes") * w),
         "newlikes": strict_sum("newlikes"),
     }
 
 
+def gmv_cents() -> Column:
+    """New deals times price, as a decimal: sums over many rows outgrow 64 bits."""
+    return (F.col("newsales").cast("decimal(20,0)") * F.col("price").cast("decimal(18,0)")).cast("decimal(38,0)")
+
+
 def mprice() -> Column:
     """Mean of the non-NULL prices, in currency units."""
     return ratio("_price_sum", "_price_n") / F.lit(100.0)

@@ -7,7 +7,6 @@ outside the compared dates.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,7 +117,3 @@ def snapshot_quality_checks(raw_sku: DataFrame, raw_shop: DataFrame, period: Per
     return (F.broadcast(grid).join(counts, ["table", "date"], "left")
             .select("table", "date", *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in metrics], "_pos")
             .orderBy("_pos").drop("_pos"))
-
-
-def union_all(frames) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -10,7 +10,7 @@ from shelfwatch.functions.bands import GRADE_BAND_LABELS, grade_band
 from shelfwatch.operators.delta import W
 from shelfwatch.operators.keys import prefixed
 from shelfwatch.operators.quantiles import exact_quantiles
-from shelfwatch.plans.products import weighted_sku_delta
+from shelfwatch.plans.products import gmv_cents, weighted_sku_delta
 from shelfwatch.schemas import Period
 from shelfwatch.sources.tables import CrawlTable
 
@@ -43,7 +43,7 @@ def shop_store_reconciliation(sku: CrawlTable, shop: CrawlTable, period: Period)
         F.col("_shop_rows").isNotNull().alias("in_shops"),
         F.coalesce("n_products", F.lit(0)).cast("long").alias("n_products"),
         "grade", F.coalesce("newsales_sum", F.when(F.col("n_products").isNull(), F.lit(0))).cast("long").alias("newsales_sum"),
-    ).orderBy("sid")
+    )
 
 
 def gmv_by_shop_grade(sku: CrawlTable, shop: CrawlTable, period: Period) -> DataFrame:
@@ -58,7 +58,7 @@ def gmv_by_shop_grade(sku: CrawlTable, shop: CrawlTable, period: Period) -> Data
         F.count(F.lit(1)).alias("_cur_rows"),
         strict_sum("newsales").alias("_newdeals"),
         F.count_if(F.col("newsales").isNull()).alias("_null_deals"),
-        strict_sum(F.col("newsales") * F.col("price")).alias("_gmv_cents"),
+        strict_sum(gmv_cents()).alias("_gmv_cents"),
     )
     grades = prefixed(_grade_per_store(shop, period).select("sid", "grade"), ["sid"], "_g_")
     joined = per_store.join(grades, per_store["sid"] == grades["_g_sid"], "left")

@@ -73,7 +73,7 @@ def store_by_status(sku: CrawlTable, period: Period, metrics: DataFrame | None =
     """
     sm = metrics if metrics is not None else store_metrics_cents(sku, period)
     if "gmv_cents" not in sm.columns:
-        sm = sm.withColumn("gmv_cents", F.round(F.col("gmv") * 100).cast("long"))
+        raise ValueError("saved store metrics need the exact column gmv_cents")
     status = store_lifecycle(sku, period).where(F.col("side") == CURRENT).select("sid", "status")
     st = prefixed(status, ["sid"], "_s_")
     rows = sm.join(st, null_safe_match(sm, st, ["sid"], "_s_"), "left")

@@ -17,7 +17,7 @@ from shelfwatch.plans import (approx, categories, extract, history, models, prod
 from shelfwatch.schemas import Period
 from shelfwatch.sources import clean, storage
 from shelfwatch.sources.raw import raw_path, read_raw
-from shelfwatch.sources.storage import workspace
+from shelfwatch.sources.storage import is_folder, workspace
 from shelfwatch.sources.tables import clean_tables, crawl_tables
 from shelfwatch.streaming import counts, ingest, latest
 
@@ -353,24 +353,30 @@ def weekly_report(spark: SparkSession, root: str, previous=PREVIOUS, current=CUR
 # The crawl folder is read as a file stream (only the product table's files)
 # with a checkpoint, run until every available file is processed.
 
+def _crawl_files(spark: SparkSession, root: str) -> dict:
+    """Where the product crawl files are: in the table's own folder, or a single file of that name in ``root``."""
+    path = raw_path(root, "sku_snapshot")
+    return {"source": path} if is_folder(spark, path) else {"source": root, "glob": path.rsplit("/", 1)[-1]}
+
+
 def snapshot_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = workspace(spark, "snapshot_stream_ingest")
-    q = ingest.start_ingest(spark, root, f"{out}/sku", f"{out}/checkpoint", glob="sku_snapshot.parquet")
+    q = ingest.start_ingest(spark, table_path=f"{out}/sku", checkpoint=f"{out}/checkpoint", **_crawl_files(spark, root))
     q.awaitTermination()
     return ingest.read_ingested(spark, f"{out}/sku")
 
 
 def streaming_snapshot_counts(spark: SparkSession, root: str) -> DataFrame:
     out = workspace(spark, "streaming_snapshot_counts")
-    q = counts.start_counts(spark, root, f"{out}/counts", f"{out}/checkpoint", glob="sku_snapshot.parquet")
+    q = counts.start_counts(spark, out_path=f"{out}/counts", checkpoint=f"{out}/checkpoint", **_crawl_files(spark, root))
     q.awaitTermination()
     return counts.read_counts(spark, f"{out}/counts")
 
 
 def latest_product_state(spark: SparkSession, root: str, current=CURRENT) -> DataFrame:
     out = workspace(spark, "latest_product_state")
-    q = latest.start_latest_state(spark, root, f"{out}/state", f"{out}/checkpoint", current,
-                                  glob="sku_snapshot.parquet")
+    q = latest.start_latest_state(spark, state_path=f"{out}/state", checkpoint=f"{out}/checkpoint", until=current,
+                                  **_crawl_files(spark, root))
     q.awaitTermination()
     return latest.read_state(spark, f"{out}/state")
 

@@ -37,6 +37,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by=("date",)) -> None:
     """Write ``df`` partitioned by date, replacing only the partitions it holds."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

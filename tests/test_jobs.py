@@ -5,7 +5,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import data_dir
+from support import data_dir
 from fixtures import C, P, category_row, shop_row, sku_row, write_raw
 from pyspark.sql import functions as F
 

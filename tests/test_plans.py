@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from conftest import data_dir
+from support import data_dir
 
 from shelfwatch import queries
 

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from fixtures import C, P, sku_row, write_raw
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st

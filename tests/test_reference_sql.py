@@ -1,7 +1,7 @@
 """Every query with reference SQL returns exactly the SQL's rows (as a multiset)."""
 
 import pytest
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 
 from shelfwatch import queries
 from shelfwatch.plans.reference_sql import by_query
