@@ -4,70 +4,27 @@ For every distinct (key, value) of a probe table, ``compare_to_points``
 counts the rows of a point table with the same key whose value is smaller,
 equal or greater, and sums the smaller and the greater values.  This is what
 a join of every probe row with every point row of its key would aggregate
-to, but the pairs are never formed: a key that holds a large part of both
-tables would otherwise cost the product of its row counts.
+to, but the pairs are never formed.
 
-Values are read as four 16-bit digits, which makes a radix tree per key.  A
-point is smaller than a probe exactly when, at the first digit where the two
-differ, the point's digit is smaller.  So the number of smaller points is
-the sum, over the four levels, of the points under the probe's parent node
-whose child digit sorts before the probe's.  Each level is one window over
-the children of a node (at most 65536 per table) and one many-to-one join
-onto the level above, so no task holds more than one node's children and a
-hot key spreads over its nodes.
+Both tables are first folded to distinct (key, value) rows, so a key that
+holds a large part of both costs only its distinct values.  Two running sums
+per key, one from the smallest value up and one from the largest down, then
+give all counts.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.keys import as_list, encoded_key
+from shelfwatch.operators.keys import as_list
 
-# Bits below each level's node, root level first: node = value >> shift.
-SHIFTS = (48, 32, 16, 0)
-DIGIT_BITS = 16
-ROOT = SHIFTS[0]
-
-NODE = "_node"
-PARENT = "_parent"
-COUNTS = ("_lt", "_lt_sum", "_gt", "_gt_sum")
 # Output columns of compare_to_points besides the key and the value.
 COUNT_COLUMNS = ["_m", "_lt", "_lt_sum", "_eq", "_gt", "_gt_sum"]
 
 
-def _digit(shift: int) -> Column:
-    """The node's digit among its siblings; the root digit keeps the sign."""
-    if shift == ROOT:
-        return F.col(NODE)
-    return F.col(NODE).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1))
-
-
-def _level(points: DataFrame, probes: DataFrame, k: list[str], shift: int) -> DataFrame:
-    """Per probe node: points under the same parent with a smaller or greater digit."""
-    rows = (points.select(*k, NODE, "_n", "_s", "_m", F.lit(False).alias("_probe"))
-            .unionByName(probes.select(*k, NODE, F.lit(0).cast("long").alias("_n"), F.lit(0).cast("long").alias("_s"),
-                                       F.lit(0).cast("long").alias("_m"), F.lit(True).alias("_probe"))))
-    parent = F.lit(0).cast("long") if shift == ROOT else F.shiftright(F.col(NODE), DIGIT_BITS)
-    rows = rows.select("*", parent.alias(PARENT), _digit(shift).alias("_digit"))
-    siblings = Window.partitionBy(*k, PARENT).orderBy("_digit")
-    before = siblings.rangeBetween(Window.unboundedPreceding, -1)
-    after = siblings.rangeBetween(1, Window.unboundedFollowing)
-    zero = F.lit(0).cast("long")
-    out = [F.coalesce(F.sum("_n").over(before), zero).alias("_lt"),
-           F.coalesce(F.sum("_s").over(before), zero).alias("_lt_sum"),
-           F.coalesce(F.sum("_n").over(after), zero).alias("_gt"),
-           F.coalesce(F.sum("_s").over(after), zero).alias("_gt_sum")]
-    if shift == 0:
-        out.append(F.coalesce(F.sum("_n").over(siblings.rangeBetween(0, 0)), zero).alias("_eq"))
-    if shift == ROOT:
-        everything = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        out.append(F.coalesce(F.sum("_m").over(everything), zero).alias("_m"))
-    return rows.select(*k, NODE, PARENT, "_probe", *out).where(F.col("_probe")).drop("_probe")
-
-
 def compare_to_points(probes: DataFrame, points: DataFrame, key: str | Sequence[str], value: str) -> DataFrame:
     """Per distinct (key, non-NULL value) of ``probes``: how the key's point rows compare to it.
 
@@ -78,38 +35,25 @@ def compare_to_points(probes: DataFrame, points: DataFrame, key: str | Sequence[
     and ``_gt_sum`` the sums of the smaller and of the greater values.
     """
     key = as_list(key)
-    pk, k = encoded_key(points, key)
-    qk, _ = encoded_key(probes, key)
-    v = F.col(value).cast("long")
-
-    # Finest level: one row per distinct (key, value); points with a NULL
-    # value only count towards _m, at the root.
-    known = points.where(v.isNotNull()).groupBy(*pk, v.alias(NODE)).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(v).alias("_s"))
-    known = known.select("*", F.col("_n").alias("_m"))
-    unknown = points.where(v.isNull()).groupBy(*pk).agg(F.count(F.lit(1)).alias("_m")).select(
-        *k, F.lit(0).cast("long").alias(NODE), F.lit(0).cast("long").alias("_n"),
-        F.lit(0).cast("long").alias("_s"), "_m")
-    probe0 = probes.where(v.isNotNull()).select(*qk, v.alias(NODE)).distinct()
-
-    # Coarser levels are folded from the one below, so each shrinks.
-    pts, prb = {0: known}, {0: probe0}
-    for finer, shift in zip(SHIFTS[1:][::-1], SHIFTS[:-1][::-1]):
-        up = F.shiftright(F.col(NODE), DIGIT_BITS).alias(NODE)
-        pts[shift] = pts[finer].groupBy(*k, up).agg(
-            F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.sum("_m").alias("_m"))
-        prb[shift] = prb[finer].select(*k, up).distinct()
-    pts[ROOT] = pts[ROOT].unionByName(unknown)
-
-    # Root counts, then each level adds its own onto its parent's.
-    acc = _level(pts[ROOT], prb[ROOT], k, ROOT).drop(PARENT)
-    for shift in SHIFTS[1:]:
-        lvl = _level(pts[shift], prb[shift], k, shift)
-        above = acc.select(*k, F.col(NODE).alias(PARENT), *[F.col(c).alias("_a" + c) for c in COUNTS], "_m")
-        joined = lvl.join(above, [*k, PARENT], "inner")
-        acc = joined.select(*k, NODE, *[(F.col(c) + F.col("_a" + c)).alias(c) for c in COUNTS], "_m",
-                            *(["_eq"] if shift == 0 else []))
-
-    decoded = [F.when(F.col(f"_kn{i}"), F.lit(None)).otherwise(F.col(f"_kv{i}"))
-               .cast(probes.schema[c].dataType).alias(c) for i, c in enumerate(key)]
-    return acc.select(*decoded, F.col(NODE).alias(value), "_m", "_lt", "_lt_sum", "_eq", "_gt", "_gt_sum")
+    v = F.col(value).cast("long").alias(value)
+    both = (points.select(*key, v, F.lit(True).alias("_point"))
+            .unionByName(probes.select(*key, v, F.lit(False).alias("_point")).where(F.col(value).isNotNull())))
+    known = F.col("_point") & F.col(value).isNotNull()
+    folded = both.groupBy(*key, value).agg(
+        F.count_if("_point").alias("_n"),
+        F.count_if(known).alias("_eq"),
+        F.coalesce(F.sum(F.when(known, F.col(value))), F.lit(0)).alias("_s"),
+        F.bool_or(~F.col("_point")).alias("_probe"))
+
+    def running(column: str, order):
+        window = Window.partitionBy(*key).orderBy(order)
+        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    up, down = F.asc_nulls_first(value), F.desc_nulls_last(value)
+    out = folded.select(
+        *key, value, "_probe", "_eq",
+        (running("_eq", up) - F.col("_eq")).alias("_lt"), (running("_s", up) - F.col("_s")).alias("_lt_sum"),
+        (running("_eq", down) - F.col("_eq")).alias("_gt"), (running("_s", down) - F.col("_s")).alias("_gt_sum"),
+        running("_n", up).alias("_up_to"))
+    return (out.where("_probe").withColumn("_m", F.col("_up_to") + F.col("_gt"))
+            .select(*key, value, *COUNT_COLUMNS))

@@ -57,3 +57,11 @@ pairs = st.lists(st.tuples(st.sampled_from(["x", "y", None]),
 @given(pairs, pairs)
 def test_matches_brute_force(spark, probes, points):
     assert run(spark, probes, points) == brute(probes, points)
+
+
+def test_one_key_with_many_values_takes_two_shuffles_and_running_sums(spark):
+    rows = spark.range(1000).selectExpr("CAST(NULL AS STRING) AS g", "id AS v")
+    plan = compare_to_points(rows, rows, "g", "v")._jdf.queryExecution().sparkPlan().toString()
+    assert "unboundedfollowing" not in plan.lower()
+    executed = compare_to_points(rows, rows, "g", "v")._jdf.queryExecution().executedPlan().toString()
+    assert executed.count("Exchange hashpartitioning") == 2
