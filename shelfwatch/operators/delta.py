@@ -22,7 +22,7 @@ from typing import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.keys import as_list, encoded_key, encoded_match, null_safe_match, prefixed
+from shelfwatch.operators.keys import as_list, join_folded, null_safe_match, prefixed
 from shelfwatch.schemas import CLASSICAL, NEW
 
 _P = "_prev_"
@@ -57,24 +57,20 @@ def pair_join(cur: DataFrame, prev: DataFrame, key, carry: Sequence[str],
     return base.select("*", *[(F.col(c) - F.col(f"{c}_prev")).alias(d) for c, d in deltas.items()])
 
 
-def previous_by_key(prev: DataFrame, key, counters: Sequence[str],
+def previous_by_key(prev: DataFrame, key: str, counters: Sequence[str],
                     by: Sequence[str] = ()) -> DataFrame:
     """One row per previous key: row count, sums and non-NULL counts.
 
-    The key comes out encoded (``encoded_key`` with prefix ``_pk``), so the
-    join onto current rows reuses this aggregate's partitioning.  Spark
-    computes it as a partial aggregate before the shuffle, so a hot key
-    costs one row per map task.
+    Spark computes it as a partial aggregate before the shuffle, so a hot
+    key costs one row per map task.
     """
-    cols = as_list(by) + as_list(key)
-    enc, _ = encoded_key(prev, cols, "_pk")
     aggs = [F.count(F.lit(1)).alias("_m")]
     for c in counters:
         aggs += [F.sum(c).alias(f"_s_{c}"), F.count(c).alias(f"_n_{c}")]
-    return prev.groupBy(*enc).agg(*aggs)
+    return prev.groupBy(*by, key).agg(*aggs)
 
 
-def weighted_delta(cur: DataFrame, prev: DataFrame, key, deltas: Mapping[str, str],
+def weighted_delta(cur: DataFrame, prev: DataFrame, key: str, deltas: Mapping[str, str],
                    by: Sequence[str] = (), status: str = "status") -> DataFrame:
     """One row per current row standing for all its delta rows.
 
@@ -85,12 +81,7 @@ def weighted_delta(cur: DataFrame, prev: DataFrame, key, deltas: Mapping[str, st
     of its non-NULL delta values.  A counter's own total over the delta
     rows is ``c * _w``.
     """
-    cols = as_list(by) + as_list(key)
-    agg = previous_by_key(prev, key, list(deltas), by)
-    _, prev_names = encoded_key(prev, cols, "_pk")
-    enc, cur_names = encoded_key(cur, cols, "_ck")
-    keyed = cur.select("*", *enc)
-    joined = keyed.join(agg, encoded_match(keyed, cur_names, agg, prev_names), "left")
+    joined = join_folded(cur, previous_by_key(prev, key, list(deltas), by), key, by)
     matched = F.col("_m").isNotNull()
     w = F.coalesce(F.col("_m"), F.lit(1)).cast("long")
     outs = []
@@ -104,7 +95,7 @@ def weighted_delta(cur: DataFrame, prev: DataFrame, key, deltas: Mapping[str, st
         outs.append(nn.cast("long").alias(f"{d}_nn"))
         outs.append(F.when(nn > 0, nn_sum).alias(f"{d}_nn_sum"))
     return joined.select(
-        *[keyed[c] for c in cur.columns],
+        *cur.columns,
         F.when(matched, F.lit(CLASSICAL)).otherwise(F.lit(NEW)).alias(status),
         w.alias(W),
         *outs,

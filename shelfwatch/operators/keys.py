@@ -36,6 +36,30 @@ def null_safe_match(left: DataFrame, right: DataFrame, cols: Sequence[str],
     return reduce(lambda a, b: a & b, conds)
 
 
+def with_keys_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose key ``other`` has too (NULL matching NULL)."""
+    keys = prefixed(other.select(key), [key], "_w_")
+    return rows.join(keys, null_safe_match(rows, keys, [key], "_w_"), "left_semi")
+
+
+def join_folded(rows: DataFrame, folded: DataFrame, key: str, by: Sequence[str] = (), how: str = "left") -> DataFrame:
+    """Join ``rows`` onto ``folded``, which has at most one row per ``by`` and ``key``; NULL keys match NULL keys.
+
+    ``by`` are dates, never NULL.  The join on known keys reuses the
+    partitioning of the grouping that made ``folded``.  Rows without a key may
+    be a large part of a table and would all go to one task, so they stay
+    where they are and meet their one folded row per date by a broadcast.
+    """
+    cols = [*by, key]
+    right = prefixed(folded, cols, "_f_")
+    known = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_f_{c}") for c in cols])
+    unknown = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in cols])
+    out = (rows.where(F.col(key).isNotNull()).join(right.where(F.col(f"_f_{key}").isNotNull()), known, how)
+           .unionByName(rows.where(F.col(key).isNull())
+                        .join(F.broadcast(right.where(F.col(f"_f_{key}").isNull())), unknown, how)))
+    return out.drop(*[f"_f_{c}" for c in cols])
+
+
 def _placeholder(data_type: T.DataType) -> Column:
     """A non-NULL value of ``data_type`` standing in for NULL next to the NULL flag."""
     if isinstance(data_type, T.DateType):
@@ -63,10 +87,3 @@ def encoded_key(df: DataFrame, cols: Sequence[str], prefix: str = "_k") -> tuple
         out += [F.col(c).isNull().alias(f"{prefix}n{i}"), F.coalesce(F.col(c), zero).alias(f"{prefix}v{i}")]
         names += [f"{prefix}n{i}", f"{prefix}v{i}"]
     return out, names
-
-
-def encoded_match(left: DataFrame, left_names: Sequence[str], right: DataFrame,
-                  right_names: Sequence[str]) -> Column:
-    """Equality of two encoded keys, column by column."""
-    conds = [left[a] == right[b] for a, b in zip(left_names, right_names)]
-    return reduce(lambda a, b: a & b, conds)

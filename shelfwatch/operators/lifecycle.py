@@ -14,47 +14,29 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.keys import as_list, encoded_key, encoded_match
+from shelfwatch.operators.keys import as_list, encoded_key, join_folded
 from shelfwatch.schemas import CLASSICAL, CURRENT, NEW, OFFSHELF, PREVIOUS
 
 _HIT = "_present"
 
 
-def key_marks(other: DataFrame, key: str | Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Distinct keys of ``other``, encoded with prefix ``_ok``, with a presence marker (NULL is one key)."""
-    cols = as_list(by) + as_list(key)
-    enc, _ = encoded_key(other, cols, "_ok")
-    return other.select(*enc).distinct().withColumn(_HIT, F.lit(True))
-
-
-def label(rows: DataFrame, other: DataFrame, key, hit: str, miss: str,
+def label(rows: DataFrame, other: DataFrame, key: str, hit: str, miss: str,
           by: Sequence[str] = (), status: str = "status") -> DataFrame:
-    """Add ``status``: ``hit`` when ``other`` has the row's key, else ``miss``.
+    """Add ``status``: ``hit`` when ``other`` has the row's key, else ``miss``."""
+    marks = other.select(*by, key).distinct().withColumn(_HIT, F.lit(True))
+    labelled = F.when(F.col(_HIT), F.lit(hit)).otherwise(F.lit(miss)).alias(status)
+    return join_folded(rows, marks, key, by).select(*rows.columns, labelled)
 
-    Both sides are joined on the encoded key, so the distinct keys keep the
-    partitioning of their own shuffle.
-    """
-    cols = as_list(by) + as_list(key)
-    marks = key_marks(other, key, by)
-    _, mark_names = encoded_key(other, cols, "_ok")
-    enc, row_names = encoded_key(rows, cols, "_rk")
-    keyed = rows.select("*", *enc)
-    joined = keyed.join(marks, encoded_match(keyed, row_names, marks, mark_names), "left")
-    return joined.select(
-        *[keyed[c] for c in rows.columns],
-        F.when(F.col(_HIT), F.lit(hit)).otherwise(F.lit(miss)).alias(status),
-    )
-
-
-def label_current(cur: DataFrame, prev: DataFrame, key, by: Sequence[str] = ()) -> DataFrame:
+
+def label_current(cur: DataFrame, prev: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     return label(cur, prev, key, CLASSICAL, NEW, by)
 
 
-def label_previous(prev: DataFrame, cur: DataFrame, key, by: Sequence[str] = ()) -> DataFrame:
+def label_previous(prev: DataFrame, cur: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     return label(prev, cur, key, CLASSICAL, OFFSHELF, by)
 
 
-def lifecycle(cur: DataFrame, prev: DataFrame, key, columns: Sequence[str],
+def lifecycle(cur: DataFrame, prev: DataFrame, key: str, columns: Sequence[str],
               by: Sequence[str] = ()) -> DataFrame:
     """Rows of both snapshots with ``side`` and ``status``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.aggregates import distinct_count, ratio, row_count
 from shelfwatch.operators.compare import COUNT_COLUMNS, compare_to_points
-from shelfwatch.operators.keys import encoded_key, encoded_match, null_safe_match, prefixed
+from shelfwatch.operators.keys import join_folded, null_safe_match, prefixed
 from shelfwatch.operators.summary import IS_TOTAL, summary_with_total, with_whole
 from shelfwatch.schemas import CLASSICAL, NEW, OFFSHELF, Period
 from shelfwatch.sources.tables import CrawlTable
@@ -84,12 +84,8 @@ def negative_delta_audit(sku: CrawlTable, period: Period) -> DataFrame:
     previous sales and likes, so the pairs are counted without being formed.
     """
     cur = sku.at(period.current).groupBy("gid", "tid2", "sales", "likes").agg(row_count().alias("_nc"))
-    enc, cur_names = encoded_key(cur, ["gid"], "_ck")
-    cur = cur.select("*", *enc)
-    prev = sku.at(period.previous)
-    enc, prev_names = encoded_key(prev, ["gid"], "_pk")
-    prev_n = prev.groupBy(*enc).agg(row_count().alias("_np"))
-    rows = cur.join(prev_n, encoded_match(cur, cur_names, prev_n, prev_names), "inner").drop(*cur_names, *prev_names)
+    prev_n = sku.at(period.previous).groupBy("gid").agg(row_count().alias("_np"))
+    rows = join_folded(cur, prev_n, "gid", how="inner")
     rows = _with_counts(rows, _compared(sku, period, "sales"), "sales", "_s_")
     rows = _with_counts(rows, _compared(sku, period, "likes"), "likes", "_l_")
     nc = F.col("_nc")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.aggregates import distinct_count, ratio, row_count, strict_sum
 from shelfwatch.operators.delta import W, pair_join, weighted_delta
-from shelfwatch.operators.keys import encoded_key, encoded_match, null_safe_match, prefixed
+from shelfwatch.operators.keys import join_folded, null_safe_match, prefixed, with_keys_of
 from shelfwatch.operators.lifecycle import label_current, label_previous
 from shelfwatch.operators.ranking import candidates_per_key, top_k, top_k_per_group
 from shelfwatch.operators.summary import IS_TOTAL, summary_with_total, with_whole
@@ -123,13 +123,8 @@ def sku_overview(sku: CrawlTable, period: Period, wd: DataFrame | None = None) -
 
 def sku_offshelf_count(sku: CrawlTable, period: Period) -> DataFrame:
     """One row: previous product rows whose gid is absent from the current snapshot."""
-    cur_rows = sku.at(period.current)
-    enc, cur_names = encoded_key(cur_rows, ["gid"], "_ck")
-    cur = cur_rows.select(*enc).distinct()
-    prev_rows = sku.at(period.previous)
-    enc, prev_names = encoded_key(prev_rows, ["gid"], "_pk")
-    prev = prev_rows.select(*enc)
-    gone = prev.join(cur, encoded_match(prev, prev_names, cur, cur_names), "left_anti")
+    cur = sku.at(period.current).select("gid").distinct()
+    gone = join_folded(sku.at(period.previous).select("gid"), cur, "gid", how="left_anti")
     return gone.agg(row_count().alias("offshelf"))
 
 
@@ -224,14 +219,16 @@ def top_delta_candidates(sku: CrawlTable, period: Period, k: int = TOP_K) -> Dat
     previous likes descending only.  Keeping the first k previous rows of
     each gid under both orders, and joining each current row to the set for
     its case, yields every row of every top-k without pairing all repeated
-    keys.
+    keys.  The second order is applied only to the gids that have a current
+    row with unknown sales.
     """
     cur = sku.at(period.current).select(*SKU_CURRENT_COLUMNS)
     prev = sku.at(period.previous).select("gid", *SKU_CARRY)
     by_sales = candidates_per_key(prev, "gid", [F.asc_nulls_last("sales"), F.desc_nulls_last("likes")], k)
-    by_likes = candidates_per_key(prev, "gid", [F.desc_nulls_last("likes")], k)
     known = pair_join(cur.where(F.col("sales").isNotNull()), by_sales, "gid", SKU_CARRY, SKU_DELTAS)
-    unknown = pair_join(cur.where(F.col("sales").isNull()), by_likes, "gid", SKU_CARRY, SKU_DELTAS)
+    without_sales = cur.where(F.col("sales").isNull())
+    by_likes = candidates_per_key(with_keys_of(prev, without_sales, "gid"), "gid", [F.desc_nulls_last("likes")], k)
+    unknown = pair_join(without_sales, by_likes, "gid", SKU_CARRY, SKU_DELTAS)
     return known.unionByName(unknown)
 
 

@@ -91,15 +91,16 @@ def out_of_window_rows(raw_sku: DataFrame, period: Period, slack_days: int = 6)
 def snapshot_quality_checks(raw_sku: DataFrame, raw_shop: DataFrame, period: Period) -> DataFrame:
     """Rows, keys, repeated rows and missing key and counters for both compared dates.
 
-    Rows are first folded to distinct whole rows with a count, which gives
-    both the repeat count and every NULL count in a second, much smaller
-    aggregation.  Always four rows.
+    Rows with the same ``kid`` are copies, so rows are first folded by it
+    with a count, which gives both the repeat count and every NULL count in a
+    second aggregation, and long columns such as titles are not read.  Always
+    four rows.
     """
     spark = raw_sku.sparkSession
     codes = [yyyymmdd(period.previous), yyyymmdd(period.current)]
     parts = []
     for t, r, key in (("sku", raw_sku, "gid"), ("shop", raw_shop, "sid")):
-        distinct_rows = r.where(F.col("date").isin(codes)).groupBy(*r.columns).agg(row_count().alias("_n"))
+        distinct_rows = r.where(F.col("date").isin(codes)).groupBy("date", "kid", key, "sales", "likes").agg(row_count().alias("_n"))
         n = F.col("_n")
         parts.append(_clean_date(distinct_rows).groupBy("date").agg(
             F.sum(n).alias("n_rows"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.aggregates import distinct_count, row_count
 from shelfwatch.functions.dates import is_sunday
 from shelfwatch.operators.delta import W, weighted_delta
-from shelfwatch.operators.keys import encoded_key, encoded_match
+from shelfwatch.operators.keys import join_folded
 from shelfwatch.operators.lifecycle import distinct_lifecycle
 from shelfwatch.plans.products import SKU_CURRENT_COLUMNS, SKU_DELTAS, gmv, mprice, product_measures
 from shelfwatch.schemas import CLASSICAL, CURRENT, NEW, OFFSHELF, PREVIOUS
@@ -27,10 +27,14 @@ PAIR = "_pair"
 
 
 def weekly_pairs(sku_rows: DataFrame) -> DataFrame:
-    """(previous, date) for every weekly date except the earliest; previous = date - 7."""
-    weeks = sku_rows.select("date").where(F.col("date").isNotNull() & is_sunday("date")).distinct()
-    first = weeks.agg(F.min("date").alias("_first"))
-    return (weeks.crossJoin(F.broadcast(first)).where(F.col("date") > F.col("_first"))
+    """(previous, date) for every weekly date except the earliest; previous = date - 7.
+
+    The weeks, a few dozen a year, are read once and become constants of the
+    plan, so the many uses of this table don't scan the crawls again.
+    """
+    weeks = sorted(r["date"] for r in sku_rows.select("date").where(is_sunday("date")).distinct().collect())
+    dates = F.array(*[F.lit(day) for day in weeks[1:]]).cast("array<date>")
+    return (sku_rows.sparkSession.range(1).select(F.explode(dates).alias("date"))
             .select(F.date_sub("date", 7).alias("previous"), "date"))
 
 
@@ -63,11 +67,7 @@ def weekly_trend_series(sku: CrawlTable) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("status") == CLASSICAL, F.col(W))), F.lit(0)).cast("long").alias("classical"),
         F.count_if(F.col("status") == NEW).alias("newgoods"),
     )
-    enc, cur_names = encoded_key(cur, [PAIR, "gid"], "_ck")
-    cur_keys = cur.select(*enc).distinct()
-    enc, prev_names = encoded_key(prev, [PAIR, "gid"], "_pk")
-    prev_keys = prev.select(PAIR, *enc)
-    gone = (prev_keys.join(cur_keys, encoded_match(prev_keys, prev_names, cur_keys, cur_names), "left_anti")
+    gone = (join_folded(prev.select(PAIR, "gid"), cur.select(PAIR, "gid").distinct(), "gid", [PAIR], "left_anti")
             .groupBy(PAIR).agg(row_count().alias("offshelf")))
     # ``per`` and ``gone`` hold at most one row per week, so they are the broadcast sides.
     out = (pairs.join(F.broadcast(per), pairs["date"] == per[PAIR], "left")
@@ -115,10 +115,9 @@ def listing_survival_cohorts(sku: CrawlTable) -> DataFrame:
     gathered per gid in one aggregation and exploded into (cohort, week)
     counts.  The (cohort, week) grid comes from the small week table.
     """
-    rows = sku.all().select("gid", "date")
-    weeks = rows.select("date").where(F.col("date").isNotNull() & is_sunday("date")).distinct()
-    listed = (rows.where(F.col("gid").isNotNull())
-              .join(F.broadcast(weeks), "date", "inner").select("gid", "date").distinct())
+    rows = sku.all().select("gid", "date").where(is_sunday("date"))
+    weeks = rows.select("date").distinct()
+    listed = rows.where(F.col("gid").isNotNull()).distinct()
     per_gid = listed.groupBy("gid").agg(F.min("date").alias("cohort"), F.collect_list("date").alias("_weeks"))
     sizes = per_gid.groupBy("cohort").agg(row_count().alias("n_cohort"))
     present = (per_gid.select("cohort", F.explode("_weeks").alias("week"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.aggregates import ratio, row_count, strict_sum
 from shelfwatch.functions.bands import GRADE_BAND_LABELS, grade_band
 from shelfwatch.operators.delta import W, pair_join, weighted_delta
-from shelfwatch.operators.keys import null_safe_match, prefixed
+from shelfwatch.operators.keys import null_safe_match, prefixed, with_keys_of
 from shelfwatch.operators.lifecycle import lifecycle
 from shelfwatch.operators.ranking import candidates_per_key, top_k
 from shelfwatch.operators.summary import IS_TOTAL, frequency_table, summary_with_total, with_whole
@@ -169,9 +169,10 @@ def _candidates_by_sales(shop: CrawlTable, period: Period, k: int) -> DataFrame:
     prev = shop.at(period.previous).select("sid", *SHOP_CARRY)
     asc = F.asc_nulls_last
     by_sales = candidates_per_key(prev, "sid", [asc("sales"), asc("ngoods"), asc("likes")], k)
-    by_rest = candidates_per_key(prev, "sid", [asc("ngoods"), asc("likes"), asc("sales")], k)
     known = pair_join(cur.where(F.col("sales").isNotNull()), by_sales, "sid", SHOP_CARRY, SHOP_DELTAS)
-    unknown = pair_join(cur.where(F.col("sales").isNull()), by_rest, "sid", SHOP_CARRY, SHOP_DELTAS)
+    without_sales = cur.where(F.col("sales").isNull())
+    by_rest = candidates_per_key(with_keys_of(prev, without_sales, "sid"), "sid", [asc("ngoods"), asc("likes"), asc("sales")], k)
+    unknown = pair_join(without_sales, by_rest, "sid", SHOP_CARRY, SHOP_DELTAS)
     return known.unionByName(unknown)
 
 

@@ -39,11 +39,7 @@ def store_metrics_cents(sku: CrawlTable, period: Period, wd: DataFrame | None =
     wd = weighted_sku_delta(sku, period) if wd is None else wd
     m = product_measures()
     per_store = wd.groupBy("sid").agg(*[v.alias(k) for k, v in m.items()])
-    totals = wd.agg(
-        m["ngoods"].alias("whole_ngoods"),
-        m["newdeals"].alias("whole_newdeals"),
-        m["_gmv_cents"].alias("whole_gmv_cents"),
-    )
+    totals = per_store.agg(*[strict_sum(c).alias(f"whole_{c.lstrip('_')}") for c in ("ngoods", "newdeals", "_gmv_cents")])
     s = attach_totals(per_store, totals)
     g = gmv()
     whole_gmv = F.col("whole_gmv_cents").cast("double") / F.lit(100.0)

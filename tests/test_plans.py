@@ -1,11 +1,11 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python UDFs, no global window per store."""
 
-import re
-
 import pytest
 from support import data_dir
 
-from shelfwatch import queries
+from shelfwatch import Period, queries
+from shelfwatch.plans import products
+from shelfwatch.sources.tables import crawl_tables
 
 
 def _plan(df) -> str:
@@ -53,18 +53,24 @@ def test_top_k_keeps_at_most_k_partners_per_key(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_folded_previous_side_is_shuffled_once(spark):
-    # With broadcasts off, as for large inputs, the join reuses the fold's hash partitioning:
-    # only the current rows move to it, and no shuffle is keyed on a NULL-safe rewrite of gid.
+def test_folded_previous_side_is_shuffled_once_and_rows_without_key_stay(spark):
+    # With broadcasts off, as for large inputs: the join on known keys reuses the fold's hash partitioning,
+    # and rows without a gid meet their one folded row by a broadcast.
     saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(queries.sku_by_status(spark, data_dir("sf0.001")))
+        plan = _plan(products.weighted_sku_delta(crawl_tables(spark, data_dir("sf0.001")).sku, Period.of("2015-07-12", "2015-07-19")))
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
-    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    assert not any("coalesce(" in k or "isnull(" in k for k in keys), keys
-    assert sum(k.startswith("_ckn0") for k in keys) == 1, keys
-    assert len(keys) == 4, keys
+    known, unknown = plan.split("BroadcastHashJoin")
+    assert known.count("Exchange hashpartitioning(gid") == 2, plan  # the current rows and the fold
+    current, folded = unknown.split("BroadcastExchange")
+    assert "Exchange" not in current and "isnull(gid" in current, plan
+    assert folded.count("Exchange hashpartitioning(gid") == 1, plan
+
+
+def test_second_ranking_reads_only_keys_with_unknown_sales(spark):
+    plan = products.sku_top_deals(crawl_tables(spark, data_dir("sf0.001")).sku, Period.of("2015-07-12", "2015-07-19"))
+    assert "LeftSemi" in _plan(plan)
