@@ -1,8 +1,8 @@
-"""Exact quantiles per group without gathering a group into one task.
+"""Exact quantiles per group without buffering a group in memory.
 
-Spark's exact ``percentile`` buffers every value of a group in one task, so
-a group holding a third of the rows would sit on one executor.  Here the
-rank of each distinct (group, value) comes from ``compare_to_points``: the
+Spark's exact ``percentile`` holds every value of a group in memory.  Here
+repeated values are folded first and the rank of each distinct (group, value)
+comes from ``compare_to_points``, whose sort can spill: the
 value covers the 0-based ranks from the number of smaller values up to that
 plus the number of equal ones.  The quantile ``p`` of ``n`` values lies at
 rank ``h = (n - 1) * p`` and is interpolated linearly between the values at
