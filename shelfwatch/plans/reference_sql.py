@@ -676,6 +676,42 @@ FROM bands b LEFT JOIN counts c ON b.band = c.band
 ORDER BY b.pos"""
 
 
+# -- price, sales and title trends ---------------------------------------------
+
+CATEGORY_PRICE_INDEX = SKU_DELTA_CTES + """,
+ratios AS (
+  SELECT tid2, CAST(price AS DOUBLE) / CAST(price_prev AS DOUBLE) AS ratio, price <> price_prev AS changed
+  FROM delta WHERE status = 'classical' AND gid IS NOT NULL AND price IS NOT NULL AND price_prev > 0)
+SELECT tid2, count(*) AS n, quantile_cont(ratio, 0.25) AS q1, quantile_cont(ratio, 0.5) AS median, quantile_cont(ratio, 0.75) AS q3,
+       count(*) FILTER (WHERE changed) AS n_changed, quantile_cont(ratio, 0.25) FILTER (WHERE changed) AS q1_changed,
+       quantile_cont(ratio, 0.5) FILTER (WHERE changed) AS median_changed, quantile_cont(ratio, 0.75) FILTER (WHERE changed) AS q3_changed
+FROM ratios GROUP BY tid2"""
+
+NEW_PRODUCT_SALES_RAMP = "WITH" + CLEAN_SKU + """,
+rows AS (SELECT * FROM sku WHERE dayofweek(date) = 0),
+weeks AS (SELECT DISTINCT date AS week FROM rows),
+latest AS (SELECT DISTINCT gid, date, sales, price FROM rows r
+           WHERE gid IS NOT NULL AND kid = (SELECT max(kid) FROM rows x WHERE x.gid = r.gid AND x.date = r.date)),
+firsts AS (SELECT gid, min(date) AS cohort FROM latest GROUP BY gid HAVING min(date) > (SELECT min(week) FROM weeks)),
+deals AS (
+  SELECT f.cohort, l.date AS week, l.price, CASE WHEN l.date = f.cohort THEN l.sales ELSE l.sales - b.sales END AS deals
+  FROM firsts f JOIN latest l ON l.gid = f.gid LEFT JOIN latest b ON b.gid = l.gid AND b.date = l.date - 7)
+SELECT c.cohort, w.week, count(d.deals) AS n_products, CAST(coalesce(sum(d.deals), 0) AS BIGINT) AS newdeals,
+       CAST(coalesce(sum(CAST(d.deals AS HUGEINT) * d.price), 0) AS DOUBLE) / 100 AS gmv
+FROM (SELECT DISTINCT cohort FROM firsts) c JOIN weeks w ON w.week >= c.cohort
+LEFT JOIN deals d ON d.cohort = c.cohort AND d.week = w.week GROUP BY c.cohort, w.week"""
+
+TITLE_TERM_TRENDS = "WITH" + CLEAN_SKU + """,
+latest AS (SELECT date, gid, arg_max({'gname': gname, 'sales': sales}, kid) AS r FROM sku
+           WHERE gid IS NOT NULL AND date IN (DATE '2015-07-12', DATE '2015-07-19') GROUP BY date, gid),
+pairs AS (SELECT date, gid, r.sales AS sales, unnest(list_distinct(list_transform(range(1, length(r.gname)), lambda i: substring(r.gname, i, 2)))) AS term
+          FROM latest),
+terms AS (SELECT * FROM pairs WHERE unicode(term[1]) BETWEEN 19968 AND 40959 AND unicode(term[2]) BETWEEN 19968 AND 40959)
+SELECT t.term, count(*) FILTER (WHERE t.date = DATE '2015-07-12') AS n_prev, count(*) FILTER (WHERE t.date = DATE '2015-07-19') AS n_cur,
+       CAST(coalesce(sum(t.sales - p.r.sales) FILTER (WHERE t.date = DATE '2015-07-19'), 0) AS BIGINT) AS newdeals
+FROM terms t LEFT JOIN latest p ON p.gid = t.gid AND p.date = DATE '2015-07-12' GROUP BY t.term"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name (the lower-case constant name)."""
     renamed = {"cleaned_sku": "clean_sku", "cleaned_shop": "clean_shop",

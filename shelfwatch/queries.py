@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.plans import (approx, categories, extract, history, models, products, quality, reconcile, report,
-                              series,
-                              shops, stores)
+                              series, shops, stores, trends)
 from shelfwatch.schemas import Period
 from shelfwatch.sources import clean, storage
 from shelfwatch.sources.raw import raw_path, read_raw
@@ -197,6 +196,18 @@ def store_size_churn(spark: SparkSession, root: str, previous=PREVIOUS, current=
     return stores.store_size_churn(crawl_tables(spark, root).sku, _period(previous, current))
 
 
+def category_price_index(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return trends.category_price_index(crawl_tables(spark, root).sku, _period(previous, current))
+
+
+def new_product_sales_ramp(spark: SparkSession, root: str) -> DataFrame:
+    return trends.new_product_sales_ramp(crawl_tables(spark, root).sku)
+
+
+def title_term_trends(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return trends.title_term_trends(crawl_tables(spark, root).sku, _period(previous, current))
+
+
 # -- history, reconciliation and approximate dashboards ------------------------
 
 def relisted_products(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
