@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,26 +11,43 @@ from shelfwatch.sources.storage import workspace
 SPACE = " \t\n\x0b\f\r"
 
 
-def use_checkpoint_folder(spark: SparkSession) -> None:
-    """Make sure there is a checkpoint folder: the session's own setting, else a temporary one for local runs."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(
-            spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-"))
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, without its lineage."""
-    use_checkpoint_folder(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        base = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+        context.setCheckpointDir(base)
     return df.checkpoint()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as compressed Parquet under the shared checkpoint folder, for larger intermediates."""
-    spark = df.sparkSession
-    use_checkpoint_folder(spark)
-    path = workspace(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return Scratch(df.sparkSession, name).store(df, name)
+
+
+class Scratch:
+    """Tables that one run of an operator writes under the shared checkpoint folder.
+
+    As a context manager it deletes them at the end, so what leaves the
+    block must be checkpointed or stored elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root = spark, workspace(spark, name)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def fresh(df: DataFrame, base: str) -> str:

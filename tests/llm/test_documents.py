@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.llm import shingle_join
 from shelfwatch.llm.common import word_count
 from shelfwatch.llm.language import fit_languages
 from shelfwatch.llm.lines import drop_repeated_lines
@@ -75,26 +76,66 @@ def test_substrings(docs, rows):
     assert Counter((r[0], r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).digest()) for r in got) == expected
 
 
-def test_shingle_groups(docs, rows):
+def shingle_groups(texts, threshold=0.9):
+    """Size of the set of three-word shingles of each text, and a number for the group that links connect it to."""
     def shingles(t):
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
         return {tuple(w[k:k + 3]) for k in range(len(w) - 2)} if len(w) > 2 else {tuple(w)} - {()}
 
-    sets = [shingles(t) for _, t in rows]
+    sets = [shingles(t) for t in texts]
     group = list(range(len(sets)))
     for a, x in enumerate(sets):
         for b, y in enumerate(sets[:a]):
-            if x and y and 100 * len(x & y) >= 90 * len(x | y):
+            if x and y and group[a] != group[b] and len(x & y) >= threshold * len(x | y) - 1e-9:
                 group = [group[b] if g == group[a] else g for g in group]
+    return [len(x) for x in sets], group
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_shingle_groups(docs, rows, exact):
+    sizes, group = shingle_groups([t for _, t in rows])
     least = {g: min((i for (i, _), h in zip(rows, group) if h == g and i is not None), default=None) for g in group}
-    expected = Counter((i, len(s), least[g]) for (i, _), s, g in zip(rows, sets, group))
-    got = similar_documents(docs, words=3, threshold=0.9).collect()
+    expected = Counter((i, n, least[g]) for (i, _), n, g in zip(rows, sizes, group))
+    got = similar_documents(docs, words=3, threshold=0.9, exact=exact).collect()
     assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got) == expected
     kept = drop_near_copies(docs, words=3, threshold=0.9)
     assert kept.columns == docs.columns
     assert kept.where("doc_id IN (0, 1, 2)").count() == 1
 
 
+@pytest.mark.parametrize("exact", [False, True])
+def test_groups_of_a_block_too_large_for_one_task(spark, monkeypatch, exact):
+    """Many near copies of one text, some linked only through others and some with nothing."""
+    monkeypatch.setattr(shingle_join, "CHUNK", 15)
+    monkeypatch.setattr(shingle_join, "PIVOTS", 2)
+    base, r, texts = words(120, 1).split(), random.Random(5), []
+    for i in range(150):
+        copy = list(base if i % 3 else texts[r.randrange(len(texts))].split()) if texts else list(base)
+        for _ in range(r.randint(0, 5)):
+            copy[r.randrange(120)] = f"edit{r.randrange(30)}"
+        texts.append(" ".join(copy))
+    _, group = shingle_groups(texts)
+    assert len(set(group)) > 10 and max(Counter(group).values()) > 30
+    got = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 0.9, exact=exact).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: group.index(g) for i, g in enumerate(group)}
+
+
+def test_a_block_twice_as_large_costs_twice_as_much(spark, monkeypatch):
+    """Near copies with too many edits to link are compared in proportion to their number."""
+    monkeypatch.setattr(shingle_join, "CHUNK", 50)
+    counts, join = [], shingle_join._tree_join
+    monkeypatch.setattr(shingle_join, "_tree_join", lambda dealt, *rest: (counts.append(dealt.count()), join(dealt, *rest))[1])
+    base, r = words(200, 1).split(), random.Random(6)
+
+    def dealt(n):
+        copies = [[w if r.random() > 0.05 else f"edit{r.random()}" for w in base] for _ in range(n)]
+        counts.clear()
+        similar_documents(spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(copies)], "doc_id long, text string"), 5, 0.8)
+        return sum(counts)
+
+    assert dealt(600) < 3 * dealt(300) + 100
+
+
 def test_mixture_reaches_its_targets(docs):
     mix = mix_sources(docs, word_count(F.col("text"))).collect()
     assert len(mix) == docs.count()
