@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,9 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
+        self.delete()
+
+    def delete(self) -> None:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -59,6 +64,12 @@ def fresh(df: DataFrame, base: str) -> str:
     return name
 
 
+def shielded(docs: DataFrame, used: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` after ``step``, which can't overwrite any but those ``used``, whatever their names."""
+    names = [c if c in used else f"column_{i}_kept" for i, c in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than white space; 0 for NULL.
 
