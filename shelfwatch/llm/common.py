@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +64,10 @@ def fresh(df: DataFrame, base: str) -> str:
     return name
 
 
-def shielded(docs: DataFrame, used: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The columns of ``docs`` after ``step``, which can't overwrite any but those ``used``, whatever their names."""
+def shielded(docs: DataFrame, used: list[str], step: Callable[[DataFrame], DataFrame], added: Sequence[str] = ()) -> DataFrame:
+    """The columns of ``docs`` after ``step``, which can't overwrite any but those ``used``, and the columns ``added`` by it."""
     names = [c if c in used else f"column_{i}_kept" for i, c in enumerate(docs.columns)]
-    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+    return step(docs.toDF(*names)).select(*names, *added).toDF(*docs.columns, *added)
 
 
 def word_count(text: Column) -> Column:

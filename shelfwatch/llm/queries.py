@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.common import word_count
+from shelfwatch.llm.fill_in_middle import fill_in_middle, restore
 from shelfwatch.llm.language import fit_languages, read_pieces
 from shelfwatch.llm.lines import drop_repeated_lines
 from shelfwatch.llm.mixing import mix_sources
 from shelfwatch.llm.near_vectors import near_vectors
 from shelfwatch.llm.packing import pack_documents
+from shelfwatch.llm.search import search_documents
 from shelfwatch.llm.shingle_join import similar_documents
 from shelfwatch.llm.substrings import remove_repeated_substrings
 from shelfwatch.llm.top_products import top_products
@@ -104,3 +106,15 @@ def substring_deduplication(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur more than once."""
     kept = remove_repeated_substrings(table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents, with digests of the example and of the text restored from it."""
+    out = fill_in_middle(table(spark, root, "documents").select("doc_id", "text"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restore(F.col("output"), F.col("form")), 256)}
+    return out.withColumns(digests).drop("text", "output")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
