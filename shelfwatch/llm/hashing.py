@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_SPACE = np.zeros(256, bool)
+_SPACE[[32, *range(9, 14)]] = True
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -58,3 +65,27 @@ def portions(starts: np.ndarray, size: int = 1 << 18):
         last = max(first + 1, int(np.searchsorted(starts, starts[first] + size, "right")) - 1)
         yield first, last
         first = last
+
+
+class Words(NamedTuple):
+    """The words of some texts, one after the other."""
+
+    hashes: np.ndarray
+    own: np.ndarray  # where each text's words start, and where the last one's end
+    data: np.ndarray  # the texts' bytes, A-Z in lower case
+    begin: np.ndarray
+    end: np.ndarray
+
+
+def words_of(data: np.ndarray, starts: np.ndarray) -> Iterator[Words]:
+    """The words (runs without white space) of the texts in a buffer, for some texts at a time."""
+    for first, last in portions(starts):
+        at = starts[first:last + 1] - starts[first]
+        part = _LOWER[data[starts[first]:starts[last]]]
+        word = ~_SPACE[part]
+        edge = np.zeros(len(part) + 1, bool)
+        edge[at] = True  # a word never runs on into the next text
+        begin = np.nonzero(word & (edge[:-1] | ~np.concatenate(([False], word[:-1]))))[0]
+        end = np.nonzero(word & (edge[1:] | ~np.concatenate((word[1:], [False]))))[0] + 1
+        hashes = mix(Prefixes(part).of(begin, end) + (end - begin).astype(np.uint64))
+        yield Words(hashes, np.searchsorted(begin, at), part, begin, end)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.common import word_count
 from shelfwatch.llm.fill_in_middle import fill_in_middle, restore
 from shelfwatch.llm.language import fit_languages, read_pieces
+from shelfwatch.llm.language_model import fit_language_model
 from shelfwatch.llm.lines import drop_repeated_lines
 from shelfwatch.llm.mixing import mix_sources
 from shelfwatch.llm.near_vectors import near_vectors
@@ -118,3 +119,11 @@ def middle_examples(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The twenty documents that match each benchmark item best."""
     return search_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document, by a model that has not seen the tenth of them that is held out to test it."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scored = fit_language_model(docs, ~held_out).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

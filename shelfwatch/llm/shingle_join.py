@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.common import Scratch, checkpoint, fresh
 from shelfwatch.llm.components import connected_components
-from shelfwatch.llm.hashing import Prefixes, mix, portions, text_buffer
+from shelfwatch.llm.hashing import mix, text_buffer, words_of
 
 ROWS = 7  # min-hashes in a band
 MISS = 1e-9  # chance that a link at the threshold shares no band
@@ -41,10 +41,6 @@ NO_ID = -(2**63)
 
 _ORDERS = np.random.default_rng(11).integers(0, 2**32, (2, 16_384), dtype=np.uint32)
 _ORDERS[1] |= 1  # odd factors only reorder
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -53,16 +49,7 @@ def shingle_sets(data: np.ndarray, starts: np.ndarray, words: int) -> Iterator[n
     A text with fewer words than a shingle has one hash for all of them, and
     one without words has none.
     """
-    for first, last in portions(starts):
-        at = starts[first:last + 1] - starts[first]
-        part = _LOWER[data[starts[first]:starts[last]]]
-        word = ~_SPACE[part]
-        edge = np.zeros(len(part) + 1, bool)
-        edge[at] = True  # a word never runs on into the next text
-        begin = np.nonzero(word & (edge[:-1] | ~np.concatenate(([False], word[:-1]))))[0]
-        end = np.nonzero(word & (edge[1:] | ~np.concatenate((word[1:], [False]))))[0] + 1
-        hashes = mix(Prefixes(part).of(begin, end) + (end - begin).astype(np.uint64))
-        own = np.searchsorted(begin, at)
+    for hashes, own, *_ in words_of(data, starts):
         shingles = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
         for j in range(words):
             shingles += mix(hashes[j:j + len(shingles)] + np.uint64(j + 1))
