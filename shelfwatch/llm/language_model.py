@@ -24,14 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.common import Scratch, stored
-from shelfwatch.llm.hashing import mix, text_buffer, words_of
+from shelfwatch.llm.common import stored
+from shelfwatch.llm.hashing import BASE, mix, text_buffer, words_of
 
 WIDTH = 32  # classes, and outputs of each class
-ROWS = 1 << 16  # of weights; features beyond the biases share them by hash
-BLOCK = 1 << 10  # rows of weights that are averaged together
-STEP = 1_024  # tokens between two updates of the weights
+ROWS = 1 << 15  # of weights; features beyond the biases share them by hash
+BLOCK = 1 << 12  # rows of weights that are averaged together
+STEP = 2_048  # tokens between two updates of the weights
 RATE = 0.1
+LARGEST = 15  # of the weights, so that no sum of them leaves the range of exp()
+COMMON = 2e-6  # share of all tokens from which every task holds a word's count; no more than 1 / COMMON words reach it
 SMOOTHING = 0.1
 END = np.uint64(1)  # the token that ends a text
 
@@ -64,16 +66,16 @@ class Tokens:
             return out
 
         word, kind = back(self.hashes, 1), [back(self.kinds.astype(np.uint64) + np.uint64(1), n) for n in (1, 2, 3)]
-        found = [word, *kind, kind[0] * np.uint64(WIDTH + 1) + kind[1]]
+        found = [word, kind[1], kind[2], kind[0] * np.uint64(WIDTH + 1) + kind[1]]
         return mix(np.stack(found) + (np.arange(len(found), dtype=np.uint64)[:, None] << np.uint64(40)))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What the counts say about frequent words and about each class."""
+    """What the counts say about common words and about each class."""
 
-    hashes: np.ndarray  # of the words with an output of their own, ascending
-    outputs: np.ndarray
+    hashes: np.ndarray  # of the common words, ascending
+    outputs: np.ndarray  # 0 for words without an output of their own
     counts: np.ndarray
     kinds: np.ndarray
     rest: np.ndarray  # smoothed number of all other tokens of each class
@@ -81,10 +83,10 @@ class Vocabulary:
     words: int
 
     def find(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in ``hashes`` and its output; output 0 has no place."""
+        """Each token's count (0 if it isn't common) and its output."""
         place = np.minimum(np.searchsorted(self.hashes, tokens.hashes), len(self.hashes) - 1)
-        known = self.hashes[place] == tokens.hashes
-        return place, np.where(known, self.outputs[place], 0)
+        common = self.hashes[place] == tokens.hashes
+        return self.counts[place] * common, self.outputs[place] * common
 
     def biases(self) -> np.ndarray:
         """Weights that give every token its share of the training text, whatever stands before it."""
@@ -92,8 +94,8 @@ class Vocabulary:
         sizes[:, 0] = self.rest
         own = self.outputs > 0
         sizes[self.kinds[own], self.outputs[own]] = self.counts[own]
-        with np.errstate(divide="ignore"):
-            return np.maximum(np.log(np.vstack((sizes.sum(axis=1), sizes))), -1e4).astype(np.float32)
+        sizes = np.vstack((sizes.sum(axis=1), sizes))
+        return np.log(np.maximum(sizes / sizes.sum(axis=1, keepdims=True), math.exp(-LARGEST))).astype(np.float32)
 
 
 def probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -101,8 +103,8 @@ def probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     out = weights[rows[0]]
     for row in rows[1:]:
         out += weights[row]
-    np.exp(out - out.max(axis=1, keepdims=True), out=out)
-    out /= out.sum(axis=1, keepdims=True)
+    np.exp(out, out=out)
+    out /= (out @ np.ones(WIDTH, np.float32))[:, None]
     return out
 
 
@@ -111,7 +113,7 @@ def weight_rows(features: np.ndarray, kinds: np.ndarray | None = None) -> np.nda
     rows = np.zeros((len(features) + 1, features.shape[1]), np.uint16)  # narrow, so that they sort fast
     if kinds is not None:
         rows[0] = kinds + 1
-        features = mix(features + (kinds + 1).astype(np.uint64))
+        features = (features + (kinds + 1).astype(np.uint64)) * np.uint64(BASE)  # spreads them enough for the upper bits
     rows[1:] = ((features >> np.uint64(32)) * np.uint64(ROWS - WIDTH - 1) >> np.uint64(32)) + np.uint64(WIDTH + 1)
     return rows
 
@@ -125,7 +127,7 @@ def descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, target:
     first = np.nonzero(np.concatenate(([True], used[1:] != used[:-1])))[0]
     gradient, used = np.add.reduceat(error[order % rows.shape[1]], first), used[first]
     squares[used] += np.einsum("ij,ij->i", gradient, gradient) / WIDTH
-    weights[used] -= gradient * (RATE / np.sqrt(squares[used] + 1e-6))[:, None]
+    weights[used] = np.clip(weights[used] - gradient * (RATE / np.sqrt(squares[used] + 1e-6))[:, None], -LARGEST, LARGEST)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -140,18 +142,21 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Give the most frequent words of each class their outputs: at most one for each place that a class has."""
+    """Give the most frequent words of each class an output each, and list the common words."""
     order = Window.partitionBy("kind").orderBy(F.desc("count"), "hash")
-    top = counts.withColumn("output", F.row_number().over(order)).where(F.col("output") < WIDTH).toPandas().astype("int64")
-    top = top.assign(hash=top["hash"].to_numpy().view(np.uint64)).sort_values("hash")
+    own = counts.withColumn("output", F.row_number().over(order)).where(F.col("output") < WIDTH)
     sizes = counts.groupBy("kind").agg(F.sum("count").alias("count"), F.count("*").alias("words")).toPandas().astype("int64")
+    common = counts.where(F.col("count") >= COMMON * int(sizes["count"].sum())).withColumn("output", F.lit(0))
+    own, common = own.toPandas().astype("int64"), common.toPandas().astype("int64")
     rest = np.zeros((2, WIDTH))
     rest[:, sizes["kind"]] = sizes[["count", "words"]].to_numpy().T
-    np.subtract.at(rest[0], top["kind"], top["count"])
-    np.subtract.at(rest[1], top["kind"], 1)
-    if top.empty:  # a word that no text has, so that look-ups need no special case
-        top.loc[0] = 0
-    return Vocabulary(top["hash"].to_numpy(np.uint64), *(top[c].to_numpy(np.int64) for c in ("output", "count", "kind")),
+    np.subtract.at(rest[0], own["kind"], own["count"])
+    np.subtract.at(rest[1], own["kind"], 1)
+    common = pd.concat((own, common)).drop_duplicates("hash")
+    common = common.assign(hash=common["hash"].to_numpy().view(np.uint64)).sort_values("hash")
+    if common.empty:  # a word that no text has, so that look-ups need no special case
+        common.loc[0] = 0
+    return Vocabulary(common["hash"].to_numpy(np.uint64), *(common[c].to_numpy(np.int64) for c in ("output", "count", "kind")),
                       rest[0] + SMOOTHING * (rest[1] + 1), int(sizes["count"].sum()), int(sizes["words"].sum()))
 
 
@@ -168,7 +173,7 @@ def train_round(docs: DataFrame, weights: np.ndarray, vocabulary: Vocabulary) ->
                 for at in range(0, len(outputs), STEP):
                     part = slice(at, at + STEP)
                     descend(weights, squares, weight_rows(features[:, part]), tokens.kinds[part])
-                    descend(weights, squares, weight_rows(features[:, part], tokens.kinds[part]), outputs[part])
+                    descend(weights, squares, weight_rows(features[:2, part], tokens.kinds[part]), outputs[part])
         moved = np.column_stack((weights - start, squares > 0)).astype(np.float32)
         for block in range(0, ROWS if squares.any() else 0, BLOCK):
             yield pa.record_batch([pa.array([block]), pa.array([moved[block:block + BLOCK].tobytes()])], ["block", "moved"])
@@ -209,34 +214,32 @@ class LanguageModel:
             for batch in batches:
                 done = 0
                 for tokens in Tokens.of(batch.column(1)):
-                    features, (place, outputs), kinds = tokens.features(), vocabulary.find(tokens), tokens.kinds
+                    features, (counts, outputs), kinds = tokens.features(), vocabulary.find(tokens), tokens.kinds
                     model = np.zeros(len(outputs))
                     for at in range(0, len(outputs), STEP):
                         part = slice(at, at + STEP)
-                        for rows, target in ((weight_rows(features[:, part]), kinds[part]), (weight_rows(features[:, part], kinds[part]), outputs[part])):
+                        for rows, target in ((weight_rows(features[:, part]), kinds[part]), (weight_rows(features[:2, part], kinds[part]), outputs[part])):
                             model[part] += np.log10(np.maximum(probabilities(weights, rows)[np.arange(len(target)), target], 1e-30))
-                    rare = outputs == 0
-                    model[rare] -= np.log10(vocabulary.rest[kinds[rare]])
-                    base = np.where(rare, 0, np.log10(vocabulary.counts[place] + SMOOTHING)) - scale
+                    rare, rest = counts == 0, outputs == 0
+                    share = np.where(rare, 0, np.log10(counts + SMOOTHING))  # that of rare words is added when their counts are known
+                    model[rest] += share[rest] - np.log10(vocabulary.rest[kinds[rest]])
                     texts, starts = len(tokens.starts) - 1, tokens.starts[:-1]
                     ends = np.concatenate(([0], np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64)))).astype(np.int32)
                     yield pa.record_batch({
                         "doc_id": batch.column(0)[done:done + texts], "n_tokens": np.diff(tokens.starts),
-                        "frequent": np.add.reduceat(~rare, starts, dtype=np.int64), "base": np.add.reduceat(base, starts),
+                        "common": np.add.reduceat(~rare, starts, dtype=np.int64), "base": np.add.reduceat(share - scale, starts),
                         "model": np.add.reduceat(model, starts), "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens.hashes[rare].view(np.int64)))})
                     done += texts
 
         kind = docs.schema[doc_id].dataType.simpleString()
         parts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-            score, f"doc_id {kind}, n_tokens long, frequent long, base double, model double, rare array<long>")
+            score, f"doc_id {kind}, n_tokens long, common long, base double, model double, rare array<long>")
         parts = stored(parts.withColumn("row", F.monotonically_increasing_id()), "text-scores")
-        rare = parts.select("row", F.explode("rare").alias("hash")).groupBy("row", "hash").agg(F.count("*").alias("n"))
-        rare = rare.join(self.counts, "hash", "left").groupBy("row").agg(
-            F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("log"),
-            F.sum(F.when(F.col("count") > 0, F.col("n"))).alias("known"))
+        rare = parts.select("row", F.explode("rare").alias("hash")).join(self.counts.select("hash", "count"), "hash", "left")
+        rare = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("log"), F.count("count").alias("known"))
         shares = F.coalesce("log", F.lit(0.0))
         return parts.join(rare, "row", "left").select(
-            "doc_id", "n_tokens", (F.col("frequent") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(self.vocabulary.tokens).cast("long").alias("train_tokens"),
+            "doc_id", "n_tokens", (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(self.vocabulary.tokens).cast("long").alias("train_tokens"),
             (F.col("base") + shares).alias("base_score"), (F.col("model") + shares).alias("score"))
 
 

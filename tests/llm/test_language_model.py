@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.llm import language_model
 from shelfwatch.llm.language_model import WIDTH, fit_language_model, probabilities, weight_rows
 
 ODD = [None, "", " \n", "New", "x", "x x x", "word " * 20_000]
@@ -29,9 +30,12 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, rare string").repartition(3)
 
 
-@pytest.fixture(scope="module")
-def model(docs):
-    return fit_language_model(docs, F.col("doc_id") % 4 != 0)
+@pytest.fixture(scope="module", params=[0.02, 2e-6])
+def model(docs, request):
+    """Once with most counts in a table, once with all of them in every task."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language_model, "COMMON", request.param)
+        return fit_language_model(docs, F.col("doc_id") % 4 != 0)
 
 
 def test_counts_and_base_scores(docs, model, texts):
@@ -55,13 +59,13 @@ def test_held_out_texts_are_likelier_than_by_counts(docs, model):
 def test_probabilities_of_all_words_add_up_to_one(spark, model):
     """All known words and a new one of each class, after the same beginning."""
     counts, v = model.counts.toPandas(), model.vocabulary
-    context = np.array([[5], [7], [9], [11], [13]], np.uint64)
+    context = np.array([[5], [7], [9], [11]], np.uint64)
     classes = probabilities(model.weights, weight_rows(context))[0]
     total = 0
     for kind in range(WIDTH):
-        within = probabilities(model.weights, weight_rows(context, np.array([kind])))[0]
+        within = probabilities(model.weights, weight_rows(context[:2], np.array([kind])))[0]
         own = v.outputs[(v.kinds == kind) & (v.outputs > 0)]
-        rest = counts[(counts["kind"] == kind) & ~counts["hash"].isin(v.hashes.view(np.int64))]["count"]
+        rest = counts[(counts["kind"] == kind) & ~counts["hash"].isin(v.hashes[v.outputs > 0].view(np.int64))]["count"]
         total += classes[kind] * (within[own].sum() + within[0] * ((rest + 0.1).sum() + 0.1) / v.rest[kind])
     assert total == pytest.approx(1, abs=1e-4)
 
