@@ -8,9 +8,11 @@ returns a summary read back from what it wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwatch.functions.aggregates import row_count
 from shelfwatch.plans.quality import invalid_dates, quarantine_summary
@@ -18,7 +20,7 @@ from shelfwatch.schemas import CLEAN_CATEGORY, CLEAN_SHOP, CLEAN_SKU, RAW_EXPORT
 from shelfwatch.sources.clean import clean_category, clean_shop, clean_sku
 from shelfwatch.sources.export import split_export
 from shelfwatch.sources.raw import read_raw, validate_layout
-from shelfwatch.sources.storage import list_partition_values, read_partitioned, write_partition, write_partitioned
+from shelfwatch.sources.storage import SNAPSHOT_PARTITIONS, list_partitions, read_partitioned, write_partition, write_partitioned
 
 # Raw table -> (clean table name, cleaner, clean schema).
 EXTRACTED = {
@@ -34,28 +36,28 @@ def snapshot_extract(spark: SparkSession, raw_root: str, out_root: str, period:
 
     The window is compared as raw integer codes, so Parquet (or a JDBC
     source) returns only those rows.  Each raw table's layout is checked
-    before anything is written.  Returns rows per table and clean date
-    written, NULL date included.
+    before anything is written.  Rows of raw dates outside the window stay as
+    earlier runs wrote them, invalid codes included; a code of the window
+    that no longer has rows is emptied.  Returns rows per table and clean
+    date of the window, NULL date included, counted in the written tables.
     """
     lo, hi = period.extract_bounds(slack_days)
     raws = {t: read_raw(spark, raw_root, t) for t in EXTRACTED}
     summaries = []
-    last = period.current + dt.timedelta(days=slack_days)
     for table, raw in raws.items():
         name, cleaner, schema = EXTRACTED[table]
         path = f"{out_root.rstrip('/')}/{name}"
-        rows = cleaner(raw.where(F.col("date").between(lo, hi)))
-        write_partitioned(rows, path)
-        found = {str(r[0]) for r in rows.select("date").distinct().collect()}
-        for day in list_partition_values(spark, path, "date"):
-            if str(period.previous) <= day <= str(last) and day not in found:  # rows of an earlier extract
-                write_partition(spark.createDataFrame([], schema), path, "date", day)
-        summaries.append(rows.groupBy("date").agg(row_count().alias("n_rows"))
+        seen = Observation()
+        rows = cleaner(raw.where(F.col("date").between(lo, hi)), code=True)
+        write_partitioned(rows.observe(seen, F.collect_set("code").alias("codes")), path, SNAPSHOT_PARTITIONS)
+        for part in list_partitions(spark, path):
+            if lo <= int(part["code"] or 0) <= hi and int(part["code"]) not in seen.get["codes"]:
+                write_partition(spark.createDataFrame([], schema), path, **part)
+        coded = T.StructType([*schema.fields, T.StructField("code", T.IntegerType())])
+        written = spark.read.schema(coded).parquet(path).where(F.col("code").between(lo, hi))
+        summaries.append(written.groupBy("date").agg(row_count().alias("n_rows"))
                          .select(F.lit(name).alias("table"), "date", "n_rows"))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out.orderBy("table", F.asc_nulls_last("date"))
+    return reduce(DataFrame.unionByName, summaries).orderBy("table", F.asc_nulls_last("date"))
 
 
 def snapshot_date_reload(spark: SparkSession, raw_sku: DataFrame, table_path: str, day) -> DataFrame:
@@ -65,7 +67,7 @@ def snapshot_date_reload(spark: SparkSession, raw_sku: DataFrame, table_path: st
     """
     d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
     rows = clean_sku(validate_layout(raw_sku, RAW_SKU, "sku_snapshot").where(F.col("date") == yyyymmdd(d)))
-    write_partition(rows, table_path, "date", d.isoformat())
+    write_partition(rows, table_path, date=d.isoformat(), code=yyyymmdd(d))
     return read_partitioned(spark, table_path, CLEAN_SKU)
 
 

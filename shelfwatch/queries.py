@@ -333,7 +333,7 @@ def snapshot_date_reload(spark: SparkSession, root: str, day=CURRENT) -> DataFra
     """Load the whole clean product table, then rebuild one date of it from the raw rows."""
     table = workspace(spark, "snapshot_date_reload") + "/sku"
     raw = read_raw(spark, root, "sku_snapshot")
-    storage.write_partitioned(clean.clean_sku(raw), table)
+    storage.write_partitioned(clean.clean_sku(raw, code=True), table, storage.SNAPSHOT_PARTITIONS)
     return extract.snapshot_date_reload(spark, raw, table, day)
 
 

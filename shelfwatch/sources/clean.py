@@ -2,7 +2,7 @@
 
 Cleaning keeps every row, repeats included, leaves text exactly as given and
 turns the integer ``yyyymmdd`` code into a calendar date (NULL when the code
-is not a real date).
+is not a real date).  With ``code`` the raw code stays, as the last column.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from shelfwatch.schemas import (
 from shelfwatch.sources.raw import validate_layout
 
 
-def _clean(raw: DataFrame, layout, columns, table, renames=None) -> DataFrame:
+def _clean(raw: DataFrame, layout, columns, table, code, renames=None) -> DataFrame:
     named = validate_layout(raw, layout, table)
     renames = renames or {}
     out = []
@@ -31,20 +31,20 @@ def _clean(raw: DataFrame, layout, columns, table, renames=None) -> DataFrame:
             out.append(parse_yyyymmdd("date").alias("date"))
         else:
             out.append(F.col(renames.get(name, name)).alias(name))
-    return named.select(*out)
+    return named.select(*out, *([F.col("date").alias("code")] if code else []))
 
 
-def clean_sku(raw: DataFrame) -> DataFrame:
+def clean_sku(raw: DataFrame, code: bool = False) -> DataFrame:
     """Product crawl rows: drop ``promotion``, parse the date, reorder columns."""
-    return _clean(raw, RAW_SKU, CLEAN_SKU_COLUMNS, "sku_snapshot")
+    return _clean(raw, RAW_SKU, CLEAN_SKU_COLUMNS, "sku_snapshot", code)
 
 
-def clean_shop(raw: DataFrame) -> DataFrame:
+def clean_shop(raw: DataFrame, code: bool = False) -> DataFrame:
     """Graded-shop crawl rows: parse the date, reorder columns; grades kept as given."""
-    return _clean(raw, RAW_SHOP, CLEAN_SHOP_COLUMNS, "shop_snapshot")
+    return _clean(raw, RAW_SHOP, CLEAN_SHOP_COLUMNS, "shop_snapshot", code)
 
 
-def clean_category(raw: DataFrame) -> DataFrame:
+def clean_category(raw: DataFrame, code: bool = False) -> DataFrame:
     """Category-tree rows: ``type1`` becomes ``tid1``, ``ext`` is dropped, date parsed."""
-    return _clean(raw, RAW_CATEGORY, CLEAN_CATEGORY_COLUMNS, "category_snapshot",
+    return _clean(raw, RAW_CATEGORY, CLEAN_CATEGORY_COLUMNS, "category_snapshot", code,
                   renames={"tid1": "type1"})

@@ -1,9 +1,11 @@
 """Date-partitioned snapshot tables and the job workspace.
 
-Clean tables are Parquet partitioned by ``date``; invalid dates land in the
-NULL-date partition.  Writers overwrite only the partitions present in the
-data (dynamic partition overwrite), so reloading one window or one date
-leaves every other date as it was and a rerun gives the same table.
+Clean snapshot tables are Parquet partitioned by ``date`` and, below it, by the
+raw date ``code``.  Invalid codes all have a NULL date but keep a partition each,
+so one window's invalid rows can be replaced without another's.  Writers overwrite
+only the partitions present in the data (dynamic partition overwrite), so reloading
+one window or one date leaves every other date as it was and a rerun gives the same
+table.
 """
 
 from __future__ import annotations
@@ -46,19 +48,29 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by=("date",)) -> None:
-    """Write ``df`` partitioned by date, replacing only the partitions it holds."""
+    """Write ``df`` partitioned by date, replacing only the partitions it holds.
+
+    Rows are first dealt by partition, in tasks of even size, so a small
+    partition gets one file and a large one as many as it fills.
+    """
+    df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
-def write_partition(df: DataFrame, path: str, column: str, value) -> None:
-    """Replace the single partition ``column=value`` of the table at ``path``.
+#: Partition columns of the clean snapshot tables, outermost first.
+SNAPSHOT_PARTITIONS = ("date", "code")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def write_partition(df: DataFrame, path: str, **values) -> None:
+    """Replace the single partition with the given ``values`` (outermost first) of the table at ``path``.
 
     The partition is rewritten even when ``df`` is empty, so a date whose
     source rows disappeared ends up empty rather than stale.
     """
-    target = f"{path.rstrip('/')}/{column}={value}"
-    df.drop(column).write.mode("overwrite").parquet(target)
+    target = "/".join([path.rstrip("/"), *(f"{c}={NULL_PARTITION if v is None else v}" for c, v in values.items())])
+    df.drop(*values).write.mode("overwrite").parquet(target)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -66,17 +78,12 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
 
 
-def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of ``column=value`` sub-folders directly under ``path`` (none if it is absent)."""
+def list_partitions(spark: SparkSession, path: str, columns=SNAPSHOT_PARTITIONS) -> list[dict[str, str | None]]:
+    """The partitions of the table at ``path``, each as its values by column (none if the table is absent)."""
     if not path_exists(spark, path):
         return []
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    prefix = f"{column}="
-    out = []
-    for status in p.getFileSystem(conf).listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            out.append(name[len(prefix):])
-    return out
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([path.rstrip("/"), *(f"{c}=*" for c in columns)]))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    parts = [status.getPath().toString().split("/")[-len(columns):] for status in found or []]
+    values = [[p.split("=", 1)[1] for p in part] for part in parts]
+    return [{c: None if v == NULL_PARTITION else v for c, v in zip(columns, row)} for row in values]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.aggregates import row_count
-from shelfwatch.sources.storage import list_partition_values
+from shelfwatch.sources.storage import list_partitions
 from shelfwatch.streaming.ingest import FILE, raw_file_stream
 
 EPOCH = "epoch"
@@ -33,7 +33,7 @@ def start_counts(spark: SparkSession, source: str, out_path: str, checkpoint: st
 
 def read_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """The most recently published counts."""
-    epochs = [int(v) for v in list_partition_values(spark, out_path, EPOCH)]
+    epochs = [int(p[EPOCH]) for p in list_partitions(spark, out_path, (EPOCH,))]
     if not epochs:
         return spark.createDataFrame([], "date_code int, n_rows bigint")
     return spark.read.parquet(f"{out_path.rstrip('/')}/{EPOCH}={max(epochs)}").select("date_code", "n_rows")

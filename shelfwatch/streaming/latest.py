@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.operators.keys import null_safe_match, prefixed
 from shelfwatch.sources.clean import clean_sku
-from shelfwatch.sources.storage import list_partition_values
+from shelfwatch.sources.storage import list_partitions
 from shelfwatch.streaming.ingest import FILE, raw_file_stream
 
 VERSION = "v"
@@ -62,7 +62,7 @@ def start_latest_state(spark: SparkSession, source: str, state_path: str, checkp
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         update = summarize(clean_sku(batch.drop(FILE)), until)
-        earlier = [int(v) for v in list_partition_values(session, state_path, VERSION) if int(v) < batch_id]
+        earlier = [int(p[VERSION]) for p in list_partitions(session, state_path, (VERSION,)) if int(p[VERSION]) < batch_id]
         if earlier:
             state = session.read.parquet(_version_path(state_path, max(earlier)))
             update = merge(state, update)
@@ -75,7 +75,7 @@ def start_latest_state(spark: SparkSession, source: str, state_path: str, checkp
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The latest state version as (gid, last_date, kid, ..., first_date, n_dates)."""
-    versions = [int(v) for v in list_partition_values(spark, state_path, VERSION)]
+    versions = [int(p[VERSION]) for p in list_partitions(spark, state_path, (VERSION,))]
     if not versions:
         raise FileNotFoundError(f"no product state under {state_path}")
     return finish(spark.read.parquet(_version_path(state_path, max(versions))))

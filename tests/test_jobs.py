@@ -15,7 +15,7 @@ from shelfwatch.schemas import CLEAN_SKU, RAW_SKU, Period
 from shelfwatch.sources.clean import clean_sku
 from shelfwatch.sources.export import split_export
 from shelfwatch.sources.raw import LayoutError, read_raw, validate_layout
-from shelfwatch.sources.storage import read_partitioned, write_partitioned
+from shelfwatch.sources.storage import SNAPSHOT_PARTITIONS, read_partitioned, write_partitioned
 from shelfwatch.sources.tables import clean_tables, crawl_tables
 
 
@@ -59,12 +59,29 @@ def test_extract_rerun_is_stable_and_keeps_other_windows(spark):
                      dt.date(2015, 8, 2), None]
 
 
+def test_extract_replaces_invalid_codes_of_its_own_window_only(spark):
+    # Made-up crawl in which both windows hold invalid codes; the raw table then loses some rows of the first window.
+    rows = [sku_row(i, i, d) for i, d in enumerate([P, 20150732, 20150732, 20150799, 20150801, 20150831, 20150832, 20150901])]
+    root, out = write_raw(spark, tempfile.mkdtemp(prefix="raw-"), sku=rows), tempfile.mkdtemp(prefix="clean-")
+    july, august = Period.of("2015-07-12", "2015-07-31"), Period.of("2015-08-01", "2015-08-29")
+    kids = lambda: sorted(r.kid for r in read_partitioned(spark, f"{out}/sku", CLEAN_SKU).collect())
+    counts = _rows(extract.snapshot_extract(spark, root, out, july, slack_days=1))
+    assert counts == [("sku", None, 3), ("sku", dt.date(2015, 7, 12), 1), ("sku", dt.date(2015, 8, 1), 1)]
+    extract.snapshot_extract(spark, root, out, august, slack_days=3)
+    assert kids() == list(range(8))
+    root = write_raw(spark, tempfile.mkdtemp(prefix="raw-"), sku=[rows[0], rows[2]])
+    again = _rows(extract.snapshot_extract(spark, root, out, july, slack_days=1))
+    assert again == [("sku", None, 1), ("sku", dt.date(2015, 7, 12), 1)]
+    assert kids() == [0, 2, 5, 6, 7]
+    assert _rows(extract.snapshot_extract(spark, root, out, july, slack_days=1)) == again and kids() == [0, 2, 5, 6, 7]
+
+
 def test_date_reload_replaces_one_date_and_is_idempotent(spark):
     sku = [sku_row(1, 1, P), sku_row(2, 2, C), sku_row(3, 3, C)]
     raw = spark.createDataFrame(sku, RAW_SKU)
     table = tempfile.mkdtemp(prefix="reload-") + "/sku"
     stale = spark.createDataFrame([sku_row(9, 9, C), sku_row(1, 1, P)], RAW_SKU)
-    write_partitioned(clean_sku(stale), table)
+    write_partitioned(clean_sku(stale, code=True), table, SNAPSHOT_PARTITIONS)
     once = _rows(extract.snapshot_date_reload(spark, raw, table, "2015-07-19"))
     twice = _rows(extract.snapshot_date_reload(spark, raw, table, "2015-07-19"))
     assert once == twice == _rows(clean_sku(raw))
