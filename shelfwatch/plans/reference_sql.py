@@ -712,6 +712,21 @@ SELECT t.term, count(*) FILTER (WHERE t.date = DATE '2015-07-12') AS n_prev, cou
 FROM terms t LEFT JOIN latest p ON p.gid = t.gid AND p.date = DATE '2015-07-12' GROUP BY t.term"""
 
 
+# -- saved history ---------------------------------------------------------------
+
+PRODUCT_HISTORY = "WITH" + CLEAN_SKU + """,
+weeks AS (SELECT DISTINCT date AS week FROM sku WHERE dayofweek(date) = 0),
+latest AS (SELECT DISTINCT gid, date, price, sid, tid2, tid3 FROM sku r
+           WHERE gid IS NOT NULL AND date IS NOT NULL AND kid = (SELECT max(kid) FROM sku x WHERE x.gid = r.gid AND x.date = r.date)),
+pairs AS (SELECT *, lag(date) OVER w AS d, lag(price) OVER w AS p, lag(sid) OVER w AS s, lag(tid2) OVER w AS t2, lag(tid3) OVER w AS t3
+          FROM latest WINDOW w AS (PARTITION BY gid ORDER BY date)),
+starts AS (SELECT *, d IS NULL OR price IS DISTINCT FROM p OR sid IS DISTINCT FROM s OR tid2 IS DISTINCT FROM t2 OR tid3 IS DISTINCT FROM t3
+                  OR EXISTS (SELECT 1 FROM weeks WHERE week > d AND week < date) AS start FROM pairs),
+numbered AS (SELECT *, sum(CAST(start AS INT)) OVER (PARTITION BY gid ORDER BY date) AS period FROM starts)
+SELECT gid, min(date) AS valid_from, max(date) AS valid_to, any_value(price) AS price, any_value(sid) AS sid, any_value(tid2) AS tid2, any_value(tid3) AS tid3
+FROM numbered GROUP BY gid, period"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name (the lower-case constant name)."""
     renamed = {"cleaned_sku": "clean_sku", "cleaned_shop": "clean_shop",

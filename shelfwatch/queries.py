@@ -10,10 +10,12 @@ comparison of 2015-07-12 with 2015-07-19.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.plans import (approx, categories, extract, history, models, products, quality, reconcile, report,
                               series, shops, stores, trends)
-from shelfwatch.schemas import Period
+from shelfwatch.plans import product_history as product_histories
+from shelfwatch.schemas import Period, yyyymmdd
 from shelfwatch.sources import clean, storage
 from shelfwatch.sources.raw import raw_path, read_raw
 from shelfwatch.sources.storage import is_folder, workspace
@@ -337,6 +339,15 @@ def snapshot_date_reload(spark: SparkSession, root: str, day=CURRENT) -> DataFra
     return extract.snapshot_date_reload(spark, raw, table, day)
 
 
+def product_history(spark: SparkSession, root: str, since=CURRENT) -> DataFrame:
+    """Save the history of what was loaded before the crawl of ``since``, then bring it up to date with the rest, late rows included."""
+    out, raw = workspace(spark, "product_history"), read_raw(spark, root, "sku_snapshot")
+    first = raw.where(F.col("date") == yyyymmdd(since)).agg(F.min("kid")).first()[0]  # kids ascend in loading order
+    earlier = F.lit(True) if first is None else F.col("kid") < first
+    product_histories.update_history(spark, clean.clean_sku(raw.where(earlier)), out)
+    return product_histories.update_history(spark, clean.clean_sku(raw.where(~earlier)), out)
+
+
 def csv_export_ingest(spark: SparkSession, root: str) -> DataFrame:
     return extract.csv_export_ingest(spark, spark.read.parquet(raw_path(root, "sku_export")),
                                      workspace(spark, "csv_export_ingest"))
