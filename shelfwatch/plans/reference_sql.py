@@ -727,6 +727,27 @@ SELECT gid, min(date) AS valid_from, max(date) AS valid_to, any_value(price) AS
 FROM numbered GROUP BY gid, period"""
 
 
+# -- text export -------------------------------------------------------------------
+
+EXPORT_RECONCILIATION = "WITH" + CLEAN_SKU + """,
+text AS (SELECT *, regexp_replace(date, '^\\s+|\\s+$', '', 'g') AS d FROM sku_export),
+export AS (
+  SELECT CASE WHEN regexp_full_match(d, '\\d{4}-\\d{2}-\\d{2}') THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE)
+              WHEN regexp_full_match(d, '\\d{4}/\\d{1,2}/\\d{1,2}') THEN CAST(try_strptime(d, '%Y/%m/%d') AS DATE)
+              WHEN regexp_full_match(d, '\\d{8}') THEN CAST(try_strptime(d, '%Y%m%d') AS DATE) END AS date,
+         TRY_CAST(replace(trim(gid), ',', '') AS BIGINT) AS gid, TRY_CAST(replace(trim(price), ',', '') AS BIGINT) AS price,
+         TRY_CAST(replace(trim(sales), ',', '') AS BIGINT) AS sales, TRY_CAST(replace(trim(likes), ',', '') AS BIGINT) AS likes,
+         TRY_CAST(replace(trim(sid), ',', '') AS BIGINT) AS sid FROM text),
+e AS (SELECT date, gid, list(DISTINCT {'v': price}) AS price, list(DISTINCT {'v': sales}) AS sales, list(DISTINCT {'v': likes}) AS likes,
+             list(DISTINCT {'v': sid}) AS sid FROM export WHERE date IS NOT NULL AND gid IS NOT NULL GROUP BY date, gid),
+c AS (SELECT date, gid, list(DISTINCT {'v': price}) AS price, list(DISTINCT {'v': sales}) AS sales, list(DISTINCT {'v': likes}) AS likes,
+             list(DISTINCT {'v': sid}) AS sid FROM sku WHERE date IS NOT NULL AND gid IS NOT NULL GROUP BY date, gid)
+SELECT coalesce(e.date, c.date) AS date, count(e.gid) AS n_export, count(c.gid) AS n_crawl, count(e.gid + c.gid) AS n_both,
+       count(*) FILTER (WHERE NOT list_has_any(e.price, c.price)) AS n_price_diff, count(*) FILTER (WHERE NOT list_has_any(e.sales, c.sales)) AS n_sales_diff,
+       count(*) FILTER (WHERE NOT list_has_any(e.likes, c.likes)) AS n_likes_diff, count(*) FILTER (WHERE NOT list_has_any(e.sid, c.sid)) AS n_sid_diff
+FROM e FULL JOIN c ON e.date = c.date AND e.gid = c.gid GROUP BY 1"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name (the lower-case constant name)."""
     renamed = {"cleaned_sku": "clean_sku", "cleaned_shop": "clean_shop",

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.plans import (approx, categories, extract, history, models, products, quality, reconcile, report,
-                              series, shops, stores, trends)
+from shelfwatch.plans import (approx, categories, extract, history, models, products, quality, reconcile, reconcile_export,
+                              report, series, shops, similar_titles, stores, trends)
 from shelfwatch.plans import product_history as product_histories
 from shelfwatch.schemas import Period, yyyymmdd
 from shelfwatch.sources import clean, storage
@@ -353,6 +353,16 @@ def csv_export_ingest(spark: SparkSession, root: str) -> DataFrame:
                                      workspace(spark, "csv_export_ingest"))
 
 
+def export_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Load the text export, then compare it with the crawl."""
+    return reconcile_export.reconcile_export(spark, csv_export_ingest(spark, root), crawl_tables(spark, root).sku.all(),
+                                             workspace(spark, "export_reconciliation"))
+
+
+def cheapest_similar_listing(spark: SparkSession, root: str, current=CURRENT) -> DataFrame:
+    return similar_titles.cheapest_similar_listing(spark, crawl_tables(spark, root).sku, current)
+
+
 def store_metrics_materialize(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT,
                               refresh=True, path=None) -> DataFrame:
     target = path or workspace(spark, "store_metrics")

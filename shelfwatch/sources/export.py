@@ -30,10 +30,11 @@ def read_export_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", hea
     """Read export CSV files as text with the declared column list.
 
     Every column is read as a string, so no value is lost to type inference.
+    A quote inside a quoted field is written twice, as spreadsheets do.
     Legacy encodings such as GBK need ``spark.sql.legacy.javaCharsets``.
     """
     return (spark.read.schema(RAW_EXPORT).option("header", header).option("encoding", encoding)
-            .option("multiLine", True).csv(path))
+            .option("multiLine", True).option("escape", "\"").csv(path))
 
 
 def _strip(c: Column) -> Column:
