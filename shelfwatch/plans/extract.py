@@ -51,7 +51,7 @@ def snapshot_extract(spark: SparkSession, raw_root: str, out_root: str, period:
         rows = cleaner(raw.where(F.col("date").between(lo, hi)), code=True)
         write_partitioned(rows.observe(seen, F.collect_set("code").alias("codes")), path, SNAPSHOT_PARTITIONS)
         for part in list_partitions(spark, path):
-            if lo <= int(part["code"] or 0) <= hi and int(part["code"]) not in seen.get["codes"]:
+            if lo <= int(part["code"] or 0) <= hi and int(part["code"]) not in seen.get.get("codes", []):
                 write_partition(spark.createDataFrame([], schema), path, **part)
         coded = T.StructType([*schema.fields, T.StructField("code", T.IntegerType())])
         written = spark.read.schema(coded).parquet(path).where(F.col("code").between(lo, hi))

@@ -250,26 +250,33 @@ def _with_names(top: DataFrame, sku: CrawlTable, period: Period) -> DataFrame:
         "gname", "type2", "type3", "sname").orderBy(*deal_order())
 
 
-def sku_top_deals(sku: CrawlTable, period: Period, k: int = TOP_K, status: str | None = None) -> DataFrame:
-    """The k delta rows with the most new deals (optionally of one status), with names."""
-    rows = top_delta_candidates(sku, period, k)
+def top_deals_by_status(sku: CrawlTable, period: Period, k: int = TOP_K) -> DataFrame:
+    """The first k delta rows of every status; the first k of all rows are among them."""
+    return top_k_per_group(top_delta_candidates(sku, period, k), "status", deal_order(), k)
+
+
+def sku_top_deals(sku: CrawlTable, period: Period, k: int = TOP_K, status: str | None = None, ranked: DataFrame | None = None) -> DataFrame:
+    """The k delta rows with the most new deals (optionally of one status), with names.
+
+    ``ranked`` is a saved :func:`top_deals_by_status`, where several reports share it.
+    """
+    rows = top_delta_candidates(sku, period, k) if ranked is None else ranked
     if status is not None:
         rows = rows.where(F.col("status") == status)
     return _with_names(top_k(rows, deal_order(), k), sku, period)
 
 
-def sku_top_classical(sku: CrawlTable, period: Period, k: int = TOP_K) -> DataFrame:
-    return sku_top_deals(sku, period, k, CLASSICAL)
+def sku_top_classical(sku: CrawlTable, period: Period, k: int = TOP_K, ranked: DataFrame | None = None) -> DataFrame:
+    return sku_top_deals(sku, period, k, CLASSICAL, ranked)
 
 
-def sku_top_new(sku: CrawlTable, period: Period, k: int = TOP_K) -> DataFrame:
-    return sku_top_deals(sku, period, k, NEW)
+def sku_top_new(sku: CrawlTable, period: Period, k: int = TOP_K, ranked: DataFrame | None = None) -> DataFrame:
+    return sku_top_deals(sku, period, k, NEW, ranked)
 
 
 def sku_top_deals_per_status(sku: CrawlTable, period: Period, k: int = TOP_K) -> DataFrame:
     """The first k delta rows of every status, ranked, in one pass."""
-    ranked = top_k_per_group(top_delta_candidates(sku, period, k), "status", deal_order(), k)
-    return ranked.select("status", "rank", "date", "gid", "newsales", "price", "newlikes")
+    return top_deals_by_status(sku, period, k).select("status", "rank", "date", "gid", "newsales", "price", "newlikes")
 
 
 def category_top_deals(sku: CrawlTable, period: Period, k: int = TOP_K) -> DataFrame:

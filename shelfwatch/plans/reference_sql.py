@@ -748,6 +748,13 @@ SELECT coalesce(e.date, c.date) AS date, count(e.gid) AS n_export, count(c.gid)
 FROM e FULL JOIN c ON e.date = c.date AND e.gid = c.gid GROUP BY 1"""
 
 
+# -- codes ---------------------------------------------------------------------------
+
+ENCODED_PRODUCTS = "WITH" + CLEAN_SKU + " SELECT kid, date, sales, likes, price, " + ", ".join(
+    f"CASE WHEN {c} IS NOT NULL THEN dense_rank() OVER (ORDER BY {c} NULLS LAST) END AS {c}_code"
+    for c in ("gid", "gname", "tid2", "tid3", "type2", "type3", "sid", "sname")) + " FROM sku"
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name (the lower-case constant name)."""
     renamed = {"cleaned_sku": "clean_sku", "cleaned_shop": "clean_shop",

@@ -4,7 +4,9 @@ Reports are computed from the clean date-partitioned tables, so each one
 reads only the two compared date partitions.  The period's weighted product
 and shop deltas, which most reports aggregate, are written once and read
 back by each of them, so the previous snapshot is folded and joined once per
-period rather than once per report; the write also cuts their lineage.  Each
+period rather than once per report; the write also cuts their lineage.  The same
+goes for the ranking of products and of shops.  Rows are counted while they are
+written.  Each
 table is written to its own folder keyed by the period, so a rerun replaces
 only that period.
 """
@@ -14,9 +16,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.aggregates import row_count
 from shelfwatch.plans import categories, products, shops, stores
 from shelfwatch.schemas import Period
 from shelfwatch.sources.storage import path_exists
@@ -29,15 +32,17 @@ class Shared:
     metrics: DataFrame
     sku_delta: DataFrame
     shop_delta: DataFrame
+    top_products: DataFrame
+    top_shops: DataFrame
 
 
 # The seventeen reports in publishing order: (name, caption, builder).
 REPORTS: list[tuple[str, str, Callable[[CrawlTables, Period, Shared], DataFrame]]] = [
     ("sku_overview", "Marketplace overview", lambda t, p, s: products.sku_overview(t.sku, p, s.sku_delta)),
-    ("sku_top_deals", "Top products by new deals", lambda t, p, s: products.sku_top_deals(t.sku, p)),
+    ("sku_top_deals", "Top products by new deals", lambda t, p, s: products.sku_top_deals(t.sku, p, ranked=s.top_products)),
     ("sku_by_status", "Products by status", lambda t, p, s: products.sku_by_status(t.sku, p, s.sku_delta)),
-    ("sku_top_classical", "Top retained products", lambda t, p, s: products.sku_top_classical(t.sku, p)),
-    ("sku_top_new", "Top new products", lambda t, p, s: products.sku_top_new(t.sku, p)),
+    ("sku_top_classical", "Top retained products", lambda t, p, s: products.sku_top_classical(t.sku, p, ranked=s.top_products)),
+    ("sku_top_new", "Top new products", lambda t, p, s: products.sku_top_new(t.sku, p, ranked=s.top_products)),
     ("sku_by_category", "Products by middle category",
      lambda t, p, s: products.sku_by_category(t.sku, p, s.sku_delta)),
     ("store_by_status", "Stores by status", lambda t, p, s: stores.store_by_status(t.sku, p, s.metrics)),
@@ -45,8 +50,8 @@ REPORTS: list[tuple[str, str, Callable[[CrawlTables, Period, Shared], DataFrame]
     ("store_abandoned_distribution", "Previous stores by status",
      lambda t, p, s: stores.store_abandoned_distribution(t.sku, p)),
     ("shop_by_status", "Graded shops by status", lambda t, p, s: shops.shop_by_status(t.shop, p, s.shop_delta)),
-    ("shop_top_classical", "Top retained graded shops", lambda t, p, s: shops.shop_top_classical(t.shop, p)),
-    ("shop_top_new", "Top new graded shops", lambda t, p, s: shops.shop_top_new(t.shop, p)),
+    ("shop_top_classical", "Top retained graded shops", lambda t, p, s: shops.shop_top_classical(t.shop, p, ranked=s.top_shops)),
+    ("shop_top_new", "Top new graded shops", lambda t, p, s: shops.shop_top_new(t.shop, p, ranked=s.top_shops)),
     ("shop_new_distribution", "Current graded shops by status",
      lambda t, p, s: shops.shop_new_distribution(t.shop, p, s.shop_delta)),
     ("shop_abandoned_distribution", "Previous graded shops by status",
@@ -92,12 +97,15 @@ def weekly_report(spark: SparkSession, tables: CrawlTables, period: Period, out_
     shop_delta = _saved(spark, shops.weighted_shop_delta(tables.shop, period),
                         _period_dir(f"{root}/shared", "weighted_shop_delta", period))
     metrics = store_metrics_materialize(spark, tables, period, f"{root}/store_metrics", wd=sku_delta)
-    shared = Shared(metrics, sku_delta, shop_delta)
+    top_products = _saved(spark, products.top_deals_by_status(tables.sku, period), _period_dir(f"{root}/shared", "top_products", period))
+    top_shops = _saved(spark, shops.top_sales_by_status(tables.shop, period), _period_dir(f"{root}/shared", "top_shops", period))
+    shared = Shared(metrics, sku_delta, shop_delta, top_products, top_shops)
     manifest = []
     for position, (name, caption, build) in enumerate(REPORTS, start=1):
         target = _period_dir(f"{root}/reports", name, period)
-        build(tables, period, shared).write.mode("overwrite").parquet(target)
-        manifest.append((position, name, caption, spark.read.parquet(target).count()))
+        written = Observation()
+        build(tables, period, shared).observe(written, row_count().alias("n_rows")).write.mode("overwrite").parquet(target)
+        manifest.append((position, name, caption, written.get.get("n_rows", 0)))  # Spark may skip the count of an empty table
     m = spark.createDataFrame(manifest, "position int, name string, caption string, n_rows bigint")
     target = _period_dir(out_root, "manifest", period)
     m.coalesce(1).write.mode("overwrite").parquet(target)

@@ -14,7 +14,7 @@ from shelfwatch.functions.bands import GRADE_BAND_LABELS, grade_band
 from shelfwatch.operators.delta import W, pair_join, weighted_delta
 from shelfwatch.operators.keys import null_safe_match, prefixed, with_keys_of
 from shelfwatch.operators.lifecycle import lifecycle
-from shelfwatch.operators.ranking import candidates_per_key, top_k
+from shelfwatch.operators.ranking import candidates_per_key, top_k, top_k_per_group
 from shelfwatch.operators.summary import IS_TOTAL, frequency_table, summary_with_total, with_whole
 from shelfwatch.schemas import CLASSICAL, NEW, PREVIOUS, STATUS_LEVELS, Period
 from shelfwatch.sources.tables import CrawlTable
@@ -176,17 +176,23 @@ def _candidates_by_sales(shop: CrawlTable, period: Period, k: int) -> DataFrame:
     return known.unionByName(unknown)
 
 
-def shop_top_by_sales(shop: CrawlTable, period: Period, status: str, k: int = TOP_K) -> DataFrame:
-    rows = _candidates_by_sales(shop, period, k).where(F.col("status") == status)
-    return top_k(rows, sales_order(), k)
+def top_sales_by_status(shop: CrawlTable, period: Period, k: int = TOP_K) -> DataFrame:
+    """The first k shop delta rows of every status by new sales."""
+    return top_k_per_group(_candidates_by_sales(shop, period, k), "status", sales_order(), k).drop("rank")
 
 
-def shop_top_classical(shop: CrawlTable, period: Period, k: int = TOP_K) -> DataFrame:
-    return shop_top_by_sales(shop, period, CLASSICAL, k)
+def shop_top_by_sales(shop: CrawlTable, period: Period, status: str, k: int = TOP_K, ranked: DataFrame | None = None) -> DataFrame:
+    """The k delta rows of one status with the most new sales, from a saved :func:`top_sales_by_status` if given."""
+    rows = _candidates_by_sales(shop, period, k) if ranked is None else ranked
+    return top_k(rows.where(F.col("status") == status), sales_order(), k)
 
 
-def shop_top_new(shop: CrawlTable, period: Period, k: int = TOP_K) -> DataFrame:
-    return shop_top_by_sales(shop, period, NEW, k)
+def shop_top_classical(shop: CrawlTable, period: Period, k: int = TOP_K, ranked: DataFrame | None = None) -> DataFrame:
+    return shop_top_by_sales(shop, period, CLASSICAL, k, ranked)
+
+
+def shop_top_new(shop: CrawlTable, period: Period, k: int = TOP_K, ranked: DataFrame | None = None) -> DataFrame:
+    return shop_top_by_sales(shop, period, NEW, k, ranked)
 
 
 def shop_top_grade(shop: CrawlTable, period: Period, k: int = TOP_K) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import levels
 from shelfwatch.plans import (approx, categories, extract, history, models, products, quality, reconcile, reconcile_export,
                               report, series, shops, similar_titles, stores, trends)
 from shelfwatch.plans import product_history as product_histories
@@ -363,6 +364,13 @@ def cheapest_similar_listing(spark: SparkSession, root: str, current=CURRENT) ->
     return similar_titles.cheapest_similar_listing(spark, crawl_tables(spark, root).sku, current)
 
 
+def encoded_products(spark: SparkSession, root: str) -> DataFrame:
+    """Clean product rows with ids and texts as codes; the dictionaries are saved."""
+    columns, rows = ["gid", "gname", "tid2", "tid3", "type2", "type3", "sid", "sname"], clean_sku(spark, root)
+    coded = levels.encode(rows, levels.save_levels(rows, columns, workspace(spark, "encoded_products")), columns)
+    return coded.select("kid", "date", "sales", "likes", "price", *[f"{c}_code" for c in columns])
+
+
 def store_metrics_materialize(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT,
                               refresh=True, path=None) -> DataFrame:
     target = path or workspace(spark, "store_metrics")
