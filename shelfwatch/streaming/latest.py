@@ -1,10 +1,10 @@
-"""The latest crawled row per product, merged from a stream of crawl files.
+"""The latest crawled row per product, kept by a stream of crawl files.
 
-State is a keyed table, one row per gid, written as a new version per
-micro-batch (copy on write): version N merges batch N into version N-1, so
-a replayed batch recomputes the same version.  Merging is commutative
-(largest (date, kid), earliest date, union of dates), so the final table
-does not depend on arrival order.
+Spark's state store holds what is known of each product.  A micro-batch reads and
+changes only the products that it has rows of, and writes just these, under its own
+batch number.  So a replayed batch replaces what it wrote before, and the newest
+batch with a product has its current state.  Largest (date, kid), earliest date and
+set of dates don't depend on the order of arrival.
 """
 
 from __future__ import annotations
@@ -15,79 +15,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwatch.operators.keys import null_safe_match, prefixed
 from shelfwatch.sources.clean import clean_sku
 from shelfwatch.sources.storage import list_partitions
 from shelfwatch.streaming.ingest import FILE, raw_file_stream
 
-VERSION = "v"
-STATE_COLUMNS = ["gid", "_last", "first_date", "_dates"]
-OUTPUT_COLUMNS = ["gid", "last_date", "kid", "sales", "likes", "price", "sid", "tid2", "tid3",
-                  "first_date", "n_dates"]
+BATCH = "batch"
+CARRIED = ["kid", "sales", "likes", "price", "sid", "tid2", "tid3"]
+OUTPUT_COLUMNS = ["gid", "last_date", *CARRIED, "first_date", "n_dates"]
 
 
-def summarize(clean_rows: DataFrame, until) -> DataFrame:
-    """Per gid: the row with the largest (date, kid), the first date and the set of dates.
+def latest_rows(clean_rows: DataFrame, until) -> DataFrame:
+    """Per gid (NULL being one): the row with the largest (date, kid), the first date and the number of dates.
 
-    The set of dates per product is bounded by the number of crawl dates.
+    Works on a stream as on a table.  The set of dates per product is bounded
+    by the number of crawl dates.
     """
     rows = clean_rows.where(F.col("date").isNotNull() & (F.col("date") <= F.lit(until).cast("date")))
-    last = F.struct("date", "kid", "sales", "likes", "price", "sid", "tid2", "tid3")
-    return rows.groupBy("gid").agg(F.max(last).alias("_last"), F.min("date").alias("first_date"),
-                                   F.array_sort(F.collect_set("date")).alias("_dates"))
-
-
-def merge(state: DataFrame, update: DataFrame) -> DataFrame:
-    """Combine two per-gid summaries; both hold one row per gid (NULL one key)."""
-    u = prefixed(update, STATE_COLUMNS, "_u_")
-    j = state.join(u, null_safe_match(state, u, ["gid"], "_u_"), "full_outer")
-    return j.select(
-        F.coalesce(state["gid"], F.col("_u_gid")).alias("gid"),
-        F.greatest(state["_last"], F.col("_u__last")).alias("_last"),
-        F.least(state["first_date"], F.col("_u_first_date")).alias("first_date"),
-        F.array_sort(F.array_union(F.coalesce(state["_dates"], F.array().cast("array<date>")),
-                                   F.coalesce(F.col("_u__dates"), F.array().cast("array<date>")))).alias("_dates"),
-    )
-
-
-def _version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/{VERSION}={version}"
+    per = rows.groupBy("gid").agg(F.max(F.struct("date", *CARRIED)).alias("last"), F.min("date").alias("first_date"),
+                                  F.size(F.collect_set("date")).cast("long").alias("n_dates"))
+    return per.select("gid", F.col("last.date").alias("last_date"), *[F.col(f"last.{c}").alias(c) for c in CARRIED], "first_date", "n_dates")
 
 
 def start_latest_state(spark: SparkSession, source: str, state_path: str, checkpoint: str, until,
                        glob: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Upsert each micro-batch of crawl rows into the per-product state table."""
+    """Bring the product state up to date with each micro-batch of crawl rows.
+
+    The state itself lies in ``checkpoint``, from which a restart goes on.
+    """
     until = until if isinstance(until, dt.date) else dt.date.fromisoformat(str(until))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        update = summarize(clean_sku(batch.drop(FILE)), until)
-        earlier = [int(p[VERSION]) for p in list_partitions(session, state_path, (VERSION,)) if int(p[VERSION]) < batch_id]
-        if earlier:
-            state = session.read.parquet(_version_path(state_path, max(earlier)))
-            update = merge(state, update)
-        update.write.mode("overwrite").parquet(_version_path(state_path, batch_id))
+    def save(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{state_path.rstrip('/')}/{BATCH}={batch_id}")
 
     stream = raw_file_stream(spark, source, glob, max_files_per_trigger)
-    return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return (latest_rows(clean_sku(stream.drop(FILE)), until).writeStream.outputMode("update").foreachBatch(save)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The latest state version as (gid, last_date, kid, ..., first_date, n_dates)."""
-    versions = [int(p[VERSION]) for p in list_partitions(spark, state_path, (VERSION,))]
-    if not versions:
+    """The current state of each product: its row in the newest batch that has one."""
+    if not list_partitions(spark, state_path, (BATCH,)):
         raise FileNotFoundError(f"no product state under {state_path}")
-    return finish(spark.read.parquet(_version_path(state_path, max(versions))))
-
-
-def finish(state: DataFrame) -> DataFrame:
-    return state.select(
-        "gid", F.col("_last.date").alias("last_date"), *[F.col(f"_last.{c}").alias(c) for c in
-                                                        ("kid", "sales", "likes", "price", "sid", "tid2", "tid3")],
-        "first_date", F.size("_dates").cast("long").alias("n_dates"))
-
-
-def latest_product_state_batch(clean_rows: DataFrame, until) -> DataFrame:
-    """The same table computed in one batch pass over clean rows."""
-    return finish(summarize(clean_rows, until))
+    changes = spark.read.parquet(state_path)
+    current = changes.groupBy("gid").agg(F.max_by(F.struct(*OUTPUT_COLUMNS[1:]), BATCH).alias("row"))
+    return current.select("gid", "row.*")

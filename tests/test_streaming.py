@@ -2,13 +2,14 @@
 
 import tempfile
 
+from fixtures import sku_row
 from pyspark.sql import functions as F
 
 from shelfwatch.schemas import RAW_SKU
 from shelfwatch.sources.clean import clean_sku
 from shelfwatch.sources.raw import read_raw
 from shelfwatch.streaming import counts, ingest, latest
-from shelfwatch.streaming.latest import latest_product_state_batch
+from shelfwatch.streaming.latest import BATCH, latest_rows
 
 
 def _split(spark, raw, folder, parts, column="date"):
@@ -64,4 +65,16 @@ def test_latest_state_is_independent_of_arrival_order(spark, sf0001):
         latest.start_latest_state(spark, src, f"{out}/s", f"{out}/ckpt", "2015-07-19", glob="*.parquet"
                                   ).awaitTermination()
         results.append(_bag(latest.read_state(spark, f"{out}/s")))
-    assert results[0] == results[1] == _bag(latest_product_state_batch(clean_sku(raw), "2015-07-19"))
+    assert results[0] == results[1] == _bag(latest_rows(clean_sku(raw), "2015-07-19"))
+
+
+def test_a_batch_writes_only_the_products_it_changes(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    for name, rows in (("a", [sku_row(i, i, 20150712) for i in range(50)]), ("b", [sku_row(90, 7, 20150719, price=5), sku_row(91, 8, 20150705), sku_row(92, 9, 20150732)])):
+        spark.createDataFrame(rows, RAW_SKU).coalesce(1).write.parquet(f"{src}/{name}")
+        latest.start_latest_state(spark, src, f"{out}/s", f"{out}/ckpt", "2015-07-19", glob="*.parquet").awaitTermination()
+    sizes = {r[BATCH]: r["count"] for r in spark.read.parquet(f"{out}/s").groupBy(BATCH).count().collect()}
+    assert sizes == {0: 50, 1: 2}
+    state = {r.gid: (str(r.last_date), r.kid, r.price, str(r.first_date), r.n_dates) for r in latest.read_state(spark, f"{out}/s").collect()}
+    assert len(state) == 50 and state[6] == ("2015-07-12", 6, 100, "2015-07-12", 1)
+    assert state[7] == ("2015-07-19", 90, 5, "2015-07-12", 2) and state[8] == ("2015-07-12", 8, 100, "2015-07-05", 2)
