@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch import queries
 from shelfwatch.plans import extract, report
 from shelfwatch.schemas import Period
+from shelfwatch.sources.buckets import bucket_snapshots
 from shelfwatch.sources.tables import clean_tables
 
 
@@ -46,6 +47,8 @@ def main(argv=None) -> None:
         p.add_argument("--out", required=True)
         p.add_argument("--previous", default=queries.PREVIOUS)
         p.add_argument("--current", default=queries.CURRENT)
+        if name == "report":
+            p.add_argument("--buckets", type=int, help="first copy both snapshots into this many buckets by id, which saves later shuffles")
     args = parser.parse_args(argv)
     spark = _session()
     period = Period.of(args.previous, args.current)
@@ -54,6 +57,8 @@ def main(argv=None) -> None:
     elif args.command == "report":
         root = args.clean.rstrip("/")
         tables = clean_tables(spark, f"{root}/sku", f"{root}/shop", f"{root}/category")
+        if args.buckets:
+            tables = bucket_snapshots(spark, tables, period, f"{args.out.rstrip('/')}/buckets", args.buckets)
         _print(report.weekly_report(spark, tables, period, args.out))
     else:
         fn = getattr(queries, args.name)
