@@ -8,20 +8,19 @@ labelled documents learns the piece probabilities.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.common import checkpoint, fresh
 
-WORD = re.compile(r"[^\W\d_]+")
-LONGEST = 24  # letters scored at once; longer words are cut into parts of this length
-PIECE = 8  # letters of the longest piece used
+WORD = regex.compile(r"\p{L}+")
+DIRECT = 40  # letters; products of probabilities of longer words may be too small for a number, so their logarithms are used
 TEXTS = 500  # scored together
 
 
@@ -31,80 +30,105 @@ def read_pieces(model_file: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = {model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= PIECE and WORD.fullmatch(p))
+    return sorted(p for p in pieces if WORD.fullmatch(p))
 
 
 def letters(text: str | None) -> list[str]:
-    """The lower-case words of a text, in parts of at most ``LONGEST`` letters."""
-    words = WORD.findall((text or "").lower())
-    if any(len(w) > LONGEST for w in words):
-        words = [w[i:i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
-    return words
+    """The lower-case words of a text."""
+    return WORD.findall((text or "").lower())
 
 
 class Pieces:
     """Finds pieces in many words at once.  The number after the last piece stands for any other single letter."""
 
     def __init__(self, pieces: list[str]):
-        codes = np.array(pieces, f"U{PIECE}").view(np.uint32).reshape(len(pieces), PIECE)
         lengths = np.array([len(p) for p in pieces])
+        self.longest, self.n = int(lengths.max()), len(pieces)
+        codes = np.array(pieces, f"U{self.longest}").view(np.uint32).reshape(len(pieces), self.longest)
         hashes = np.zeros(len(pieces), np.uint64)
-        for i in range(PIECE):
+        for i in range(self.longest):
             hashes = np.where(lengths > i, self._next(hashes, codes[:, i]), hashes)
         self.order = np.argsort(hashes)
-        self.hashes, self.n = hashes[self.order], len(pieces)
+        self.hashes = hashes[self.order]
 
     @staticmethod
     def _next(h: np.ndarray, code: np.ndarray) -> np.ndarray:
         return (h + code.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
 
-    def arcs(self, codes: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
-        """``first, end, piece`` for every span of equally long words; a span that is no piece has number ``n + 1``."""
+    def find(self, codes: np.ndarray) -> list[np.ndarray]:
+        """For each length of a span, from 1 on, the piece at each start in equally long words; no piece has number ``n + 1``."""
         size, out = codes.shape[1], []
         h = np.zeros(codes.shape, np.uint64)
-        for length in range(1, min(PIECE, size) + 1):
+        for length in range(1, min(self.longest, size) + 1):
             h = self._next(h[:, :size - length + 1], codes[:, length - 1:])
             at = np.minimum(np.searchsorted(self.hashes, h), self.n - 1)
-            piece = np.where(self.hashes[at] == h, self.order[at], self.n if length == 1 else self.n + 1)
-            out += [(i, i + length, piece[:, i]) for i in range(size - length + 1)]
-        return sorted(out, key=lambda arc: (arc[1], arc[0]))
+            out.append(np.where(self.hashes[at] == h, self.order[at], self.n if length == 1 else self.n + 1))
+        return out
 
 
-def by_length(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def arcs(found: list[np.ndarray], back: bool = False) -> Iterator[tuple[int, int, np.ndarray]]:
+    """``first, end, piece`` for every span, by its end; ``back`` turns the order round."""
+    size = found[0].shape[1]
+    for end in range(size, 0, -1) if back else range(1, size + 1):
+        for length in range(1, min(len(found), end) + 1):
+            yield end - length, end, found[length - 1][:, end - length]
+
+
+def by_length(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers and letter codes of the words of each length."""
-    lengths = np.char.str_len(words)
-    codes = words.astype(f"U{LONGEST}").view(np.uint32).reshape(len(words), LONGEST)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
     for size in np.unique(lengths):
         rows = np.nonzero(lengths == size)[0]
-        yield rows, codes[rows, :size]
+        yield rows, np.array([words[i] for i in rows], f"U{size}").view(np.uint32).reshape(len(rows), size)
 
 
-def forward(arcs, size: int, p: np.ndarray, n: int) -> np.ndarray:
+def forward(found: list[np.ndarray], p: np.ndarray) -> np.ndarray:
     """The summed probability of all segmentations of each prefix, per language: prefix length x word x language."""
-    alpha = np.zeros((size + 1, n, p.shape[1]))
+    alpha = np.zeros((found[0].shape[1] + 1, len(found[0]), p.shape[1]))
     alpha[0] = 1
-    for first, end, piece in arcs:
+    for first, end, piece in arcs(found):
         alpha[end] += alpha[first] * p[piece]
     return alpha
 
 
-def word_scores(words: np.ndarray, pieces: Pieces, p: np.ndarray) -> np.ndarray:
+def log_sums(found: list[np.ndarray], log_p: np.ndarray, back: bool = False) -> np.ndarray:
+    """As :func:`forward`, in logarithms; ``back`` sums over the segmentations of what follows each prefix instead."""
+    sums = np.full((found[0].shape[1] + 1, len(found[0]), log_p.shape[1]), -np.inf)
+    sums[-1 if back else 0] = 0
+    for first, end, piece in arcs(found, back):
+        source, target = (end, first) if back else (first, end)
+        sums[target] = np.logaddexp(sums[target], sums[source] + log_p[piece])
+    return sums
+
+
+def logarithm(p: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log(p)
+
+
+def word_scores(words: Sequence[str], pieces: Pieces, p: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language."""
-    out = np.zeros((len(words), p.shape[1]))
+    out, log_p = np.zeros((len(words), p.shape[1])), logarithm(p)
     for rows, codes in by_length(words):
-        out[rows] = np.log(forward(pieces.arcs(codes), codes.shape[1], p, len(rows))[-1])
+        found = pieces.find(codes)
+        out[rows] = np.log(forward(found, p)[-1]) if codes.shape[1] <= DIRECT else log_sums(found, log_p)[-1]
     return out
 
 
-def expected_counts(words: np.ndarray, times: np.ndarray, pieces: Pieces, p: np.ndarray) -> np.ndarray:
+def expected_counts(words: Sequence[str], times: np.ndarray, pieces: Pieces, p: np.ndarray) -> np.ndarray:
     """How often each piece is expected in the words of one language, over all segmentations."""
-    counts = np.zeros(pieces.n + 2)
+    counts, log_p = np.zeros(pieces.n + 2), logarithm(p)
     for rows, codes in by_length(words):
-        arcs, size = pieces.arcs(codes), codes.shape[1]
-        alpha = forward(arcs, size, p[:, None], len(rows))[:, :, 0]
+        found, size = pieces.find(codes), codes.shape[1]
+        if size > DIRECT:
+            before, after = (log_sums(found, log_p[:, None], back)[:, :, 0] for back in (False, True))
+            for first, end, piece in arcs(found):
+                counts += np.bincount(piece, times[rows] * np.exp(before[first] + log_p[piece] + after[end] - before[size]), len(counts))
+            continue
+        alpha = forward(found, p[:, None])[:, :, 0]
         beta = np.zeros((size + 1, len(rows)))
         beta[size] = times[rows] / alpha[size]
-        for first, end, piece in reversed(arcs):
+        for first, end, piece in arcs(found, back=True):
             step = p[piece] * beta[end]
             beta[first] += step
             counts += np.bincount(piece, alpha[first] * step, len(counts))
@@ -146,7 +170,7 @@ def guess_languages(texts, languages: list[str], pieces: Pieces, p: np.ndarray)
     if not starts[-1]:
         return [("und", 0.0)] * len(words)
     code, distinct = pd.factorize(np.array([w for ws in words for w in ws], object))
-    totals = np.vstack([np.zeros(len(languages)), np.cumsum(word_scores(distinct.astype(str), pieces, p)[code], axis=0)])
+    totals = np.vstack([np.zeros(len(languages)), np.cumsum(word_scores(distinct, pieces, p)[code], axis=0)])
     totals = totals[starts[1:]] - totals[starts[:-1]]
     share = np.exp(totals - totals.max(axis=1, keepdims=True))
     share /= share.sum(axis=1, keepdims=True)
@@ -184,7 +208,7 @@ def fit_languages(docs: DataFrame, allowed: Column, pieces: list[str], max_rows:
             for batch in batches:
                 for language, part in batch.groupby("lang"):
                     k = languages.index(language)
-                    found[:, k] += expected_counts(part["word"].to_numpy(str), part["n"].to_numpy(float), finder, p[:, k])
+                    found[:, k] += expected_counts(part["word"].to_numpy(), part["n"].to_numpy(float), finder, p[:, k])
             piece, k = np.nonzero(found)
             yield pd.DataFrame({"piece": piece, "k": k, "n": found[piece, k]})
 

@@ -87,12 +87,16 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Language of every document, learned without the third of the documents that is held out to test it.
 
-    ``vocabulary`` is a sentencepiece model file; by default the one in the
-    folder that the environment variable TOKENIZER_DIR names.
+    ``vocabulary`` is a sentencepiece model file, by default
+    ``piece_bpe_32k.model`` in the folder that the environment variable
+    TOKENIZER_DIR names.  Any public model with pieces of the languages will do.
     """
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not vocabulary and not folder:
+        raise ValueError("name a sentencepiece model file, or set TOKENIZER_DIR to the folder that holds piece_bpe_32k.model")
     docs = table(spark, root, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    pieces = read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces = read_pieces(vocabulary or os.path.join(folder, "piece_bpe_32k.model"))
     model = fit_languages(docs, ~held_out, pieces)
     return model.predict(docs.select("doc_id", "text")).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

@@ -39,7 +39,7 @@ class BallTree:
         k = 0
         while k < len(self.nodes):
             first, last, _ = self.nodes[k]
-            if last - first > LEAF:
+            if last - first > LEAF and points.shape[1]:  # vectors without components are all alike
                 own = self.order[first:last]
                 spread = points[own]
                 middle = (last - first) // 2

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import shingle_join
+from shelfwatch.llm import language, shingle_join
 from shelfwatch.llm.common import word_count
 from shelfwatch.llm.language import fit_languages
 from shelfwatch.llm.lines import drop_repeated_lines
@@ -168,11 +168,32 @@ def test_toxicity_finds_held_out_insults(spark):
 
 def test_language_of_held_out_texts(spark):
     data = spark.createDataFrame([(i, words(30, i, "abcde" if i % 2 else "defgh"), "one" if i % 2 else "two") for i in range(100)]
-                                 + [(100, None, None), (101, "12 !", "one")], "doc_id long, text string, lang string")
+                                 + [(100, None, None), (101, "12 ½ ² !", "one"), (102, "abcde" * 2000, None)], "doc_id long, text string, lang string")
     model = fit_languages(data, F.col("doc_id") < 60, ["a", "ab", "b", "d", "de", "e", "gh", "h"])
     found = {r["doc_id"]: r["lang_pred"] for r in model.predict(data).collect()}
     assert all(found[i] == ("one" if i % 2 else "two") for i in range(60, 100))
-    assert found[100] == found[101] == "und"
+    assert found[100] == found[101] == "und" and found[102] == "one"
+
+
+def test_words_are_summed_over_all_segmentations():
+    """Against listing them, for short words and, in logarithms, for one of more than 40 letters."""
+    vocabulary, p = ["a", "ab", "abc", "b", "bcab"], np.array([[0.1], [0.2], [0.05], [0.15], [0.3], [0.2], [0]])
+
+    def segmentations(word):
+        return [[]] if not word else [[word[:k], *rest] for k in range(1, 5) if k <= len(word) and (word[:k] in vocabulary or k == 1)
+                                      for rest in segmentations(word[k:])]
+
+    number = lambda piece: vocabulary.index(piece) if piece in vocabulary else 5
+    words = ["a", "abcab", "xabcabb", "zz", "abc" * 4 + "x" * 30]
+    every = [[(s, np.prod([p[number(x), 0] for x in s])) for s in segmentations(w)] for w in words]
+    totals = np.array([sum(q for _, q in e) for e in every])
+    assert np.allclose(language.word_scores(words, language.Pieces(vocabulary), p)[:, 0], np.log(totals))
+    times, expected = np.array([1.0, 2, 3, 4, 5]), np.zeros(6)
+    for e, total, n in zip(every, totals, times):
+        for s, q in e:
+            np.add.at(expected, [number(x) for x in s], n * q / total)
+    assert np.allclose(language.expected_counts(words, times, language.Pieces(vocabulary), p[:, 0]), expected)
+    assert language.letters("½ ² ① 12 _ Ünï") == ["ünï"]
 
 
 def test_empty_tables(docs):

@@ -43,6 +43,12 @@ def test_top_products_in_several_shards(spark):
     assert top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_many_vectors_without_components(spark):
+    table = spark.createDataFrame([(i, []) for i in range(300)] + [(900, [1.0])], "vec_id long, embedding array<double>")
+    found = top_products(table, F.col("vec_id") == 2).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(i, 0) for i in (0, 1, 3, 4, 5)]
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://A.shop.example/bad/1?x", "https://shop.example/good/2#y", "http://shop.example/good", None, "no scheme", "ftp://other.example"]
     urls += [f"http://shop.example/bad/{i}" for i in range(20)] + [f"http://new.example/bad/{i}" for i in range(20)]
