@@ -2,8 +2,8 @@
 
 Each host has a tree of path segments.  A segment that few of its siblings'
 pages share (a number, an id, a title) becomes the wildcard ``*``, so paths turn
-into templates such as ``/en/*``.  Sibling branches whose labelled pages are
-blocked at about the same rate are judged together.
+into templates such as ``/en/*``.  Sibling branches are judged together unless a test
+on their labelled pages tells their rates of blocked ones apart.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.common import checkpoint
 from shelfwatch.llm.lines import LOWER, UPPER
 
-DEPTH = 4  # segments in a template; deeper ones share its last wildcard
 STRENGTH = 5.0  # labelled pages that the prior is worth
-BANDS = 5  # of block rates whose branches count as similar
+DIFFERENT = 1.96  # standard errors between the rates of two branches that are kept apart
 
 #: Everything before the first "://", then the host, then the path.
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -41,11 +40,14 @@ def with_templates(pages: DataFrame, host: str, path: str, min_share: float = 0.
     """Add ``template``: the path with wildcards for variable segments.
 
     From the root down, a segment keeps its name if it has ``min_pages`` pages
-    and ``min_share`` of those below the same parent on the same host.
+    and ``min_share`` of those below the same parent on the same host.  The
+    tree grows as deep as paths go.  Where a branch has too few pages for any
+    segment below it to keep its name, all of these are wildcards at once.
     """
     parts, total = "parts", "total"
     rows = pages.withColumn(parts, F.split(F.regexp_replace(F.col(path), "^/|/$", ""), "/", -1)).withColumn("template", F.lit(""))
-    for level in range(DEPTH):
+    level, grows = 0, True
+    while grows:
         segment = F.get(F.col(parts), F.lit(level))
         rows = rows.withColumn("segment", F.coalesce(segment, F.lit("")))
         counts = rows.groupBy(host, "template", "segment").agg(F.count("*").alias("n"))
@@ -55,7 +57,37 @@ def with_templates(pages: DataFrame, host: str, path: str, min_share: float = 0.
         rows = rows.join(named, [host, "template", "segment"], "left")
         step = F.when(F.size(parts) <= level, "").otherwise(F.concat(F.lit("/"), F.when(F.col("named"), F.col("segment")).otherwise("*")))
         rows = checkpoint(rows.withColumn("template", F.concat("template", step)).drop("segment", "named"))
-    return rows.drop(parts)
+        level += 1
+        deeper = rows.where(F.size(parts) > level).groupBy(host, "template").agg(F.count("*").alias("n"))
+        grows = not deeper.where(F.col("n") >= min_pages).isEmpty()
+    rest = F.repeat(F.lit("/*"), F.greatest(F.size(parts) - level, F.lit(0)))
+    return rows.withColumn("template", F.concat("template", rest)).drop(parts)
+
+
+def merge_siblings(branches: DataFrame) -> DataFrame:
+    """Number the groups of similar branches of each ``host`` and ``parent`` in a column ``group``.
+
+    ``branches`` has the columns ``template``, ``rate`` and ``labelled``.  In
+    the order of their rates, a branch joins the group before it unless it
+    differs significantly from all of that group together.  A parent has few
+    branches, since each needs a share of its pages.
+    """
+    start = F.struct(F.array().cast("array<struct<template:string,group:int>>").alias("members"), F.lit(0.0).alias("rate"),
+                     F.lit(0.0).alias("size"), F.lit(0).alias("group"))
+
+    def add(so_far: Column, branch: Column) -> Column:
+        size = so_far["size"] + branch["size"]
+        pooled = (so_far["rate"] * so_far["size"] + branch["rate"] * branch["size"]) / size
+        error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), so_far["size"]) + 1 / branch["size"]))
+        apart = F.coalesce(branch["rate"] - so_far["rate"] > DIFFERENT * error, F.lit(False))
+        group = so_far["group"] + apart.cast("int")
+        members = F.concat(so_far["members"], F.array(F.struct(branch["template"].alias("template"), group.alias("group"))))
+        return F.struct(members.alias("members"), F.when(apart, branch["rate"]).otherwise(pooled).alias("rate"),
+                        F.when(apart, branch["size"]).otherwise(size).alias("size"), group.alias("group"))
+
+    ordered = F.array_sort(F.collect_list(F.struct("rate", "template", (F.col("labelled") + STRENGTH).alias("size"))))
+    groups = branches.groupBy("host", "parent").agg(ordered.alias("all")).select("host", F.inline(F.aggregate("all", start, add)["members"]))
+    return branches.join(groups, ["host", "template"])
 
 
 def judge_urls(pages: DataFrame, allow: list[str], block: list[str], limit: float = 0.5, page_id: str = "page_id",
@@ -85,11 +117,11 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], limit: floa
     shared = (branches.groupBy("template").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
               .select("template", smooth(F.lit(overall)).alias("prior")))
     branches = branches.join(shared, "template").withColumn("rate", smooth(F.col("prior")))
-    branches = branches.withColumns({"parent": F.regexp_replace("template", "/[^/]*$", ""), "band": F.floor(F.col("rate") * BANDS)})
-    merged = (branches.groupBy("host", "parent", "band")
+    branches = merge_siblings(branches.withColumn("parent", F.regexp_replace("template", "/[^/]*$", "")))
+    merged = (branches.groupBy("host", "parent", "group")
               .agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"), F.avg("prior").alias("prior"))
-              .select("host", "parent", "band", smooth(F.col("prior")).alias("purity")))
-    judged = branches.join(merged, ["host", "parent", "band"]).select("host", "template", "purity")
+              .select("host", "parent", "group", smooth(F.col("prior")).alias("purity")))
+    judged = branches.join(merged, ["host", "parent", "group"]).select("host", "template", "purity")
     decided = F.when(F.col("label") == 1, "block").when(F.col("label") == 0, "allow").when(F.col("purity") >= limit, "block").otherwise("allow")
     return (rows.join(judged, ["host", "template"], "left")
             .select("page_id", "host", "path", "rule", decided.alias("verdict"), "template", "purity"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.near_vectors import near_vectors
 from shelfwatch.llm.top_products import top_products
-from shelfwatch.llm.url_templates import judge_urls
+from shelfwatch.llm.url_templates import judge_urls, merge_siblings, with_templates
 
 ODD = [(900, None), (901, []), (902, [0.0] * 8), (903, [float("nan")] + [1.0] * 7), (904, [None] + [1.0] * 7), (None, [1.0] * 8)]
 
@@ -49,6 +49,20 @@ def test_many_vectors_without_components(spark):
     assert [(r["vec_id"], r["score"]) for r in found] == [(i, 0) for i in (0, 1, 3, 4, 5)]
 
 
+def test_templates_of_deep_paths(spark):
+    paths = [f"/a/b/c/d/e/{k}/{i}" for k in "xy" for i in range(10)] + [f"/a/b/{i}/c/d/e" for i in range(10)] + ["/p/q/r/s/t/u", "", "/", "//"]
+    rows = spark.createDataFrame([("h", p) for p in paths], "host string, path string")
+    found = {r["path"]: r["template"] for r in with_templates(rows, "host", "path").collect()}
+    assert found["/a/b/c/d/e/x/3"] == "/a/b/c/d/e/x/*" and found["/a/b/7/c/d/e"] == "/a/b/*/c/d/e" and found["/p/q/r/s/t/u"] == "/*" * 6
+
+
+def test_siblings_merge_unless_their_rates_differ(spark):
+    """Rates just around a round number merge, as do small samples; large samples with different rates don't."""
+    rows = [("a", 0.199, 1000.0), ("b", 0.201, 1000.0), ("c", 0.3, 2.0), ("d", 0.4, 1000.0), ("e", 0.9, 1000.0)]
+    table = spark.createDataFrame([("h", "", t, r, n) for t, r, n in rows], "host string, parent string, template string, rate double, labelled double")
+    assert {r["template"]: r["group"] for r in merge_siblings(table).collect()} == {"a": 0, "b": 0, "c": 0, "d": 1, "e": 2}
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://A.shop.example/bad/1?x", "https://shop.example/good/2#y", "http://shop.example/good", None, "no scheme", "ftp://other.example"]
     urls += [f"http://shop.example/bad/{i}" for i in range(20)] + [f"http://new.example/bad/{i}" for i in range(20)]
