@@ -18,6 +18,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="shelfwatch-tables-"))
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
