@@ -755,6 +755,54 @@ ENCODED_PRODUCTS = "WITH" + CLEAN_SKU + " SELECT kid, date, sales, likes, price,
     for c in ("gid", "gname", "tid2", "tid3", "type2", "type3", "sid", "sname")) + " FROM sku"
 
 
+# -- repairs, groups, effects and suggestions ------------------------------------------
+
+_FILLED = ("sales", "likes", "price", "sid", "tid2", "tid3")
+
+REPAIRED_PRODUCT_WEEKS = "WITH" + CLEAN_SKU + """,
+weeks AS (SELECT DISTINCT date FROM sku WHERE dayofweek(date) = 0),
+latest AS (SELECT DISTINCT gid, date, sales, likes, price, sid, tid2, tid3 FROM sku r
+           WHERE gid IS NOT NULL AND date IS NOT NULL AND kid = (SELECT max(kid) FROM sku x WHERE x.gid = r.gid AND x.date = r.date)),
+spans AS (SELECT gid, min(date) AS low, max(date) AS high FROM latest JOIN weeks USING (date) GROUP BY gid),
+grid AS (SELECT gid, date FROM spans JOIN weeks ON date BETWEEN low AND high),
+filled AS (SELECT g.gid, g.date, l.gid IS NOT NULL AS listed, """ + ", ".join(
+    f"""l.{c} AS own_{c}, coalesce(l.{c}, (SELECT arg_max(x.{c}, x.date) FROM latest x WHERE x.gid = g.gid AND x.date < g.date AND x.{c} IS NOT NULL),
+       (SELECT arg_min(x.{c}, x.date) FROM latest x WHERE x.gid = g.gid AND x.date > g.date AND x.{c} IS NOT NULL)) AS {c}""" for c in _FILLED) + """
+  FROM grid g LEFT JOIN latest l ON l.gid = g.gid AND l.date = g.date)
+SELECT gid, date, listed, sales, likes, price, sid, tid2, tid3, """ + " + ".join(
+    f"CAST(own_{c} IS NULL AND {c} IS NOT NULL AS INT)" for c in _FILLED) + " AS n_filled FROM filled"
+
+SELLER_GROUPS = "WITH RECURSIVE" + CLEAN_SKU + """,
+rows AS (SELECT DISTINCT gid, sid, date FROM sku WHERE gid IS NOT NULL AND sid IS NOT NULL AND date IS NOT NULL),
+links AS (SELECT DISTINCT a.sid AS a, b.sid AS b FROM rows a JOIN rows b USING (gid)),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+groups AS (SELECT a AS sid, min(b) AS group_sid, count(*) AS n_stores FROM reached GROUP BY a)
+SELECT sid, any_value(group_sid) AS group_sid, any_value(n_stores) AS n_stores, min(date) AS first_date, max(date) AS last_date
+FROM rows JOIN groups USING (sid) GROUP BY sid"""
+
+PRICE_CHANGE_EFFECT = "WITH" + CLEAN_SKU + """,
+latest AS (SELECT date, gid, arg_max({'sales': sales, 'price': price, 'tid2': tid2}, kid) AS r FROM sku
+           WHERE gid IS NOT NULL AND dayofweek(date) = 0 GROUP BY date, gid),
+cases AS (SELECT c.r.tid2 AS tid2, CASE WHEN c.r.price < b.r.price THEN 'cut' WHEN c.r.price > b.r.price THEN 'rise' ELSE 'same' END AS direction,
+                 b.r.sales - a.r.sales AS before, d.r.sales - c.r.sales AS after
+          FROM latest a JOIN latest b ON b.gid = a.gid AND b.date = a.date + 7 JOIN latest c ON c.gid = a.gid AND c.date = a.date + 14
+          JOIN latest d ON d.gid = a.gid AND d.date = a.date + 21
+          WHERE (b.r.sales - a.r.sales) + (d.r.sales - c.r.sales) + b.r.price + c.r.price IS NOT NULL),
+means AS (SELECT tid2, direction, count(*) AS n_cases, avg(before) AS mean_before, avg(after) AS mean_after FROM cases GROUP BY ALL)
+SELECT m.*, (m.mean_after - m.mean_before) - (s.mean_after - s.mean_before) AS effect
+FROM means m LEFT JOIN means s ON s.tid2 IS NOT DISTINCT FROM m.tid2 AND s.direction = 'same'"""
+
+STORE_CATEGORY_SUGGESTIONS = "WITH" + CLEAN_SKU + """,
+carried AS (SELECT DISTINCT sid, tid3 FROM sku WHERE date = DATE '2015-07-19' AND sid IS NOT NULL AND tid3 IS NOT NULL),
+size AS (SELECT tid3, count(*) AS n FROM carried GROUP BY tid3),
+likeness AS (SELECT a.tid3 AS x, b.tid3 AS y, count(*) / sqrt(any_value(s.n) * any_value(t.n)) AS likeness
+             FROM carried a JOIN carried b USING (sid) JOIN size s ON s.tid3 = a.tid3 JOIN size t ON t.tid3 = b.tid3 GROUP BY a.tid3, b.tid3),
+scores AS (SELECT sid, y AS tid3, round(sum(likeness), 8) AS score FROM carried JOIN likeness ON x = tid3 GROUP BY sid, y),
+ranked AS (SELECT sid, CAST(row_number() OVER (PARTITION BY sid ORDER BY score DESC, tid3) AS INT) AS rank, tid3, score
+           FROM scores ANTI JOIN carried USING (sid, tid3) WHERE score > 0)
+SELECT * FROM ranked WHERE rank <= 5"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name (the lower-case constant name)."""
     renamed = {"cleaned_sku": "clean_sku", "cleaned_shop": "clean_shop",

@@ -62,7 +62,7 @@ REPORTS: list[tuple[str, str, Callable[[CrawlTables, Period, Shared], DataFrame]
 ]
 
 
-def _period_dir(root: str, name: str, period: Period) -> str:
+def period_dir(root: str, name: str, period: Period) -> str:
     return f"{root.rstrip('/')}/{name}/previous={period.previous}/current={period.current}"
 
 
@@ -93,20 +93,20 @@ def weekly_report(spark: SparkSession, tables: CrawlTables, period: Period, out_
     """Publish the seventeen reports and a manifest of (position, name, caption, n_rows)."""
     root = out_root.rstrip('/')
     sku_delta = _saved(spark, products.weighted_sku_delta(tables.sku, period),
-                       _period_dir(f"{root}/shared", "weighted_sku_delta", period))
+                       period_dir(f"{root}/shared", "weighted_sku_delta", period))
     shop_delta = _saved(spark, shops.weighted_shop_delta(tables.shop, period),
-                        _period_dir(f"{root}/shared", "weighted_shop_delta", period))
+                        period_dir(f"{root}/shared", "weighted_shop_delta", period))
     metrics = store_metrics_materialize(spark, tables, period, f"{root}/store_metrics", wd=sku_delta)
-    top_products = _saved(spark, products.top_deals_by_status(tables.sku, period), _period_dir(f"{root}/shared", "top_products", period))
-    top_shops = _saved(spark, shops.top_sales_by_status(tables.shop, period), _period_dir(f"{root}/shared", "top_shops", period))
+    top_products = _saved(spark, products.top_deals_by_status(tables.sku, period), period_dir(f"{root}/shared", "top_products", period))
+    top_shops = _saved(spark, shops.top_sales_by_status(tables.shop, period), period_dir(f"{root}/shared", "top_shops", period))
     shared = Shared(metrics, sku_delta, shop_delta, top_products, top_shops)
     manifest = []
     for position, (name, caption, build) in enumerate(REPORTS, start=1):
-        target = _period_dir(f"{root}/reports", name, period)
+        target = period_dir(f"{root}/reports", name, period)
         written = Observation()
         build(tables, period, shared).observe(written, row_count().alias("n_rows")).write.mode("overwrite").parquet(target)
         manifest.append((position, name, caption, written.get.get("n_rows", 0)))  # Spark may skip the count of an empty table
     m = spark.createDataFrame(manifest, "position int, name string, caption string, n_rows bigint")
-    target = _period_dir(out_root, "manifest", period)
+    target = period_dir(out_root, "manifest", period)
     m.coalesce(1).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).orderBy("position")

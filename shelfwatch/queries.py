@@ -9,18 +9,21 @@ comparison of 2015-07-12 with 2015-07-19.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import levels
-from shelfwatch.plans import (approx, categories, extract, history, models, products, quality, reconcile, reconcile_export,
-                              report, series, shops, similar_titles, stores, trends)
+from shelfwatch.plans import (approx, categories, effects, extract, history, models, products, quality, reconcile, reconcile_export,
+                              repairs, report, restatement, series, shops, similar_titles, stores, suggestions, title_categories, trends)
 from shelfwatch.plans import product_history as product_histories
+from shelfwatch.plans import seller_groups as sellers
 from shelfwatch.schemas import Period, yyyymmdd
 from shelfwatch.sources import clean, storage
 from shelfwatch.sources.raw import raw_path, read_raw
 from shelfwatch.sources.storage import is_folder, workspace
-from shelfwatch.sources.tables import clean_tables, crawl_tables
+from shelfwatch.sources.tables import CrawlTable, CrawlTables, clean_tables, crawl_tables
 from shelfwatch.streaming import counts, ingest, latest
 
 PREVIOUS = "2015-07-12"
@@ -388,6 +391,27 @@ def weekly_report(spark: SparkSession, root: str, previous=PREVIOUS, current=CUR
     return report.weekly_report(spark, tables, period, f"{out}/published")
 
 
+def report_restatement(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    """Restate a week's reports; they were published before the next weekly crawl was loaded."""
+    period, now = _period(previous, current), crawl_tables(spark, root)
+
+    def known_then(table: CrawlTable) -> CrawlTable:
+        next_crawl = F.col("date") == yyyymmdd(period.current + dt.timedelta(days=7))
+        first = table.frame.where(next_crawl).agg(F.min("kid")).first()[0]  # kids ascend in loading order
+        return table if first is None else CrawlTable(table.frame.where(F.col("kid") < first), table.cleaner)
+
+    published = CrawlTables(known_then(now.sku), known_then(now.shop), now.category)
+    return restatement.report_restatement(spark, published, now, period, workspace(spark, "report_restatement"))
+
+
+def repaired_product_weeks(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.repaired_product_weeks(spark, crawl_tables(spark, root).sku, workspace(spark, "repaired_product_weeks"))
+
+
+def seller_groups(spark: SparkSession, root: str) -> DataFrame:
+    return sellers.seller_groups(crawl_tables(spark, root).sku, workspace(spark, "seller_groups"))
+
+
 # -- streaming -------------------------------------------------------------------
 #
 # The crawl folder is read as a file stream (only the product table's files)
@@ -429,3 +453,21 @@ def offshelf_risk_model(spark: SparkSession, root: str, current=CURRENT) -> Data
 
 def weekly_sales_forecast(spark: SparkSession, root: str, current=CURRENT) -> DataFrame:
     return models.weekly_sales_forecast(crawl_tables(spark, root).sku, current)
+
+
+def category_from_title(spark: SparkSession, root: str, current=CURRENT) -> DataFrame:
+    return title_categories.category_from_title(crawl_tables(spark, root).sku, current)
+
+
+# -- effects and suggestions ---------------------------------------------------------
+
+def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    return effects.price_change_effect(crawl_tables(spark, root).sku)
+
+
+def shop_deal_drivers(spark: SparkSession, root: str, previous=PREVIOUS, current=CURRENT) -> DataFrame:
+    return effects.shop_deal_drivers(spark, crawl_tables(spark, root).shop, _period(previous, current))
+
+
+def store_category_suggestions(spark: SparkSession, root: str, current=CURRENT, k=5) -> DataFrame:
+    return suggestions.store_category_suggestions(crawl_tables(spark, root).sku, current, k)
