@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.newest import newest_rows
-from shelfwatch.plans.trends import title_terms
 from shelfwatch.sources.tables import CrawlTable
 
 FOLDS = 4
@@ -19,16 +18,19 @@ FEATURES = 1 << 16
 
 
 def title_features(title: Column) -> Column:
-    """Pairs of adjacent Chinese characters, single ones, and words and numbers in other letters."""
-    rest = F.regexp_extract_all(F.lower(title), F.lit("[一-鿿]|[a-z0-9]+"), F.lit(0))
-    return F.concat(title_terms(title), F.array_distinct(rest))
+    """The distinct pairs and triples of neighbouring characters, without white space and in lower case.
+
+    They also tell apart models by their numbers, which words alone would not.
+    """
+    dense = F.lower(F.regexp_replace(title, r"\s+", ""))
+    return F.array_distinct(F.concat(*[F.regexp_extract_all(dense, F.lit(f"(?=({'.' * n}))"), F.lit(1)) for n in (2, 3)]))
 
 
 def category_from_title(sku: CrawlTable, current) -> DataFrame:
     """The listed and the predicted middle category of every current product.
 
     Products are dealt into ``FOLDS`` parts by their id, and each part is
-    predicted by a naive Bayes model of the others, so no product teaches the
+    predicted by a complement naive Bayes model of the others, so no product teaches the
     model that judges it.  Without a title, or without any other product to
     learn from, there is no prediction.
     """
@@ -44,7 +46,7 @@ def category_from_title(sku: CrawlTable, current) -> DataFrame:
             parts.append(part.select("gid", "tid2", F.lit(None).cast("bigint").alias("predicted_tid2")))
             continue
         index = StringIndexer(inputCol="category", outputCol="label").fit(others)
-        model = Pipeline(stages=[NaiveBayes(modelType="multinomial", smoothing=0.1),
+        model = Pipeline(stages=[NaiveBayes(modelType="complement", smoothing=0.1),
                                  IndexToString(inputCol="prediction", outputCol="name", labels=index.labels)]).fit(index.transform(others))
         parts.append(model.transform(part).select("gid", "tid2", F.col("name").cast("bigint").alias("predicted_tid2")))
     return reduce(DataFrame.unionByName, parts)
