@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwatch.llm import language, shingle_join
 from shelfwatch.llm.common import word_count
 from shelfwatch.llm.language import fit_languages
-from shelfwatch.llm.lines import drop_repeated_lines
+from shelfwatch.llm.lines import LineRuns, drop_repeated_lines
 from shelfwatch.llm.mixing import mix_sources
 from shelfwatch.llm.packing import best_fit, pack_documents
 from shelfwatch.llm.shingle_join import drop_near_copies, similar_documents
@@ -56,11 +56,30 @@ def test_lines(docs, rows):
                 held[key(line)].add(rank(i))
     stays = lambda i, k: len(held[k]) < 5 or max(held[k]) == rank(i)
     expected = Counter((i, "\n".join(x for x in (t or "").split("\n") if stays(i, key(x)))) for i, t in rows)
-    got = drop_repeated_lines(docs)
-    assert Counter((r["doc_id"], r["text"]) for r in got.collect()) == expected
+    for batches in (1, 4, 9):
+        got = drop_repeated_lines(docs, batches=batches)
+        assert Counter((r["doc_id"], r["text"]) for r in got.collect()) == expected
     assert got.agg(F.sum("n_dropped")).first()[0] > 5
 
 
+def test_later_batches_read_runs_without_a_shuffle(spark):
+    lines = spark.range(3000).selectExpr("id % 700 AS h", "CAST(id % 7 AS INT) AS g", "id AS doc")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with LineRuns(spark) as runs:
+            for low in range(2500, -1, -500):
+                runs.add(lines.where(f"doc >= {low} AND doc < {low + 500}"))
+            assert [len(level) for level in runs.levels] == [0, 2]
+            plan = runs.unseen(runs.save(lines.select("h", "g")))._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
+            assert runs.frequent(5).count() == 200  # 3000 rows over 700 lines: 200 come five times
+            names = runs.names
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not any(spark.catalog.tableExists(name) for name in names)
+
+
 def test_substrings(docs, rows):
     data = [(i, (t or "").encode()) for i, t in rows]
     seen = Counter(b[k:k + 200] for _, b in data for k in range(len(b) - 199))
