@@ -50,3 +50,12 @@ def assert_same_rows(df, sql: str, root: str) -> None:
         missing = list((e - g).items())[:5]
         extra = list((g - e).items())[:5]
         raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; missing {missing}; extra {extra}")
+
+
+def plan_lines(df) -> list[str]:
+    """The operators of the physical plan as it is before it runs, the last one first."""
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def shuffles(df) -> list[str]:
+    return [line for line in plan_lines(df) if "Exchange hashpartitioning" in line]

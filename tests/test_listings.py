@@ -3,11 +3,11 @@
 import datetime as dt
 
 from fixtures import C, P, sku_row
-from support import data_dir
+from support import data_dir, shuffles
 
 from shelfwatch import queries
 from shelfwatch.plans.reconcile_export import reconcile_export
-from shelfwatch.plans.similar_titles import cheapest_similar_listing
+from shelfwatch.plans.similar_titles import cheapest_similar_listing, similar_offers
 from shelfwatch.schemas import RAW_EXPORT, RAW_SKU
 from shelfwatch.sources.clean import clean_sku
 from shelfwatch.sources.export import read_export_csv, split_export
@@ -67,3 +67,10 @@ def test_cheapest_listing_of_a_crawl(spark):
     expected = dict(cheapest_by_comparing_all(rows))
     assert set(got) <= set(expected)
     assert sum(got.get(gid) == value for gid, value in expected.items()) >= 0.95 * len(expected)
+
+
+def test_a_title_is_shuffled_once_for_each_family_of_bands(spark):
+    titles = spark.createDataFrame([(1, 5, 1, [1, 2, 3, 4]), (2, 4, 2, [1, 2, 3, 4, 5]), (3, 1, 3, [7, 8])], "gid long, price long, sid long, pairs array<long>")
+    offers = similar_offers(titles, 0.6)
+    assert len(shuffles(offers)) == 1 and "hashpartitioning(family" in shuffles(offers)[0]
+    assert {(r.title, r.offer.gid, r.offer.similarity) for r in offers.collect()} == {(1, 2, 0.8), (2, 1, 0.8)}
