@@ -14,37 +14,38 @@ FILLED = ["sales", "likes", "price", "sid", "tid2", "tid3"]
 
 
 def with_missing_weeks(days: DataFrame, weeks: list) -> DataFrame:
-    """Add a row for each of ``weeks`` that a product misses between two of them; ``listed`` is false there.
+    """The weekly rows, and one for each of ``weeks`` that a product misses between two of them; ``listed`` is false there.
 
-    ``days`` has one row per product and date.  Dates between the weekly ones
-    stay, with ``listed`` NULL.
+    ``days`` has one row per product and date, the next weekly date with a row
+    as ``_following``, and for each column the value to fill in as ``_<column>``.
     """
     every = F.array(*map(F.lit, weeks)).cast("array<date>")
-    weekly = F.array_contains(every, F.col("date"))
-    later = Window.partitionBy("gid").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
-    following = F.min(F.when(weekly, F.col("date"))).over(later)
-    missing = F.when(F.col("_weekly"), F.filter(every, lambda w: (w > F.col("date")) & (w < F.col("_following"))))
+    missing = F.filter(every, lambda w: (w > F.col("date")) & (w < F.col("_following")))
     dates = F.concat(F.array("date"), F.coalesce(missing, F.array().cast("array<date>")))
-    rows = days.withColumns({"_weekly": weekly, "_following": following}).select("*", F.posexplode(dates).alias("_gap", "_date"))
-    own = F.col("_gap") == 0
-    return rows.select("gid", F.col("_date").alias("date"), F.when(F.col("_weekly"), own).alias("listed"),
-                       *[F.when(own, F.col(c)).alias(c) for c in FILLED])
+    rows = days.where(F.array_contains(every, F.col("date"))).select("*", F.posexplode(dates).alias("_gap", "_date"))
+    own = {c: F.when(F.col("_gap") == 0, F.col(c)) for c in FILLED}
+    filled = [F.when(own[c].isNull() & F.col(f"_{c}").isNotNull(), F.struct(F.lit(c).alias("column"), f"_{c}.value", f"_{c}.source_date")) for c in FILLED]
+    return rows.select("gid", F.col("_date").alias("date"), (F.col("_gap") == 0).alias("listed"),
+                       *[F.coalesce(own[c], f"_{c}.value").alias(c) for c in FILLED], F.array_compact(F.array(*filled)).alias("filled"))
 
 
 def filled_weeks(sku: CrawlTable) -> DataFrame:
-    """The repaired rows, with ``filled``: the column, value and source date of everything that was filled in."""
+    """The repaired rows, with ``filled``: the column, value and source date of everything that was filled in.
+
+    Rows are dealt by product once and sorted once, by product and date: what
+    a missing week takes over is known at the row before it.
+    """
     rows = sku.all().where("date IS NOT NULL")
-    days = newest_rows(rows.where("gid IS NOT NULL"), ["gid", "date"], FILLED)
+    weeks = weekly_dates(rows)
+    days = newest_rows(rows.where("gid IS NOT NULL").select("gid", "date", "kid", *FILLED).repartition("gid"), ["gid", "date"], FILLED)
     in_order = Window.partitionBy("gid").orderBy("date")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = in_order.rowsBetween(1, Window.unboundedFollowing)
-    near = {}
+    near = {"_following": F.min(F.when(F.col("date").isin(weeks), F.col("date"))).over(after)}
     for c in FILLED:
-        known = F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), F.col("date").alias("source_date")))
-        near[f"_{c}"] = F.when(F.col(c).isNull(), F.coalesce(F.last(known, True).over(before), F.first(known, True).over(after)))
-    weeks = with_missing_weeks(days, weekly_dates(rows)).withColumns(near).where("listed IS NOT NULL")
-    values = [F.coalesce(c, f"_{c}.value").alias(c) for c in FILLED]
-    return weeks.select("gid", "date", "listed", *values, F.array_compact(F.array(*[f"_{c}" for c in FILLED])).alias("filled"))
+        known = F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("value"), F.col("date").alias("source_date")))
+        near[f"_{c}"] = F.coalesce(F.last(known, True).over(so_far), F.first(known, True).over(after))
+    return with_missing_weeks(days.withColumns(near), weeks)
 
 
 def repaired_product_weeks(spark: SparkSession, sku: CrawlTable, path: str) -> DataFrame:
