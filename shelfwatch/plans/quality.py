@@ -26,8 +26,14 @@ def date_range_scan(raw_sku: DataFrame, period: Period, slack_days: int = 6) ->
 
 
 def dedupe_rows(raw: DataFrame) -> DataFrame:
-    """One row per distinct row, NULL equal to NULL and text compared exactly."""
-    return raw.distinct()
+    """One row per distinct row, NULL equal to NULL and text compared exactly.
+
+    Copies share their ``kid``.  Rows are dealt by it as they are read, since
+    few are copies and gathering all of a file split first would take much memory.
+    The given number of parts keeps Spark from merging them into large ones.
+    """
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return raw.repartition(parts, "kid").distinct()
 
 
 def invalid_dates(raw: DataFrame, table: str) -> DataFrame:

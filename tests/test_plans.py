@@ -1,7 +1,7 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python UDFs, no global window per store."""
 
 import pytest
-from support import data_dir
+from support import data_dir, plan_lines
 
 from shelfwatch import Period, queries
 from shelfwatch.plans import products
@@ -74,3 +74,9 @@ def test_folded_previous_side_is_shuffled_once_and_rows_without_key_stay(spark):
 def test_second_ranking_reads_only_keys_with_unknown_sales(spark):
     plan = products.sku_top_deals(crawl_tables(spark, data_dir("sf0.001")).sku, Period.of("2015-07-12", "2015-07-19"))
     assert "LeftSemi" in _plan(plan)
+
+
+def test_rows_are_dealt_before_copies_are_dropped(spark):
+    lines = plan_lines(queries.dedupe_snapshot_rows(spark, data_dir("sf0.001")))
+    dealt = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(kid" in line)
+    assert any("Aggregate" in line for line in lines[:dealt]) and not any("Aggregate" in line for line in lines[dealt:])
