@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_LEVELS = 1_000_000  # dictionaries up to this size are sent to every executor
 _IN_RANGE = 33  # bits that monotonically_increasing_id keeps for the position within a partition
 
 
@@ -54,9 +55,17 @@ def save_levels(df: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
 
 
 def encode(df: DataFrame, levels: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``df`` with each of ``columns`` replaced by ``<column>_code`` from its dictionary; NULL stays NULL."""
-    for c in columns:
-        value = "text" if dict(df.dtypes)[c] == "string" else "number"
-        level = levels.where(F.col("column") == c).select(F.col(value).alias("_value"), F.col("code").alias(f"{c}_code"))
-        df = df.join(level, F.col(c) == F.col("_value"), "left").drop(c, "_value")
-    return df
+    """``df`` with each of ``columns`` replaced by ``<column>_code`` from its dictionary; NULL stays NULL.
+
+    Small dictionaries come first and leave the rows where they are.  Each
+    large one deals all rows anew, so texts are replaced before numbers.
+    """
+    sizes = {r["column"]: r["n"] for r in levels.groupBy("column").agg(F.max("code").alias("n")).collect()}  # one row for each column
+    text = {c for c, kind in df.dtypes if kind == "string"}
+    small = {c for c in columns if sizes.get(c, 0) <= BROADCAST_LEVELS}
+    codes = [f"{c}_code" for c in columns]
+    kept = [c for c in df.columns if c not in columns]
+    for c in sorted(columns, key=lambda c: (c not in small, c not in text)):
+        level = levels.where(F.col("column") == c).select(F.col("text" if c in text else "number").alias("_value"), F.col("code").alias(f"{c}_code"))
+        df = df.join(F.broadcast(level) if c in small else level, F.col(c) == F.col("_value"), "left").drop(c, "_value")
+    return df.select(*kept, *codes)

@@ -2,6 +2,8 @@
 
 import random
 
+from support import plan_lines
+
 from shelfwatch.operators.levels import encode, rank_rows, save_levels
 
 
@@ -27,3 +29,18 @@ def test_ranks_across_ranges(spark, tmp_path):
         assert len(list(tmp_path.glob("*.parquet"))) > 3
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_only_large_dictionaries_shuffle_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfwatch.operators.levels.BROADCAST_LEVELS", 3)
+    df = spark.createDataFrame([(i, i % 3, i, f"t{i}") for i in range(9)], "id int, few long, many long, t string")
+    levels = save_levels(df, ["many", "few", "t"], str(tmp_path))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        coded = encode(df, levels, ["many", "few", "t"])
+        joins = [line for line in plan_lines(coded) if "Join [" in line]
+        assert [("Broadcast" in j, j.split("Join [")[1].split("#")[0]) for j in joins] == [(False, "many"), (False, "t"), (True, "few")]
+        assert coded.columns == ["id", "many_code", "few_code", "t_code"]
+        assert sorted(map(tuple, coded.collect())) == [(i, i + 1, i % 3 + 1, i + 1) for i in range(9)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
