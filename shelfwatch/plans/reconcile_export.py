@@ -6,21 +6,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FIELDS = ["price", "sales", "likes", "sid"]
+SIDES = ["export", "crawl"]
 
 
-def compare_values(export: DataFrame, crawl: DataFrame) -> DataFrame:
-    """``date, gid, field, value, in_export, in_crawl`` for each distinct value of each listing on either side.
+def compare_listings(export: DataFrame, crawl: DataFrame) -> DataFrame:
+    """One row per listing: ``date, gid, in_export, in_crawl, differences``.
 
-    A listing is a product on a date.  Repeated rows are folded before the
-    shuffle, so one that is delivered very often costs no more than others.
+    A listing is a product on a date.  Its distinct rows are gathered in one
+    shuffle, repeated ones being folded before it.  ``differences`` has the
+    ``field``, ``side`` and ``value`` of each distinct value of the fields
+    for which the two sides have none in common, where NULL is a value like
+    any other.  It is empty for listings of one side.
     """
-    def values(df: DataFrame, exported: bool) -> DataFrame:
-        fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in FIELDS])
-        return (df.where("date IS NOT NULL AND gid IS NOT NULL").select("date", "gid", F.inline(fields))
-                .withColumns({"in_export": F.lit(exported), "in_crawl": F.lit(not exported)}))
+    def rows(df: DataFrame, side: str) -> DataFrame:
+        mine = F.struct(*FIELDS)
+        return (df.where("date IS NOT NULL AND gid IS NOT NULL")
+                .select("date", "gid", *[(mine if s == side else F.lit(None)).alias(s) for s in SIDES]))
 
-    both = values(export, True).unionByName(values(crawl, False))
-    return both.groupBy("date", "gid", "field", "value").agg(F.max("in_export").alias("in_export"), F.max("in_crawl").alias("in_crawl"))
+    both = rows(export, "export").unionByName(rows(crawl, "crawl"))
+    listings = both.groupBy("date", "gid").agg(*[F.collect_set(s).alias(s) for s in SIDES])
+
+    def values(side: str, field: str) -> Column:
+        return F.array_distinct(F.transform(side, lambda row: row[field]))
+
+    def labelled(side: str, field: str) -> Column:
+        return F.transform(values(side, field), lambda v: F.struct(F.lit(field).alias("field"), F.lit(side).alias("side"), v.alias("value")))
+
+    def difference(field: str) -> Column:
+        differs = F.size(F.array_intersect(*[values(s, field) for s in SIDES])) == 0
+        return F.when(differs, F.concat(*[labelled(s, field) for s in SIDES]))
+
+    found = {f"in_{s}": F.size(s) > 0 for s in SIDES}
+    differences = F.when(found["in_export"] & found["in_crawl"], F.flatten(F.array_compact(F.array(*map(difference, FIELDS)))))
+    return listings.select("date", "gid", *[c.alias(n) for n, c in found.items()], differences.alias("differences"))
 
 
 def reconcile_export(spark: SparkSession, export: DataFrame, crawl: DataFrame, out_root: str) -> DataFrame:
@@ -31,24 +49,15 @@ def reconcile_export(spark: SparkSession, export: DataFrame, crawl: DataFrame, o
     value of the field in common, where NULL is a value like any other.
 
     The differing listings go to ``out_root/differences``, a row for each
-    side and value.  Listings of one side only go to ``out_root/one_sided``.
+    field, side and value.  Listings of one side only go to ``out_root/one_sided``.
     """
     root = out_root.rstrip("/")
-    compare_values(export, crawl).write.mode("overwrite").parquet(f"{root}/values")
-    values = spark.read.parquet(f"{root}/values")
-
-    def differs(field: str) -> Column:
-        return F.coalesce(~F.max(F.when(F.col("field") == field, F.col("in_export") & F.col("in_crawl"))), F.lit(False))
-
-    listings = values.groupBy("date", "gid").agg(F.max("in_export").alias("in_export"), F.max("in_crawl").alias("in_crawl"),
-                                                 *[differs(f).alias(f"{f}_diff") for f in FIELDS])
-    listings.write.mode("overwrite").parquet(f"{root}/listings")
+    compare_listings(export, crawl).write.mode("overwrite").parquet(f"{root}/listings")
     listings = spark.read.parquet(f"{root}/listings")
     both = F.col("in_export") & F.col("in_crawl")
     one_sided = listings.where(~both).select("date", "gid", F.when(F.col("in_export"), "export").otherwise("crawl").alias("side"))
     one_sided.write.mode("overwrite").parquet(f"{root}/one_sided")
-    differing = listings.where(both).select("date", "gid", F.explode(F.array_compact(F.array(*[F.when(F.col(f"{f}_diff"), f) for f in FIELDS]))).alias("field"))
-    differences = values.join(differing, ["date", "gid", "field"])
-    differences.select("date", "gid", "field", F.when(F.col("in_export"), "export").otherwise("crawl").alias("side"), "value").write.mode("overwrite").parquet(f"{root}/differences")
-    counts = {"n_export": F.col("in_export"), "n_crawl": F.col("in_crawl"), "n_both": both} | {f"n_{f}_diff": both & F.col(f"{f}_diff") for f in FIELDS}
+    listings.where(both).select("date", "gid", F.inline("differences")).write.mode("overwrite").parquet(f"{root}/differences")
+    counts = {"n_export": F.col("in_export"), "n_crawl": F.col("in_crawl"), "n_both": both}
+    counts |= {f"n_{f}_diff": F.array_contains("differences.field", f) for f in FIELDS}
     return listings.groupBy("date").agg(*[F.count_if(c).alias(n) for n, c in counts.items()])

@@ -6,7 +6,7 @@ from fixtures import C, P, sku_row
 from support import data_dir, shuffles
 
 from shelfwatch import queries
-from shelfwatch.plans.reconcile_export import reconcile_export
+from shelfwatch.plans.reconcile_export import compare_listings, reconcile_export
 from shelfwatch.plans.similar_titles import cheapest_similar_listing, similar_offers
 from shelfwatch.schemas import RAW_EXPORT, RAW_SKU
 from shelfwatch.sources.clean import clean_sku
@@ -74,3 +74,10 @@ def test_a_title_is_shuffled_once_for_each_family_of_bands(spark):
     offers = similar_offers(titles, 0.6)
     assert len(shuffles(offers)) == 1 and "hashpartitioning(family" in shuffles(offers)[0]
     assert {(r.title, r.offer.gid, r.offer.similarity) for r in offers.collect()} == {(1, 2, 0.8), (2, 1, 0.8)}
+
+
+def test_export_and_crawl_meet_in_one_shuffle(spark):
+    rows = clean_sku(spark.createDataFrame([sku_row(1, 1, C, price=100, sales=None), sku_row(2, 1, C, price=None, sales=None)], RAW_SKU))
+    compared = compare_listings(rows.where("price IS NULL"), rows.where("price IS NOT NULL"))
+    assert len(shuffles(compared)) == 1
+    assert [tuple(d) for d in compared.first().differences] == [("price", "export", None), ("price", "crawl", 100)]
