@@ -16,13 +16,15 @@ FILLED = ["sales", "likes", "price", "sid", "tid2", "tid3"]
 def with_missing_weeks(days: DataFrame, weeks: list) -> DataFrame:
     """The weekly rows, and one for each of ``weeks`` that a product misses between two of them; ``listed`` is false there.
 
-    ``days`` has one row per product and date, the next weekly date with a row
-    as ``_following``, and for each column the value to fill in as ``_<column>``.
+    ``days`` has one row per product and date, mid-week crawls included, with
+    the date of the next row as ``_next``, whether the product has a weekly row
+    up to this one and after it as ``_between``, and for each column the value
+    to fill in as ``_<column>``.
     """
     every = F.array(*map(F.lit, weeks)).cast("array<date>")
-    missing = F.filter(every, lambda w: (w > F.col("date")) & (w < F.col("_following")))
+    missing = F.when(F.col("_between"), F.filter(every, lambda w: (w > F.col("date")) & (w < F.col("_next"))))
     dates = F.concat(F.array("date"), F.coalesce(missing, F.array().cast("array<date>")))
-    rows = days.where(F.array_contains(every, F.col("date"))).select("*", F.posexplode(dates).alias("_gap", "_date"))
+    rows = days.select("*", F.posexplode(dates).alias("_gap", "_date")).where(F.array_contains(every, F.col("_date")))
     own = {c: F.when(F.col("_gap") == 0, F.col(c)) for c in FILLED}
     filled = [F.when(own[c].isNull() & F.col(f"_{c}").isNotNull(), F.struct(F.lit(c).alias("column"), f"_{c}.value", f"_{c}.source_date")) for c in FILLED]
     return rows.select("gid", F.col("_date").alias("date"), (F.col("_gap") == 0).alias("listed"),
@@ -41,7 +43,8 @@ def filled_weeks(sku: CrawlTable) -> DataFrame:
     in_order = Window.partitionBy("gid").orderBy("date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = in_order.rowsBetween(1, Window.unboundedFollowing)
-    near = {"_following": F.min(F.when(F.col("date").isin(weeks), F.col("date"))).over(after)}
+    weekly = F.when(F.col("date").isin(weeks), F.col("date"))
+    near = {"_next": F.min("date").over(after), "_between": F.min(weekly).over(so_far).isNotNull() & F.min(weekly).over(after).isNotNull()}
     for c in FILLED:
         known = F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("value"), F.col("date").alias("source_date")))
         near[f"_{c}"] = F.coalesce(F.last(known, True).over(so_far), F.first(known, True).over(after))
