product_history: shuffle each product's days twice instead of six times

Symptom: building and updating the history shuffled about six times the size of the rows read.
Evidence: finding the crawl dates and the touched partitions each grouped all days again, and the periods were shuffled once more before they were written; 530 MB written to shuffles over 0.09 GB of input, 597 CPU seconds per GB.
Fix: days are dealt by slices of the table's partitions, so periods are built and written in the same tasks; saved days join after the new ones are reduced, touched partitions come from the rows themselves, and the join with the calendar is gone.
Effect: at 1 GB of input CPU 1027 -> 1203 s, shuffle 4.33 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.17 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 5033 -> 4034 s, shuffle 25.96 -> 11.35 GB, spill 3.82 -> 0.00 GB, read 8.32 -> 6.89 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 1459 -> 1147 s, shuffle 4.69 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.33 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 537 -> 570 MB.

@@ -9,6 +9,8 @@ only the partitions with products that it touches.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,11 @@ BUCKETS = 64
 
 def crawl_days(clean_sku: DataFrame) -> DataFrame:
     """``gid, date, row``: each product's row with the largest ``kid`` on each date."""
-    rows = clean_sku.where("date IS NOT NULL AND gid IS NOT NULL")
-    return rows.groupBy("gid", "date").agg(F.max(F.struct("kid", *VALUES)).alias("row"))
+    return usable(clean_sku).groupBy("gid", "date").agg(F.max(F.struct("kid", *VALUES)).alias("row"))
+
+
+def usable(clean_sku: DataFrame) -> DataFrame:
+    return clean_sku.where("date IS NOT NULL AND gid IS NOT NULL")
 
 
 def weekly_dates(clean_sku: DataFrame) -> list:
@@ -30,23 +35,33 @@ def weekly_dates(clean_sku: DataFrame) -> list:
     return [r[0] for r in clean_sku.where(F.weekday("date") == SUNDAY).select("date").distinct().orderBy("date").toLocalIterator()]
 
 
+def dealt(days: DataFrame, buckets: int) -> DataFrame:
+    """``days`` with the number of their ``slice``, each slice in a task of its own.
+
+    A slice has products of one bucket of the table only, so what a task makes of it
+    can be written without another shuffle.  A bucket has several slices where Spark
+    is set to use more tasks than there are buckets.
+    """
+    slices = buckets * math.ceil(int(days.sparkSession.conf.get("spark.sql.shuffle.partitions")) / buckets)
+    return days.withColumn("slice", F.pmod(F.xxhash64("gid"), F.lit(slices)).cast("int")).repartitionById(slices, "slice")
+
+
 def periods(days: DataFrame, weeks: list) -> DataFrame:
-    """Join each product's crawl dates into periods; ``days`` has one row per product and date.
+    """Join each product's crawl dates into periods; ``days`` are :func:`dealt` and have one row per product and date.
 
     A period ends where a value changes (NULL equals only NULL) or a date of
-    ``weeks`` passes without the product.
+    ``weeks`` (all Sundays) passes without the product.
     """
-    every = F.array(*map(F.lit, weeks)).cast("array<date>")
-    calendar = days.select("date").distinct().select(
-        "date", F.size(F.filter(every, lambda w: w < F.col("date"))).alias("before"), F.size(F.filter(every, lambda w: w <= F.col("date"))).alias("until"))
-    in_order = Window.partitionBy("gid").orderBy("date")
-    last = F.lag(F.struct("row", "until")).over(in_order)
-    rows = days.join(F.broadcast(calendar), "date").withColumn("last", last)
-    same = F.col("last.until") >= F.col("before")
+    in_order = Window.partitionBy("slice", "gid").orderBy("date")
+    rows = days.withColumn("last", F.lag(F.struct("date", "row")).over(in_order))
+    sundays = F.array(*map(F.lit, weeks)).cast("array<date>")
+    # Most rows follow within a week, so the list is searched only where a Sunday lies between.
+    missed = (F.next_day("last.date", "SUN") < F.col("date")) & F.exists(sundays, lambda w: (w > F.col("last.date")) & (w < F.col("date")))
+    same = F.col("last").isNotNull() & ~missed
     for c in VALUES:
         same = same & F.col(f"row.{c}").eqNullSafe(F.col(f"last.row.{c}"))
-    rows = rows.withColumn("period", F.sum(F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1)).over(in_order))
-    return rows.groupBy("gid", "period").agg(
+    rows = rows.withColumn("period", F.sum(F.when(same, 0).otherwise(1)).over(in_order))
+    return rows.groupBy("slice", "gid", "period").agg(
         F.min("date").alias("valid_from"), F.max("date").alias("valid_to"), *[F.first(f"row.{c}").alias(c) for c in VALUES],
         F.array_sort(F.collect_list(F.struct("date", "row.kid"))).alias("days")).drop("period")
 
@@ -58,22 +73,26 @@ def update_history(spark: SparkSession, clean_sku: DataFrame, path: str, buckets
     again changes nothing.  ``buckets`` must stay the same for a table.
     """
     days, weeks = crawl_days(clean_sku), set(weekly_dates(clean_sku))
-    bucket = F.pmod(F.xxhash64("gid"), F.lit(buckets)).cast("int")
     table, calendar = f"{path.rstrip('/')}/periods", f"{path.rstrip('/')}/weeks"
+    in_buckets = lambda days, weeks: periods(days, sorted(weeks)).withColumn("bucket", F.col("slice") % buckets).drop("slice")
     if path_exists(spark, table):
         known = {r[0] for r in spark.read.parquet(calendar).toLocalIterator()}
         saved = spark.read.parquet(table)
-        touched = days.select(bucket.alias("bucket"))
+        touched = usable(clean_sku).select(F.pmod(F.xxhash64("gid"), F.lit(buckets)).cast("int").alias("bucket"))
         for week in weeks - known:  # a date that is new to the table can end periods of products without rows on it
             touched = touched.unionByName(saved.where((F.col("valid_from") < F.lit(week)) & (F.col("valid_to") > F.lit(week))).select("bucket"))
         touched = [r[0] for r in touched.distinct().toLocalIterator()]
         old = saved.where(F.col("bucket").isin(touched)).select("gid", F.explode("days").alias("day"), *VALUES)
         old = old.select("gid", "day.date", F.struct("day.kid", *VALUES).alias("row"))
-        days, weeks = days.unionByName(old).groupBy("gid", "date").agg(F.max("row").alias("row")), weeks | known
-    # The new partitions are written aside first, since they are computed from the ones that they replace.
-    aside = workspace(spark, "product_history_update")
-    periods(days, sorted(weeks)).withColumn("bucket", bucket).write.parquet(aside)
-    write_partitioned(spark.read.parquet(aside), table, ("bucket",))
+        weeks |= known
+        days = dealt(days.unionByName(old), buckets).groupBy("slice", "gid", "date").agg(F.max("row").alias("row"))
+        # The new partitions are written aside first, since they are computed from the ones that they replace.
+        aside, rows = workspace(spark, "product_history_update"), in_buckets(days, weeks)
+        write_partitioned(rows, aside, ("bucket",), dealt=True)
+        rows = spark.read.schema(rows.schema).parquet(aside)
+    else:
+        rows = in_buckets(dealt(days, buckets), weeks)
+    write_partitioned(rows, table, ("bucket",), dealt=True)
     spark.createDataFrame([(w, w) for w in sorted(weeks)], "week date, date date").coalesce(1).write.mode("overwrite").partitionBy("date").option(
         "partitionOverwriteMode", "dynamic").parquet(calendar)
     return read_history(spark, path)

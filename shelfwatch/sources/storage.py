@@ -47,13 +47,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by=("date",)) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by=("date",), dealt: bool = False) -> None:
     """Write ``df`` partitioned by date, replacing only the partitions it holds.
 
     Rows are first dealt by partition, in tasks of even size, so a small
-    partition gets one file and a large one as many as it fills.
+    partition gets one file and a large one as many as it fills.  ``dealt`` rows
+    already lie together by partition and are written from where they are.
     """
-    df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    if not dealt:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 

@@ -5,8 +5,9 @@ import random
 
 from fixtures import sku_row
 from pyspark.sql import functions as F
+from support import plan_lines
 
-from shelfwatch.plans.product_history import read_history, update_history
+from shelfwatch.plans.product_history import crawl_days, dealt, periods, read_history, update_history
 from shelfwatch.schemas import RAW_SKU
 from shelfwatch.sources.clean import clean_sku
 
@@ -51,3 +52,16 @@ def test_an_update_leaves_other_partitions_alone(spark, tmp_path):
     kept = files & set(tmp_path.glob("periods/*/*.parquet"))
     assert len(files) - len(kept) == 1
     assert read_history(spark, str(tmp_path)).where(F.col("gid") == 5).count() == 1
+
+
+def test_days_are_shuffled_once_to_drop_repeats_and_once_to_build_their_periods(spark):
+    rows = clean_sku(spark.createDataFrame([sku_row(1, 1, 20150705)], RAW_SKU))
+    built = periods(dealt(crawl_days(rows), 16), [day(20150705)])
+    assert sum("Exchange" in line for line in plan_lines(built)) == 2
+    assert built.rdd.getNumPartitions() == 16
+
+
+def test_a_load_without_usable_rows_changes_nothing(spark, tmp_path):
+    load = lambda *rows: update_history(spark, clean_sku(spark.createDataFrame(rows, RAW_SKU)), str(tmp_path), buckets=4)
+    first = rows_of(load(sku_row(1, 1, 20150705), sku_row(2, 2, 20150712)))
+    assert rows_of(load(sku_row(3, None, 20150712), sku_row(4, 1, None), sku_row(5, 1, 20150732))) == first
