near_vectors: look closely only at pairs that can be near (op1_near_vectors)

Symptom: linking near vectors used 1798 CPU seconds per GB, three quarters of them in Python.
Evidence: the tile comparison took most of the task time; it built error bounds, masks and integer sums over every pair of two tiles, though very few pairs are near, and it compared each pair inside a tile twice.
Fix: one bound for each row rules out most pairs right after the 8-bit product, and only the rest get their own bounds, in small pieces; pairs inside a tile are compared once, and single-precision vectors stay so while they are shuffled.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 348 -> 242 s, shuffle 0.41 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 11475 -> 2824 s, shuffle 24.65 -> 17.09 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 110 -> 31 s, peak JVM execution memory of a task 419 -> 285 MB; with hot keys, at 0.6 GB of input CPU 282 -> 251 s, shuffle 0.30 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -20,6 +20,7 @@ from shelfwatch.llm.components import connected_components
 
 TILE = 8192  # vectors a side; a task holds two tiles
 STRIP = 512  # rows of a tile that are multiplied at once
+PAIRS = 4096  # pairs of a strip that are looked at once
 
 
 def finite(vector: Column) -> Column:
@@ -44,56 +45,61 @@ def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def linked(x: np.ndarray, y: np.ndarray, threshold: float):
-    """Yield ``first row, mask`` for strips of ``x``: which rows of ``y`` have at least the threshold's cosine."""
-    unit_x, unit_y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
-    qx, sx, nx, ex = quantise(unit_x)
-    qy, sy, ny, ey = quantise(unit_y)
+def linked(x: np.ndarray, y: np.ndarray | None, threshold: float):
+    """Yield ``rows of x, rows of y``: the pairs with at least the threshold's cosine, some at a time.
+
+    Without ``y`` the vectors of ``x`` are paired with each other, each pair once.
+    """
+    within, y = y is None, x if y is None else y
+    length_x, length_y = (np.linalg.norm(v, axis=1) for v in (x, y))
+    qx, sx, nx, ex = quantise(x / length_x[:, None])
+    qy, sy, ny, ey = (qx, sx, nx, ex) if within else quantise(y / length_y[:, None])
     slack = 1e-5  # above the rounding of the single-precision steps below
+    # One bound for a whole row (fmax passes over NaN, which overflowing lengths leave) rules out most pairs; the rest get their own.
+    least = ((threshold - slack - nx * np.fmax.reduce(ey) - ex * np.fmax.reduce(ny + ey)) / sx).astype(np.float32)
+    scale = sy.astype(np.float32)
     for i in range(0, len(x), STRIP):
-        s = slice(i, i + STRIP)
-        near = _product(qx[s], qy) * (sx[s, None] * sy).astype(np.float32)
-        error = (nx[s, None] * ey + ex[s, None] * (ny + ey)).astype(np.float32) + np.float32(slack)
-        mask = near - error >= threshold
-        r, c = np.nonzero((near + error >= threshold) & ~mask)
-        for k in range(0, len(r), 1 << 16):
-            a, b = r[k:k + (1 << 16)], c[k:k + (1 << 16)]
-            exact = np.einsum("ij,ij->i", x[i + a], y[b]) / (np.linalg.norm(x[i + a], axis=1) * np.linalg.norm(y[b], axis=1))
-            mask[a, b] = exact >= threshold
-        yield i, mask
+        s, first = slice(i, i + STRIP), i if within else 0
+        near = _product(qx[s], qy[first:])
+        near *= scale[first:]
+        likely = np.flatnonzero(near >= least[s, None])
+        for k in range(0, len(likely), PAIRS):
+            r, c = np.divmod(likely[k:k + PAIRS], near.shape[1])
+            close = near[r, c] * sx[i + r]
+            r, c = r + i, c + first
+            error = nx[r] * ey[c] + ex[r] * (ny[c] + ey[c]) + slack
+            keep = close - error >= threshold
+            unsure = np.flatnonzero((close + error >= threshold) & ~keep)
+            a, b = r[unsure], c[unsure]
+            keep[unsure] = np.einsum("ij,ij->i", x[a], y[b]) / (length_x[a] * length_y[b]) >= threshold
+            if within:
+                keep &= r < c
+            yield r[keep], c[keep]
 
 
 def tile_links(a: pd.DataFrame, b: pd.DataFrame | None, threshold: float) -> pd.DataFrame:
     """For each vector with links between two tiles (or inside one): its links, and one linked vector of its cluster here.
 
-    Labels spread from the lowest row until they settle, so the links of a
-    cluster shrink to one row for each vector.
+    Every cluster is labelled by its lowest row.  A link between two clusters
+    hands the lower label to the other cluster, so the links of a cluster
+    shrink to one row for each vector.
     """
     both = a if b is None else pd.concat([a, b], ignore_index=True)
     x = np.stack(a["vector"].to_numpy()).astype(np.float64)
-    y, shift = (x, 0) if b is None else (np.stack(b["vector"].to_numpy()).astype(np.float64), len(a))
+    y, shift = (None, 0) if b is None else (np.stack(b["vector"].to_numpy()).astype(np.float64), len(a))
     copies, n = both["copies"].to_numpy(np.int64), np.zeros(len(both), np.int64)
     label = np.arange(len(both))
-    for i, mask in linked(x, y, threshold):
-        if b is None:
-            rows = np.arange(len(mask))
-            mask[rows, i + rows] = False
-        n[i:i + len(mask)] += mask @ copies[shift:]
-        if b is not None:
-            n[shift:] += copies[i:i + len(mask)] @ mask
-        r, c = np.nonzero(mask)
-        r, c = r + i, c + shift
+    for r, c in linked(x, y, threshold):
+        c = c + shift
+        for side, other in ((r, c), (c, r)):
+            n += np.bincount(side, copies[other], len(n)).astype(np.int64)
         while len(r):
-            low = np.minimum(label[r], label[c])
-            before = label.copy()
-            for side in (r, c):
-                np.minimum.at(label, label[side], low)
-                np.minimum.at(label, side, low)
-            label = label[label]
-            if (label == before).all():
-                break
-    while (label != label[label]).any():
-        label = label[label]
+            low, high = np.minimum(label[r], label[c]), np.maximum(label[r], label[c])
+            apart = low < high
+            r, c = r[apart], c[apart]
+            np.minimum.at(label, high[apart], low[apart])
+            while (label != label[label]).any():
+                label = label[label]
     ids, found = both["node"].to_numpy(np.int64), n > 0
     return pd.DataFrame({"node": ids[found], "links": n[found], "to": ids[label[found]]})
 
@@ -113,9 +119,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: str = "vec_
     vectors with that id.  Other columns are ignored; an empty table gives
     an empty result.
     """
-    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("vector"))
+    single = vectors.select(embedding).dtypes[0][1] == "array<float>"  # half the bytes to shuffle, and nothing is lost
+    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<float>" if single else "array<double>").alias("vector"))
     usable = finite(F.col("vector")) & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull()
-    rows = rows.withColumn("vector", F.when(usable, F.transform("vector", lambda x: x + F.lit(0.0))))  # -0.0 becomes 0.0
+    rows = rows.withColumn("vector", F.when(usable, F.col("vector")))  # grouping and joining take -0.0 for 0.0
     classes = checkpoint(rows.where("vector IS NOT NULL").groupBy("vector")
                          .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     tiles = max(1, math.ceil(classes.count() / tile))

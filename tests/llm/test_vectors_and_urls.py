@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.near_vectors import near_vectors
+from shelfwatch.llm.near_vectors import linked, near_vectors
 from shelfwatch.llm.top_products import top_products
 from shelfwatch.llm.url_templates import judge_urls, merge_siblings, with_templates
 
@@ -32,6 +32,25 @@ def test_near_vectors_in_several_tiles(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_tiles_compare_few_pairs_exactly_and_each_pair_once():
+    """Of made-up vectors with some near copies; one overflows when it is squared and links with nothing."""
+    x = np.random.default_rng(1).normal(size=(1200, 32))
+    x[600:610] = x[:10] * 1.01
+    x[700] = 1e200
+    pairs = [(int(a), int(b)) for r, c in linked(x, None, 0.9) for a, b in zip(r, c)]
+    assert sorted(pairs) == [(i, 600 + i) for i in range(10)]
+    assert [(int(a), int(b)) for r, c in linked(x[:10], x[600:], 0.9) for a, b in zip(r, c)] == [(i, i) for i in range(10)]
+
+
+def test_near_vectors_of_single_precision(spark):
+    """Zeros of either sign are equal, and rows with the same vector or the same id count one by one."""
+    rows = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (2, [0.1, 1.0]), (3, [1.0, 0.0]), (4, None), (None, [0.0, 1.0]), (5, [float("inf"), 1.0])]
+    for kind in ("float", "double"):
+        got = near_vectors(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")).collect()
+        assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"], r["kept"]) for r in got) == [
+            (0, 0, None, True), (1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 0, 3, True), (4, 0, 4, True), (5, 0, 5, True)]
+
+
 def test_top_products_in_several_shards(spark):
     x, table = vectors(spark)
     whole = np.vstack([np.floor(x * 256), np.zeros(8)]).astype(int)
