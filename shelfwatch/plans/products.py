report_restatement: read the raw crawl once for each compared date

Symptom: publishing a week's reports twice and comparing them read 73.6 million rows from 3.4 million crawl rows.
Evidence: the event log showed dozens of scans of the raw crawl, each also reading rows of other dates; the status of stores and the names of the top products were computed three times per version, and each report's differences twice.
Fix: the clean rows of the two dates are saved by date for each version and the reports read those; weekly_report saves store status and the rows of its top products once; differences are computed once and matched by grouping instead of a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 867 s, shuffle 1.31 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.35 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 201 MB; at 6 GB of input CPU 2321 -> 2216 s, shuffle 7.11 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 23.61 -> 13.22 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 915 -> 935 s, shuffle 1.25 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.33 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -250,6 +250,13 @@ def _with_names(top: DataFrame, sku: CrawlTable, period: Period) -> DataFrame:
         "gname", "type2", "type3", "sname").orderBy(*deal_order())
 
 
+def rows_of(top: DataFrame, sku: CrawlTable, period: Period) -> DataFrame:
+    """The current rows of the few products in ``top``, from which several reports can take names."""
+    rows = sku.at(period.current)
+    t = prefixed(top.select("gid").distinct(), ["gid"], "_t_")
+    return rows.join(F.broadcast(t), null_safe_match(rows, t, ["gid"], "_t_"), "left_semi")
+
+
 def top_deals_by_status(sku: CrawlTable, period: Period, k: int = TOP_K) -> DataFrame:
     """The first k delta rows of every status; the first k of all rows are among them."""
     return top_k_per_group(top_delta_candidates(sku, period, k), "status", deal_order(), k)

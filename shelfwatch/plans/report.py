@@ -5,7 +5,8 @@ reads only the two compared date partitions.  The period's weighted product
 and shop deltas, which most reports aggregate, are written once and read
 back by each of them, so the previous snapshot is folded and joined once per
 period rather than once per report; the write also cuts their lineage.  The same
-goes for the ranking of products and of shops.  Rows are counted while they are
+goes for the ranking of products, with the rows that name them, the ranking of
+shops, and the status of each store.  Rows are counted while they are
 written.  Each
 table is written to its own folder keyed by the period, so a rerun replaces
 only that period.
@@ -23,7 +24,7 @@ from shelfwatch.functions.aggregates import row_count
 from shelfwatch.plans import categories, products, shops, stores
 from shelfwatch.schemas import Period
 from shelfwatch.sources.storage import path_exists
-from shelfwatch.sources.tables import CrawlTables
+from shelfwatch.sources.tables import CrawlTable, CrawlTables
 
 @dataclass(frozen=True)
 class Shared:
@@ -32,23 +33,25 @@ class Shared:
     metrics: DataFrame
     sku_delta: DataFrame
     shop_delta: DataFrame
+    stores: DataFrame
     top_products: DataFrame
+    top_product_rows: CrawlTable
     top_shops: DataFrame
 
 
 # The seventeen reports in publishing order: (name, caption, builder).
 REPORTS: list[tuple[str, str, Callable[[CrawlTables, Period, Shared], DataFrame]]] = [
     ("sku_overview", "Marketplace overview", lambda t, p, s: products.sku_overview(t.sku, p, s.sku_delta)),
-    ("sku_top_deals", "Top products by new deals", lambda t, p, s: products.sku_top_deals(t.sku, p, ranked=s.top_products)),
+    ("sku_top_deals", "Top products by new deals", lambda t, p, s: products.sku_top_deals(s.top_product_rows, p, ranked=s.top_products)),
     ("sku_by_status", "Products by status", lambda t, p, s: products.sku_by_status(t.sku, p, s.sku_delta)),
-    ("sku_top_classical", "Top retained products", lambda t, p, s: products.sku_top_classical(t.sku, p, ranked=s.top_products)),
-    ("sku_top_new", "Top new products", lambda t, p, s: products.sku_top_new(t.sku, p, ranked=s.top_products)),
+    ("sku_top_classical", "Top retained products", lambda t, p, s: products.sku_top_classical(s.top_product_rows, p, ranked=s.top_products)),
+    ("sku_top_new", "Top new products", lambda t, p, s: products.sku_top_new(s.top_product_rows, p, ranked=s.top_products)),
     ("sku_by_category", "Products by middle category",
      lambda t, p, s: products.sku_by_category(t.sku, p, s.sku_delta)),
-    ("store_by_status", "Stores by status", lambda t, p, s: stores.store_by_status(t.sku, p, s.metrics)),
-    ("store_new_distribution", "Current stores by status", lambda t, p, s: stores.store_new_distribution(t.sku, p)),
+    ("store_by_status", "Stores by status", lambda t, p, s: stores.store_by_status(t.sku, p, s.metrics, s.stores)),
+    ("store_new_distribution", "Current stores by status", lambda t, p, s: stores.store_new_distribution(t.sku, p, s.stores)),
     ("store_abandoned_distribution", "Previous stores by status",
-     lambda t, p, s: stores.store_abandoned_distribution(t.sku, p)),
+     lambda t, p, s: stores.store_abandoned_distribution(t.sku, p, s.stores)),
     ("shop_by_status", "Graded shops by status", lambda t, p, s: shops.shop_by_status(t.shop, p, s.shop_delta)),
     ("shop_top_classical", "Top retained graded shops", lambda t, p, s: shops.shop_top_classical(t.shop, p, ranked=s.top_shops)),
     ("shop_top_new", "Top new graded shops", lambda t, p, s: shops.shop_top_new(t.shop, p, ranked=s.top_shops)),
@@ -98,8 +101,10 @@ def weekly_report(spark: SparkSession, tables: CrawlTables, period: Period, out_
                         period_dir(f"{root}/shared", "weighted_shop_delta", period))
     metrics = store_metrics_materialize(spark, tables, period, f"{root}/store_metrics", wd=sku_delta)
     top_products = _saved(spark, products.top_deals_by_status(tables.sku, period), period_dir(f"{root}/shared", "top_products", period))
+    top_product_rows = _saved(spark, products.rows_of(top_products, tables.sku, period), period_dir(f"{root}/shared", "top_product_rows", period))
+    sides = _saved(spark, stores.store_lifecycle(tables.sku, period), period_dir(f"{root}/shared", "store_lifecycle", period))
     top_shops = _saved(spark, shops.top_sales_by_status(tables.shop, period), period_dir(f"{root}/shared", "top_shops", period))
-    shared = Shared(metrics, sku_delta, shop_delta, top_products, top_shops)
+    shared = Shared(metrics, sku_delta, shop_delta, sides, top_products, CrawlTable(top_product_rows), top_shops)
     manifest = []
     for position, (name, caption, build) in enumerate(REPORTS, start=1):
         target = period_dir(f"{root}/reports", name, period)

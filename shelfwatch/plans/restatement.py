@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.plans.report import period_dir, weekly_report
 from shelfwatch.schemas import Period
-from shelfwatch.sources.tables import CrawlTables
+from shelfwatch.sources.storage import write_partition
+from shelfwatch.sources.tables import CrawlTables, clean_tables
 
 NEAR = 1e-9
 
@@ -20,23 +21,32 @@ def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     Rows are matched one to one.  NULL equals NULL, and doubles are equal if
     they differ by no more than a relative ``NEAR``.
     """
-    gone, come = old.exceptAll(new), new.exceptAll(old)
     doubles = [c for c, kind in old.dtypes if kind == "double"]
     rest = [c for c in old.columns if c not in doubles]
-    place = F.row_number().over(Window.partitionBy(*rest).orderBy(*doubles)) if doubles else F.lit(1)
+    left = old.exceptAll(new).withColumn("_old", F.lit(True)).unionByName(new.exceptAll(old).withColumn("_old", F.lit(False)))
     # What is left differs exactly; rows that differ only in the last digits of doubles meet at the same place.
-    a, b = gone.withColumn("_place", place).alias("a"), come.withColumn("_place", place).alias("b")
-    alike = F.lit(bool(doubles))
-    for c in [*rest, "_place"]:
-        alike = alike & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-    near = F.lit(True)
+    place = F.row_number().over(Window.partitionBy("_old", *rest).orderBy(*(doubles or rest)))
+    values = F.struct(F.lit(True).alias("there"), *doubles)
+    met = left.withColumn("_place", place).groupBy(*rest, "_place").agg(
+        F.max(F.when(F.col("_old"), values)).alias("_a"), F.max(F.when(~F.col("_old"), values)).alias("_b"))
+    near = F.col("_a").isNotNull() & F.col("_b").isNotNull()
     for c in doubles:
-        x, y = F.col(f"a.{c}"), F.col(f"b.{c}")
+        x, y = F.col(f"_a.{c}"), F.col(f"_b.{c}")
         near = near & (x.eqNullSafe(y) | F.coalesce(F.abs(x - y) <= NEAR * F.greatest(F.abs(x), F.abs(y)), F.lit(False)))
-    count = lambda df, name: df.agg(F.count("*").alias(name))
-    same = count(a.join(b, alike & near), "_same") if doubles else old.sparkSession.range(1).select(F.lit(0).alias("_same"))
-    return (count(gone, "_gone").crossJoin(count(come, "_come")).crossJoin(same)  # one row each
-            .select((F.col("_gone") - F.col("_same")).alias("n_withdrawn"), (F.col("_come") - F.col("_same")).alias("n_added")))
+    return met.agg(F.count_if(F.col("_a").isNotNull() & ~near).alias("n_withdrawn"), F.count_if(F.col("_b").isNotNull() & ~near).alias("n_added"))
+
+
+def saved_dates(spark: SparkSession, tables: CrawlTables, period: Period, path: str) -> CrawlTables:
+    """``tables`` with the clean rows of the two compared dates saved below ``path``, where the crawl isn't stored by date.
+
+    The reports read these rows dozens of times.
+    """
+    if not tables.sku.is_raw and not tables.shop.is_raw:
+        return tables
+    for name, table in (("sku", tables.sku), ("shop", tables.shop)):
+        for day in (period.previous, period.current):
+            write_partition(table.at(day), f"{path}/{name}", date=day)
+    return clean_tables(spark, f"{path}/sku", f"{path}/shop")
 
 
 def report_restatement(spark: SparkSession, published: CrawlTables, current: CrawlTables, period: Period, path: str) -> DataFrame:
@@ -46,6 +56,7 @@ def report_restatement(spark: SparkSession, published: CrawlTables, current: Cra
     ``restated`` gets the new version of those with any difference.
     """
     first, now = f"{path}/published", f"{path}/recomputed"
+    published, current = (saved_dates(spark, t, period, f"{path}/rows/{name}") for t, name in ((published, "published"), (current, "current")))
     before = weekly_report(spark, published, period, first).select("position", "name", F.col("n_rows").alias("n_published"))
     after = weekly_report(spark, current, period, now).select("position", F.col("n_rows").alias("n_now"))
     names = [r["name"] for r in before.orderBy("position").collect()]

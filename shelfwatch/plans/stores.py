@@ -60,17 +60,19 @@ def store_metrics(sku: CrawlTable, period: Period) -> DataFrame:
     return store_metrics_cents(sku, period).select(*STORE_METRIC_COLUMNS)
 
 
-def store_by_status(sku: CrawlTable, period: Period, metrics: DataFrame | None = None) -> DataFrame:
+def store_by_status(sku: CrawlTable, period: Period, metrics: DataFrame | None = None, stores: DataFrame | None = None) -> DataFrame:
     """Store metrics per store status, with shares, plus a total row.
 
     ``metrics`` may be a saved ``store_metrics_cents`` table for the period;
-    it is computed when omitted.  Both sides of the status join hold one row
+    it is computed when omitted, and so is ``stores``, a saved
+    :func:`store_lifecycle`.  Both sides of the status join hold one row
     per store.
     """
     sm = metrics if metrics is not None else store_metrics_cents(sku, period)
     if "gmv_cents" not in sm.columns:
         raise ValueError("saved store metrics need the exact column gmv_cents")
-    status = store_lifecycle(sku, period).where(F.col("side") == CURRENT).select("sid", "status")
+    stores = store_lifecycle(sku, period) if stores is None else stores
+    status = stores.where(F.col("side") == CURRENT).select("sid", "status")
     st = prefixed(status, ["sid"], "_s_")
     rows = sm.join(st, null_safe_match(sm, st, ["sid"], "_s_"), "left")
     measures = {
@@ -104,15 +106,15 @@ def store_by_status(sku: CrawlTable, period: Period, metrics: DataFrame | None =
     ).orderBy(IS_TOTAL, F.asc_nulls_last("status"))
 
 
-def store_new_distribution(sku: CrawlTable, period: Period) -> DataFrame:
+def store_new_distribution(sku: CrawlTable, period: Period, stores: DataFrame | None = None) -> DataFrame:
     """Current stores per store status; always three rows."""
-    side = store_lifecycle(sku, period).where(F.col("side") == CURRENT)
+    side = (store_lifecycle(sku, period) if stores is None else stores).where(F.col("side") == CURRENT)
     return frequency_table(side, "status", STATUS_LEVELS)
 
 
-def store_abandoned_distribution(sku: CrawlTable, period: Period) -> DataFrame:
+def store_abandoned_distribution(sku: CrawlTable, period: Period, stores: DataFrame | None = None) -> DataFrame:
     """Previous stores per store status; always three rows."""
-    side = store_lifecycle(sku, period).where(F.col("side") == PREVIOUS)
+    side = (store_lifecycle(sku, period) if stores is None else stores).where(F.col("side") == PREVIOUS)
     return frequency_table(side, "status", STATUS_LEVELS)
 
 

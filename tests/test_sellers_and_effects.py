@@ -10,9 +10,9 @@ from support import data_dir
 
 from shelfwatch import queries
 from shelfwatch.operators.components import connected_components
-from shelfwatch.plans import repairs, restatement
+from shelfwatch.plans import products, repairs, restatement, stores
 from shelfwatch.schemas import Period
-from shelfwatch.sources.tables import crawl_tables
+from shelfwatch.sources.tables import CrawlTable, crawl_tables
 
 
 def smallest_reachable(links):
@@ -115,6 +115,25 @@ def test_differences_are_counted_one_to_one(spark):
     assert tuple(restatement.differing_rows(old.select("k"), new.select("k")).first()) == (1, 1)
 
 
+def test_reports_read_saved_rows_of_the_compared_dates(spark, tmp_path):
+    """Repeated rows and rows without an id stay; the raw crawl is not read again."""
+    sku = [sku_row(1, 1, P, sales=3), sku_row(1, 1, P, sales=3), sku_row(2, None, C, gname=None), sku_row(3, 1, C, sales=4), sku_row(4, 1, 20150715), sku_row(5, 1, None)]
+    raw = crawl_tables(spark, write_raw(spark, f"{tmp_path}/raw", sku=sku, shop=[shop_row(1, None, C)]))
+    saved, period = restatement.saved_dates(spark, raw, Period.of(), f"{tmp_path}/rows"), Period.of()
+    for name in ("sku", "shop"):
+        was, now = getattr(raw, name), getattr(saved, name)
+        for day in (period.previous, period.current):
+            assert now.at(day).columns == was.at(day).columns and sorted(map(str, now.at(day).collect())) == sorted(map(str, was.at(day).collect()))
+        assert not any("/raw/" in f for f in now.all().inputFiles())
+    assert restatement.saved_dates(spark, saved, period, f"{tmp_path}/again") is saved
+    sides = stores.store_lifecycle(saved.sku, period)
+    for report in (stores.store_new_distribution, stores.store_abandoned_distribution):
+        assert report(None, period, sides).collect() == report(raw.sku, period).collect()
+    top = products.top_deals_by_status(raw.sku, period)
+    few = CrawlTable(products.rows_of(top, raw.sku, period))
+    assert products.sku_top_deals(few, period, ranked=top).collect() == products.sku_top_deals(raw.sku, period).collect()
+
+
 def test_late_rows_restate_reports(spark, tmp_path):
     sku = [sku_row(1, 1, P, sales=3), sku_row(2, 1, C, sales=5), sku_row(3, 2, C), sku_row(10, 1, 20150726), sku_row(11, 3, C, sales=50)]
     shop = [shop_row(1, 1, P), shop_row(2, 1, C)]
