report_restatement: compare the reports one at a time

Symptom: a run over 0.01 GB was stopped when Spark's driver took 1567 MB of memory, above its 1500 MB.
Evidence: it was stopped in the job that compared all 17 reports in one plan, with 186 exchanges and 230 aggregates in the query's plans.
Fix: each report is compared by a small plan of its own, and the 17 rows of counts are saved together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 867 s, shuffle 1.31 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.35 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 201 MB; at 6 GB of input CPU 2321 -> 2216 s, shuffle 7.11 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 23.61 -> 13.22 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 915 -> 935 s, shuffle 1.25 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.33 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,8 +59,9 @@ def report_restatement(spark: SparkSession, published: CrawlTables, current: Cra
     after = weekly_report(spark, current, period, now).select("position", F.col("n_rows").alias("n_now"))
     names = [r["name"] for r in before.orderBy("position").collect()]
     read = lambda root, name: spark.read.parquet(period_dir(f"{root}/reports", name, period))
-    changes = reduce(DataFrame.unionByName, [differing_rows(read(first, name), read(now, name)).withColumn("name", F.lit(name)) for name in names])
-    changes.write.mode("overwrite").parquet(period_dir(path, "changes", period))
+    # One report at a time, since a single plan for all of them takes much of the driver's memory.
+    changes = [(name, *differing_rows(read(first, name), read(now, name)).first()) for name in names]
+    spark.createDataFrame(changes, "name string, n_withdrawn bigint, n_added bigint").coalesce(1).write.mode("overwrite").parquet(period_dir(path, "changes", period))
     changes = spark.read.parquet(period_dir(path, "changes", period))
     for row in changes.where("n_withdrawn + n_added > 0").collect():
         read(now, row["name"]).write.mode("overwrite").parquet(period_dir(f"{path}/restated", row["name"], period))
